@@ -71,3 +71,85 @@ def tracking_clock(frames: DataFrame, headers: DataFrame) -> DataFrame:
                         + F.col("rank_in_second").cast("double")
                         / F.coalesce(F.col("fps"), F.lit(DEFAULT_FPS)))
             .drop("fps"))
+
+
+def ball_positions(frames: DataFrame) -> DataFrame:
+    """One row per frame line: clock parts and the ball's raw and normalised position."""
+    from touchline.functions.columns import element, x_percent, y_percent
+
+    return frames.select(
+        "match_id", "line_no", "period", "frame",
+        element("match_clock", 0).alias("clock_min"),
+        element("match_clock", 1).alias("clock_sec"),
+        number_element("ball", 0).alias("ball_x"),
+        number_element("ball", 1).alias("ball_y"),
+        number_element("ball", 2).alias("ball_z"),
+    ).withColumn("x_norm", x_percent("ball_x")).withColumn("y_norm", y_percent("ball_y"))
+
+
+def player_positions(frames: DataFrame) -> DataFrame:
+    """One row per frame line and player entry, with raw and normalised position.
+
+    ``slot`` is the 0-based position in the team's list.  Lines with a null or
+    empty ``data`` map give no rows.
+    """
+    from touchline.functions.columns import x_percent, y_percent
+
+    teams = frames.select("match_id", "line_no", "period", "frame",
+                          F.explode("data").alias("team_id", "_players"))
+    players = teams.select("match_id", "line_no", "period", "frame", "team_id",
+                           F.posexplode("_players").alias("slot", "_p"))
+    return players.select(
+        "match_id", "line_no", "period", "frame", "team_id",
+        F.col("slot").cast("int").alias("slot"),
+        F.col("_p.id").alias("player_id"),
+        F.coalesce(F.col("_p.vis"), F.lit(False)).alias("visible"),
+        nan_to_null("_p.x").alias("x"),
+        nan_to_null("_p.y").alias("y"),
+    ).withColumn("x_norm", x_percent("x")).withColumn("y_norm", y_percent("y"))
+
+
+def camera_points(frames: DataFrame) -> DataFrame:
+    """One row per point of the camera view polygon; lines without one give none."""
+    from touchline.functions.columns import element
+
+    points = frames.select("match_id", "line_no", "period", "frame",
+                           F.posexplode("cam").alias("point_index", "_pt"))
+    return points.select("match_id", "line_no", "period", "frame",
+                         F.col("point_index").cast("int").alias("point_index"),
+                         element("_pt", 0).alias("x"), element("_pt", 1).alias("y"))
+
+
+SLOT_FIELDS = ["team_id", "id", "x", "y", "visible"]
+
+
+def slot_columns(slots: int) -> list[str]:
+    """Names of the wide player columns, ``player_NN_<field>``, in slot order."""
+    return [f"player_{i:02d}_{f}" for i in range(slots) for f in SLOT_FIELDS]
+
+
+def player_slots(frame_table_df: DataFrame, slots: int) -> DataFrame:
+    """Spread the ordered player list over ``slots`` numbered column groups.
+
+    Missing players pad with nulls; players beyond the cap are left out of the
+    slots but still counted in ``player_count``.
+    """
+    cols = []
+    for i in range(slots):
+        p = F.get(F.col("players"), i)
+        for f in SLOT_FIELDS:
+            cols.append(p[f].alias(f"player_{i:02d}_{f}"))
+    return frame_table_df.select(*[c for c in frame_table_df.columns if c != "players"], *cols)
+
+
+def players_from_slots(wide: DataFrame, slots: int) -> DataFrame:
+    """Inverse of ``player_slots``: gather the slot columns back into one list."""
+    entries = [F.struct(*[F.col(f"player_{i:02d}_{f}").alias(f) for f in SLOT_FIELDS]) for i in range(slots)]
+    gathered = F.filter(F.array(*entries), lambda p: p["id"].isNotNull() | p["team_id"].isNotNull())
+    return wide.select(*[c for c in wide.columns if c not in slot_columns(slots)], gathered.alias("players"))
+
+
+def max_player_slots(frame_table_df: DataFrame) -> int:
+    """Largest player count of any line; a single scalar reaches the driver."""
+    value = frame_table_df.agg(F.max("player_count")).first()[0]
+    return int(value or 0)

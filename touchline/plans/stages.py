@@ -1,8 +1,9 @@
 """Stage tables built from a data folder, shared by the query plans.
 
 Each function returns a lazy DataFrame.  The narrow stages (lines, clocks,
-master, labels) carry only keys and times; wide payloads are joined on
-``(match_id, line_no)`` where a stage needs them.
+master, labels) carry only keys and times; wide payloads such as the player
+lists are reduced to per-row features before any shuffle, so exchanges move
+tens of bytes per frame line.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import align, frames
+from touchline.operators import align, features, frames
 from touchline.sources import tables
 
+FEATURE_SOURCE_COLUMNS = ["match_id", "line_no", "period", "frame", "Videotimestamp", "ball", "data"]
+
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow frame lines: keys, period, frame, video time and whole-second clock."""
@@ -43,4 +46,40 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working frame table of every tracking line."""
-    return frames.frame_table(tables.tracking_frames(spark, data_dir))
+    return frames.frame_table(tables.tracking_frames(spark, data_dir).select(*FEATURE_SOURCE_COLUMNS))
+
+
+def proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-line ball position, player counts and closest players, without the player list.
+
+    Computed inside each row, so the wide player data is read and reduced
+    before anything is shuffled.
+    """
+    table = features.closest_players(frame_table(spark, data_dir))
+    return table.drop("players", "data", "ball", "Videotimestamp")
+
+
+def featured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame line with all 26 model features (one exchange on match and period)."""
+    moving = features.ball_motion(proximity(spark, data_dir))
+    return features.row_flags(features.sequence_features(moving))
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled, featured lines of paired matches with split and targets, not yet sampled."""
+    feats = featured_lines(spark, data_dir).drop("period", "frame", "video_time")
+    labelled = labels(spark, data_dir).join(feats, ["match_id", "line_no"], "left")
+    with_split = features.assign_splits(labelled, tables.match_splits(spark, data_dir))
+    return features.encode_targets(with_split)
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fifth labelled line per period with split, targets and the 26 features."""
+    return features.stride_sample(training_rows(spark, data_dir))
+
+
+def sampled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fifth labelled line per period, with targets and split only."""
+    labelled = features.encode_targets(labels(spark, data_dir))
+    sampled = features.stride_sample(labelled)
+    return features.assign_splits(sampled, tables.match_splits(spark, data_dir))
