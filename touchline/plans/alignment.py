@@ -43,16 +43,24 @@ def one_event_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.one_event_per_frame(pairs).select("match_id", "line_no", "event_seq", "event_id", "distance_sec")
 
 
-def master_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Master table: one row per frame line of paired matches, with its event."""
-    return stages.master(spark, data_dir).select(
-        "match_id", "line_no", "period", "frame", "frame_clock", "event_id", "event_seq",
-        "event_type_name", "nearest_timestamp_distance_sec")
+def master_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Master table: one row per frame line of paired matches, with its event.
 
+    The table and its per-match join summary are stored partitioned by match;
+    the stored rows are returned.
+    """
+    return master_join_stored(spark, data_dir, output_dir)
 
-def pre_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frame line of paired matches labelled with its nearest event type."""
-    return stages.labels(spark, data_dir)
+
+def pre_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every frame line of paired matches labelled with its nearest event type, stored by match."""
+    from touchline.sources import store
+
+    out = output_dir or store.work_path(spark, "stages")
+    store.write_partitioned(stages.labels(spark, data_dir), f"{out}/pre_training", ["match_id"])
+    matches = tables.match_events(spark, data_dir).select("match_id").distinct()
+    return stored_labels(spark, out).join(matches, "match_id", "left_semi").select(
+        "match_id", "line_no", "period", "frame", "video_time", "event_label")
 
 
 def frames_per_action_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +178,112 @@ FROM match_events"""
 FILTER_EVENT_TYPES_SQL = """
 SELECT match_id, event_seq, event.id AS event_id, event.event_type_name AS event_type_name
 FROM match_events WHERE event.event_type_name IN """ + _KEPT_TYPES_SQL
+
+
+# ------------------------------------------------------------ stored outputs
+
+MASTER_SCHEMA = ("line_no bigint, period int, frame bigint, video_time double, frame_clock double, "
+                 "event_id string, event_seq bigint, event_type_name string, "
+                 "nearest_timestamp_distance_sec double, match_id string")
+LABEL_SCHEMA = "line_no bigint, period int, frame bigint, video_time double, event_label string, match_id string"
+SUMMARY_SCHEMA = ("frames bigint, raw_events bigint, selected_events bigint, matched_events bigint, "
+                  "event_types string, output_rows bigint, median_distance_sec double, p95_distance_sec double, "
+                  "match_id string")
+
+
+def _only(df: DataFrame, match_ids) -> DataFrame:
+    return df if match_ids is None else df.where(F.col("match_id").isin(list(match_ids)))
+
+
+def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, match_ids=None,
+                  with_labels: bool = True) -> str:
+    """Write the master table, its join summary and the pre-training table, partitioned by match.
+
+    With ``match_ids`` only those matches are read (the filter reaches the
+    scans) and only their partitions are replaced; other matches' files are
+    not touched.  Rerunning after an interruption rewrites the same partitions.
+    """
+    from touchline.plans.profiling import summarize_join
+    from touchline.sources import store
+
+    out = output_dir or store.work_path(spark, "stages")
+    frames = _only(stages.lines(spark, data_dir), match_ids)
+    events = _only(tables.match_events(spark, data_dir), match_ids)
+    master = align.master_table(frames, tables.tracking_headers(spark, data_dir), events)
+    store.write_partitioned(master.drop("match_clock", "whole_second", "rank_in_second"), f"{out}/master",
+                            ["match_id"])
+    stored = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
+    stored = _only(stored, match_ids)
+    summary = summarize_join(stored, events)
+    store.write_partitioned(summary, f"{out}/join_summary", ["match_id"])
+    if with_labels:
+        labels = align.label_frames(stored).select("match_id", "line_no", "period", "frame", "video_time",
+                                                   "event_label")
+        store.write_partitioned(labels, f"{out}/pre_training", ["match_id"])
+    return out
+
+
+def stored_master(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
+
+
+def stored_labels(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(LABEL_SCHEMA).parquet(f"{out}/pre_training")
+
+
+def master_join_stored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the master table and summary, and return the stored master rows."""
+    out = build_outputs(spark, data_dir, output_dir, with_labels=False)
+    matches = tables.match_events(spark, data_dir).select("match_id").distinct()
+    return stored_master(spark, out).join(matches, "match_id", "left_semi").select(
+        "match_id", "line_no", "period", "frame", "frame_clock", "event_id", "event_seq", "event_type_name",
+        "nearest_timestamp_distance_sec")
+
+
+def refresh_match_outputs(spark: SparkSession, data_dir: str, match_ids=None,
+                          output_dir: str | None = None) -> DataFrame:
+    """Rebuild master and pre-training partitions of chosen matches (all paired ones by default)."""
+    from touchline.sources import store
+
+    out = output_dir or store.work_path(spark, "stages")
+    if match_ids is None:
+        match_ids = [r[0] for r in tables.match_events(spark, data_dir).select("match_id").distinct().collect()]
+    build_outputs(spark, data_dir, out, match_ids)
+    ids = spark.createDataFrame([(m,) for m in match_ids], "match_id string")
+    master_rows = _only(stored_master(spark, out), match_ids).groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("master_rows"))
+    label_rows = _only(stored_labels(spark, out), match_ids).groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("labelled_rows"))
+    return ids.join(master_rows, "match_id", "left").join(label_rows, "match_id", "left").select(
+        "match_id", F.coalesce(F.col("master_rows"), F.lit(0)).cast("bigint").alias("master_rows"),
+        F.coalesce(F.col("labelled_rows"), F.lit(0)).cast("bigint").alias("labelled_rows"))
+
+
+def wide_master_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export layout: ``t.``-prefixed frame columns, ``e.``-prefixed event columns as text.
+
+    Nested values are serialised as JSON text.  Event columns of a line
+    without an event read 'no event'; the distance stays a number.
+    """
+    from pyspark.sql import types as T
+
+    master = stages.master(spark, data_dir).select("match_id", "line_no", "event_seq",
+                                                   "nearest_timestamp_distance_sec")
+    frames = tables.tracking_frames(spark, data_dir)
+    events = tables.match_events(spark, data_dir).dropDuplicates(["match_id", "event_seq"])
+
+    def as_text(field: T.StructField, prefix: str, source: str):
+        c = F.col(f"{source}.{field.name}")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(c, {"ignoreNullFields": "false"})
+        return c.cast("string")
+
+    t_cols = [(as_text(f, "t", "f") if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
+               else F.col(f"f.{f.name}")).alias(f"t.{f.name}") for f in frames.schema.fields]
+    e_cols = [F.when(F.col("m.event_seq").isNull(), F.lit("no event")).otherwise(as_text(f, "e", "e"))
+              .alias(f"e.{f.name}") for f in events.schema.fields]
+    joined = (master.alias("m").join(frames.alias("f"), ["match_id", "line_no"])
+              .join(events.alias("e"), (F.col("m.match_id") == F.col("e.match_id"))
+                    & (F.col("m.event_seq") == F.col("e.event_seq")), "left"))
+    return joined.select(*t_cols, *e_cols, F.col("m.nearest_timestamp_distance_sec")
+                         .alias("nearest_timestamp_distance_sec"))

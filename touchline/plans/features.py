@@ -16,8 +16,8 @@ FRAME_TABLE_COLUMNS = ["match_id", "line_no", "period", "frame", "video_time", "
 
 
 def build_frame_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Working frame table: ball coordinates, ordered players and counts."""
-    return stages.frame_table(spark, data_dir).select(*FRAME_TABLE_COLUMNS)
+    """Working frame table: ball coordinates, ordered players and counts, stored by match."""
+    return build_frame_table_stored(spark, data_dir)
 
 
 def ball_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def camera_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_slots(spark: SparkSession, data_dir: str, slots: int | None = None) -> DataFrame:
     """Wide export layout of the frame table; slot count is the largest player count unless capped."""
-    table = build_frame_table(spark, data_dir)
+    table = stages.frame_table(spark, data_dir).select(*FRAME_TABLE_COLUMNS)
     if slots is None:
         slots = frames.max_player_slots(table)
     return frames.player_slots(table, slots)
@@ -224,3 +224,36 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = fit_feature_encoder(table.where(F.col("data_split") == "train"))
     return encoder.transform(table).select("match_id", "line_no", "data_split", "is_pass", "class_id",
                                            "features")
+
+
+def build_frame_table_stored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The frame table written partitioned by match and read back."""
+    from touchline.sources import store
+
+    path = output_dir or store.work_path(spark, "stages", "frame_table")
+    table = stages.frame_table(spark, data_dir).select(*FRAME_TABLE_COLUMNS)
+    store.write_partitioned(table, path, ["match_id"], replace="all")
+    schema = table.select(*[c for c in FRAME_TABLE_COLUMNS if c != "match_id"], "match_id").schema
+    return spark.read.schema(schema).parquet(path).select(*FRAME_TABLE_COLUMNS)
+
+
+def split_table_io(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the sampled training table as one partition per split, then count what was stored.
+
+    'unassigned' rows are not written; a rewrite replaces the whole table.
+    """
+    from touchline.sources import store
+
+    path = output_dir or store.work_path(spark, "stages", "training_splits")
+    table = training_table(spark, data_dir).where(F.col("data_split").isin(SPLITS))
+    store.write_partitioned(table, path, ["data_split"], replace="all")
+    stored = read_split(spark, path, None, table.schema)
+    return stored.groupBy("data_split").agg(F.count(F.lit(1)).alias("rows"),
+                                            F.countDistinct("match_id").alias("matches"))
+
+
+def read_split(spark: SparkSession, path: str, split: str | None, schema=None) -> DataFrame:
+    """Read one split (or all) of a split-partitioned table; the filter prunes partitions."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    return df if split is None else df.where(F.col("data_split") == split)
