@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.constants import KEPT_EVENT_TYPES, LABEL_TOLERANCE_SEC, NO_EVENT
-from touchline.functions.columns import event_time
-from touchline.operators.asof import nearest_asof
+from touchline.constants import DEFAULT_FPS, KEPT_EVENT_TYPES, LABEL_TOLERANCE_SEC, NO_EVENT
+from touchline.functions.columns import event_time, whole_second
 
 
 def filter_event_types(events: DataFrame, type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
@@ -34,42 +33,82 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", event_time("min", "sec", "milisec"))
 
 
-def nearest_frame_join(events: DataFrame, clocked_lines: DataFrame) -> DataFrame:
-    """Each event takes the frame line of its match and period nearest in clock.
+LINE, EVENT = 0, 1
+PERIOD_KEYS = ["match_id", "period"]
 
-    ``events`` are already filtered and carry ``event_time``; ``clocked_lines``
-    carry ``frame_clock`` (see ``tracking_clock``).  No tolerance: an event in a
-    period without lines gives no row, as does a null period or time.
-    Equal distance goes to the earlier clock; among lines of one clock ordered
-    by ``(frame, line_no)`` the last is taken when it is at or before the event,
-    else the first.  Several events may pick the same line.
-    """
-    left = events.where(F.col("period_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "match_id",
-        F.col("period_id").alias("period"),
-        "event_seq",
-        F.col("event.id").alias("event_id"),
-        F.col("event.event_type_name").alias("event_type_name"),
-        "event_time",
-    )
-    right = clocked_lines.where(F.col("period").isNotNull()).select(
-        "match_id", "period", "line_no", "frame", "frame_clock")
-    matched = nearest_asof(left, right, ["match_id", "period"], "event_time", "frame_clock",
-                           ["frame", "line_no"], ["line_no", "frame"], match_col="_line",
-                           distance_col="distance_sec")
-    return (matched.where(F.col("_line").isNotNull())
-            .select("match_id", "period", "event_seq", "event_id", "event_type_name", "event_time",
-                    F.col("_line.line_no").alias("line_no"), F.col("_line.frame").alias("frame"),
-                    F.col("_line.time").alias("frame_clock"), "distance_sec"))
-
-
-def one_event_per_frame(pairs: DataFrame) -> DataFrame:
-    """Per frame line keep the nearest event, then the earliest in its file.
-
-    The losers are dropped, not moved to another line.
+
+def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
+                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
+    """Frame lines and kept events of paired matches in one table, aligned.
+
+    Both sides are unioned and hash-partitioned once by ``(match_id, period)``;
+    every later step is a window whose keys extend that pair, so none of them
+    shuffles again.  Line rows (``_side`` 0) get the rebuilt clock and, when
+    picked, their winning event; event rows (``_side`` 1) get their nearest
+    line and distance.  ``lines`` need ``match_id, line_no, period, frame,
+    match_clock``; any other line columns ride along unchanged.
     """
-    w = Window.partitionBy("match_id", "line_no").orderBy("distance_sec", "event_seq")
-    return pairs.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    from touchline.operators.frames import frame_rates
+
+    kept = with_event_time(filter_event_types(events, type_names)).where(F.col("period_id").isNotNull())
+    paired = paired_lines(lines, events)
+    line_rows = (paired.join(frame_rates(headers), "match_id", "left")
+                 .withColumn("whole_second", whole_second("match_clock"))
+                 .withColumn("_fps", F.coalesce(F.col("fps"), F.lit(DEFAULT_FPS))).drop("fps")
+                 .withColumn("_side", F.lit(LINE)))
+    event_rows = kept.select(
+        "match_id", F.col("period_id").alias("period"), "event_seq", F.col("event.id").alias("event_id"),
+        F.col("event.event_type_name").alias("event_type_name"), "event_time", F.lit(EVENT).alias("_side"))
+    both = line_rows.unionByName(event_rows, allowMissingColumns=True).repartition(*PERIOD_KEYS)
+    is_line, is_event = F.col("_side") == LINE, F.col("_side") == EVENT
+
+    # Clock: 0-based rank by line_no among lines of one period and whole second.
+    second = Window.partitionBy(*PERIOD_KEYS, "_side", "whole_second").orderBy("line_no")
+    rank = F.when(is_line, F.row_number().over(second) - 1).cast("int")
+    both = both.withColumn("rank_in_second", rank).withColumn(
+        "frame_clock", F.when(is_line, F.col("whole_second").cast("double")
+                              + F.col("rank_in_second").cast("double") / F.col("_fps")))
+    both = both.withColumn("_t", F.when(is_line, F.col("frame_clock")).otherwise(F.col("event_time")))
+
+    # Nearest line of each event: the last line at or before it and the first after it.
+    point = F.when(is_line & F.col("_t").isNotNull(),
+                   F.struct(F.col("_t").alias("time"), F.col("frame").alias("frame"),
+                            F.col("line_no").alias("line_no")))
+    asc = [F.col("_t").asc(), F.col("_side").asc(), F.col("frame").asc(), F.col("line_no").asc()]
+    desc = [F.col("_t").desc(), F.col("_side").desc(), F.col("frame").desc(), F.col("line_no").desc()]
+    running = (Window.unboundedPreceding, Window.currentRow)
+    back = F.last(point, ignorenulls=True).over(Window.partitionBy(*PERIOD_KEYS).orderBy(*asc).rowsBetween(*running))
+    fwd = F.last(point, ignorenulls=True).over(Window.partitionBy(*PERIOD_KEYS).orderBy(*desc).rowsBetween(*running))
+    both = both.withColumn("_back", back).withColumn("_fwd", fwd)
+    d_back = F.abs(F.col("_t") - F.col("_back.time"))
+    d_fwd = F.abs(F.col("_fwd.time") - F.col("_t"))
+    nearest = (F.when(F.col("_fwd").isNull(), F.col("_back")).when(F.col("_back").isNull(), F.col("_fwd"))
+               .when(d_back <= d_fwd, F.col("_back")).otherwise(F.col("_fwd")))
+    both = both.withColumn("_line", F.when(is_event & F.col("_t").isNotNull(), nearest)).drop("_back", "_fwd")
+    both = both.withColumn("distance_sec", F.abs(F.col("_t") - F.col("_line.time")))
+
+    # Per picked line the nearest event wins, then the earliest in the file; it is copied to the line row.
+    both = both.withColumn("_target", F.when(is_line, F.col("line_no")).otherwise(F.col("_line.line_no")))
+    contest = Window.partitionBy(*PERIOD_KEYS, "_target", "_side").orderBy("distance_sec", "event_seq")
+    both = both.withColumn("_rank", F.when(is_event & F.col("_line").isNotNull(), F.row_number().over(contest)))
+    winner = F.when(F.col("_rank") == 1, F.struct(
+        F.col("event_id").alias("event_id"), F.col("event_seq").alias("event_seq"),
+        F.col("event_type_name").alias("event_type_name"), F.col("distance_sec").alias("distance_sec")))
+    return both.withColumn("_won", F.max(winner).over(Window.partitionBy(*PERIOD_KEYS, "_target")))
+
+
+def nearest_frame_join(aligned: DataFrame) -> DataFrame:
+    """Every kept event that found a line in its period, with that line and the distance."""
+    return aligned.where((F.col("_side") == EVENT) & F.col("_line").isNotNull()).select(
+        "match_id", "period", "event_seq", "event_id", "event_type_name", "event_time",
+        F.col("_line.line_no").alias("line_no"), F.col("_line.frame").alias("frame"),
+        F.col("_line.time").alias("frame_clock"), "distance_sec")
+
+
+def one_event_per_frame(aligned: DataFrame) -> DataFrame:
+    """Per picked line the winning event; losers are dropped, not moved to another line."""
+    return aligned.where((F.col("_side") == EVENT) & (F.col("_rank") == 1)).select(
+        "match_id", F.col("_line.line_no").alias("line_no"), "event_seq", "event_id", "distance_sec")
 
 
 def paired_lines(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -78,50 +117,54 @@ def paired_lines(lines: DataFrame, events: DataFrame) -> DataFrame:
     return lines.join(with_events, "match_id", "left_semi")
 
 
-def attach_events(clocked_lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row per frame line with at most one event and its distance."""
-    attached = winners.select(
-        "match_id", "line_no", "event_id", "event_seq", "event_type_name",
-        F.col("distance_sec").alias("nearest_timestamp_distance_sec"))
-    return clocked_lines.join(attached, ["match_id", "line_no"], "left")
+EVENT_COLUMNS = ["event_id", "event_seq", "event_type_name", "nearest_timestamp_distance_sec"]
 
 
-def master_table(lines: DataFrame, headers: DataFrame, events: DataFrame,
-                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
-    """Narrow master table: every frame line of paired matches with its event.
+def master_rows(aligned: DataFrame) -> DataFrame:
+    """Line rows of the aligned table with their attached event (or nulls)."""
+    internal = {"_side", "_fps", "_t", "_line", "_target", "_rank", "_won", "distance_sec", "event_time",
+                "event_id", "event_seq", "event_type_name"}
+    keep = [c for c in aligned.columns if c not in internal]
+    return aligned.where(F.col("_side") == LINE).select(
+        *keep, F.col("_won.event_id").alias("event_id"), F.col("_won.event_seq").alias("event_seq"),
+        F.col("_won.event_type_name").alias("event_type_name"),
+        F.col("_won.distance_sec").alias("nearest_timestamp_distance_sec"))
 
-    ``lines`` need ``match_id, line_no, period, frame, match_clock`` and any
-    other columns to carry along (for example ``Videotimestamp``).
-    """
-    from touchline.operators.frames import tracking_clock
 
-    paired = paired_lines(lines, events)
-    clocked = tracking_clock(paired, headers)
-    kept = with_event_time(filter_event_types(events, type_names))
-    winners = one_event_per_frame(nearest_frame_join(kept, clocked))
-    return attach_events(clocked, winners)
+def master_table(lines: DataFrame, headers: DataFrame, events: DataFrame,
+                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
+    """Every frame line of paired matches with at most one kept event and its distance."""
+    return master_rows(aligned_rows(lines, headers, events, type_names))
 
 
 def label_frames(master: DataFrame, tolerance_sec: float = LABEL_TOLERANCE_SEC,
                  time_col: str = "video_time") -> DataFrame:
     """Label each line with the type of the nearest event-bearing line in time.
 
-    Anchors are master rows with an event; their time is their own line's video
-    time.  A line takes the nearest anchor of its match and period (equal
-    distance to the earlier; among anchors of one time ranked by
-    ``(frame, line_no)``, the last ranked at or before the line, else the
-    first).  Within ``tolerance_sec`` (inclusive, as a double difference) the
-    label is the anchor's type, otherwise ``'no event'``; lines with a null
-    period are ``'no event'``.  Event columns are dropped.
+    Anchors are the master's own rows with an event, at their line's video
+    time, so two running windows over the master rows find them: the last
+    anchor at or before each line in ``(time, frame, line_no)`` order and the
+    first after it.  Equal distance goes to the earlier anchor.  Within
+    ``tolerance_sec`` (inclusive, a double difference) the label is the
+    anchor's type, otherwise 'no event'; lines with a null period are 'no
+    event'.  Event columns are dropped.
     """
-    anchors = master.where(F.col("event_type_name").isNotNull() & F.col("period").isNotNull()).select(
-        "match_id", "period", "frame", "line_no", F.col(time_col).alias("_anchor_time"),
-        F.col("event_type_name").alias("_anchor_type"))
-    left = master.drop("event_id", "event_seq", "event_type_name", "nearest_timestamp_distance_sec")
-    labelled = nearest_asof(left, anchors, ["match_id", "period"], time_col, "_anchor_time",
-                            ["frame", "line_no"], ["_anchor_type"], by_position=True,
-                            match_col="_anchor", distance_col="_anchor_distance")
-    label = (F.when(F.col("period").isNotNull() & (F.col("_anchor_distance") <= F.lit(float(tolerance_sec))),
-                    F.col("_anchor._anchor_type"))
+    t = F.col(time_col)
+    anchor = F.when(F.col("event_type_name").isNotNull() & F.col("period").isNotNull(),
+                    F.struct(t.alias("time"), F.col("event_type_name").alias("type")))
+    running = (Window.unboundedPreceding, Window.currentRow)
+    asc = Window.partitionBy("match_id", "period").orderBy(t.asc(), F.col("frame").asc(),
+                                                           F.col("line_no").asc()).rowsBetween(*running)
+    desc = Window.partitionBy("match_id", "period").orderBy(t.desc(), F.col("frame").desc(),
+                                                            F.col("line_no").desc()).rowsBetween(*running)
+    rows = master.withColumn("_back", F.last(anchor, ignorenulls=True).over(asc)).withColumn(
+        "_fwd", F.last(anchor, ignorenulls=True).over(desc))
+    d_back = F.abs(t - F.col("_back.time"))
+    d_fwd = F.abs(F.col("_fwd.time") - t)
+    pick = (F.when(F.col("_fwd").isNull(), F.struct(F.col("_back.type").alias("type"), d_back.alias("d")))
+            .when(F.col("_back").isNull(), F.struct(F.col("_fwd.type").alias("type"), d_fwd.alias("d")))
+            .when(d_back <= d_fwd, F.struct(F.col("_back.type").alias("type"), d_back.alias("d")))
+            .otherwise(F.struct(F.col("_fwd.type").alias("type"), d_fwd.alias("d"))))
+    label = (F.when(F.col("period").isNotNull() & (pick["d"] <= F.lit(float(tolerance_sec))), pick["type"])
              .otherwise(F.lit(NO_EVENT)))
-    return labelled.withColumn("event_label", label).drop("_anchor", "_anchor_distance")
+    return rows.withColumn("event_label", label).drop("_back", "_fwd", *EVENT_COLUMNS)

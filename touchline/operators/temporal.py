@@ -44,6 +44,20 @@ def cluster_true_events(positives: DataFrame, keys: Sequence[str], time_col: str
     ).drop("_event")
 
 
+def independent_runs(df: DataFrame, keys: Sequence[str], time_col: str, gap: float,
+                     name: str = "_run") -> DataFrame:
+    """Number runs of rows whose consecutive times are at most ``gap`` apart.
+
+    Rows of different runs are more than ``gap`` apart, so a step that only
+    relates rows within ``gap`` (suppression, matching) can run on each run
+    separately: groups stay small however long or dense a period is.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(time_col)
+    brk = F.coalesce((F.col(time_col) - F.lag(time_col).over(w) > F.lit(float(gap))).cast("int"), F.lit(1))
+    return df.withColumn(name, F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 # ----------------------------------------------------------------- suppression
 
 
@@ -79,10 +93,16 @@ def temporal_nms(preds: DataFrame, keys: Sequence[str], threshold: float, window
                  time_col: str = "time_sec", score_col: str = "score", frame_col: str = "frame") -> DataFrame:
     """Flag every input row with ``kept`` 1 or 0 after suppression per group.
 
-    ``preds`` should already be narrow: every column travels to Python.
+    Only candidate rows (score above the threshold, time set) go to Python,
+    split into independent runs; all other rows are flagged 0 in Spark.
+    ``preds`` should already be narrow: every column of a candidate travels.
     """
     keys = list(keys)
-    schema = preds.select("*", F.lit(0).alias("kept")).schema
+    is_candidate = F.coalesce((F.col(score_col) > F.lit(float(threshold))) & F.col(time_col).isNotNull(),
+                              F.lit(False))
+    rest = preds.where(~is_candidate).withColumn("kept", F.lit(0))
+    cand = independent_runs(preds.where(is_candidate), keys, time_col, window_sec)
+    schema = cand.select("*", F.lit(0).alias("kept")).schema
     columns = schema.fieldNames()
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -93,7 +113,8 @@ def temporal_nms(preds: DataFrame, keys: Sequence[str], threshold: float, window
         pdf["kept"] = greedy_suppression(t, s, fr, threshold, window_sec).astype("int32")
         return pdf[columns]
 
-    return preds.groupBy(*keys).applyInPandas(run, schema)
+    flagged = cand.groupBy(*keys, "_run").applyInPandas(run, schema).drop("_run")
+    return flagged.unionByName(rest)
 
 
 def suppressed_detections(preds: DataFrame, keys: Sequence[str], thresholds: Sequence[float],
@@ -112,6 +133,8 @@ def suppressed_detections(preds: DataFrame, keys: Sequence[str], thresholds: Seq
     cand = preds.where((F.col(score_col) > F.lit(low)) & F.col(time_col).isNotNull()).select(
         *keys, F.col(time_col).alias("time_sec"), F.col(score_col).alias("score"),
         F.col(frame_col).alias("frame"))
+    # Runs under the widest window are unions of runs under narrower ones.
+    cand = independent_runs(cand, keys, "time_sec", max(windows))
     out_schema = cand.select(*keys, F.lit(0.0).alias("window_sec"), "time_sec", "score", "frame").schema
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -125,7 +148,7 @@ def suppressed_detections(preds: DataFrame, keys: Sequence[str], thresholds: Seq
             parts.append(kept)
         return pd.concat(parts)[out_schema.fieldNames()]
 
-    kept = cand.groupBy(*keys).applyInPandas(run, out_schema)
+    kept = cand.groupBy(*keys, "_run").applyInPandas(run, out_schema)
     grid = F.array(*[F.lit(float(t)) for t in sorted(thresholds)])
     return kept.select("*", F.explode(F.filter(grid, lambda th: F.col("score") > th)).alias("threshold"))
 
@@ -178,6 +201,17 @@ def match_grid(detections: DataFrame, true_events: DataFrame, keys: Sequence[str
     grid = [(float(t), float(w)) for t, w in grid]
     det = detections.select(*keys, "threshold", "window_sec", "time_sec", "frame")
     tru = true_events.select(*keys, "true_event_time")
+    # Items more than the tolerance apart never match: split both sides into
+    # runs of the merged time line and match each run on its own.
+    det_struct = det.select(F.struct("threshold", "window_sec", "time_sec", "frame").alias("s")).schema["s"].dataType
+    both = det.select(*keys, F.col("time_sec").alias("_t"), F.struct("threshold", "window_sec", "time_sec", "frame")
+                      .alias("_d"), F.lit(None).cast("double").alias("_tt")).unionByName(
+        tru.select(*keys, F.col("true_event_time").alias("_t"), F.lit(None).cast(det_struct).alias("_d"),
+                   F.col("true_event_time").alias("_tt")))
+    both = independent_runs(both, keys, "_t", tolerance_sec)
+    fresh = [F.col(k).alias(k) for k in [*keys, "_run"]]
+    det = both.where(F.col("_d").isNotNull()).select(*fresh, "_d.*")
+    tru = both.where(F.col("_tt").isNotNull()).select(*fresh, F.col("_tt").alias("true_event_time"))
     key_fields = [f for f in det.schema.fields if f.name in keys]
     from pyspark.sql import types as T
 
@@ -194,10 +228,12 @@ def match_grid(detections: DataFrame, true_events: DataFrame, keys: Sequence[str
             dt = sel["time_sec"].to_numpy(dtype="float64")
             df_ = sel["frame"].to_numpy(dtype="float64")
             tp = greedy_match_count(dt, df_, truth, tolerance_sec)
-            rows.append(list(key) + [t, w, len(truth), len(sel), tp])
+            rows.append(list(key[:len(keys)]) + [t, w, len(truth), len(sel), tp])
         return pd.DataFrame(rows, columns=out_schema.fieldNames())
 
-    return det.groupBy(*keys).cogroup(tru.groupBy(*keys)).applyInPandas(run, out_schema)
+    per_run = det.groupBy(*keys, "_run").cogroup(tru.groupBy(*keys, "_run")).applyInPandas(run, out_schema)
+    return per_run.groupBy(*keys, "threshold", "window_sec").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("true_events", "detections", "tp")])
 
 
 def detections_match(detections: DataFrame, true_events: DataFrame, keys: Sequence[str],

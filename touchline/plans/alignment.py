@@ -32,15 +32,14 @@ def event_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_frame_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept event with its nearest frame line by match clock."""
-    pairs = align.nearest_frame_join(stages.kept_events(spark, data_dir), stages.clocked_lines(spark, data_dir))
+    pairs = align.nearest_frame_join(stages.aligned(spark, data_dir))
     return pairs.select("match_id", "period", "event_seq", "event_id", "event_time", "line_no", "frame",
                         "frame_clock", "distance_sec")
 
 
 def one_event_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame lines picked by events, each keeping its nearest event."""
-    pairs = align.nearest_frame_join(stages.kept_events(spark, data_dir), stages.clocked_lines(spark, data_dir))
-    return align.one_event_per_frame(pairs).select("match_id", "line_no", "event_seq", "event_id", "distance_sec")
+    return align.one_event_per_frame(stages.aligned(spark, data_dir))
 
 
 def master_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,3 +27,31 @@ def check_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     master = stages.master(spark, data_dir)
     summary = profiling.summarize_join(master, tables.match_events(spark, data_dir))
     return checks.check_master_table(master, summary)
+
+
+# DuckDB restatements over views named after the stored tables.
+CHECK_SPLITS_SQL = """
+SELECT 'missing_split' AS "check",
+       CAST(3 - (SELECT count(DISTINCT data_split) FROM match_splits
+                 WHERE data_split IN ('train', 'validation', 'test')) AS BIGINT) AS violations
+UNION ALL SELECT 'repeated_match', (SELECT count(*) FROM (SELECT match_id FROM match_splits GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'unknown_split', (SELECT count(*) FROM match_splits
+                                   WHERE data_split IS NULL OR data_split NOT IN ('train', 'validation', 'test'))"""
+
+
+def _row_counts_sql() -> str:
+    from touchline.plans.alignment import MASTER_CTES
+
+    return "WITH " + MASTER_CTES + """,
+paired AS (SELECT DISTINCT match_id FROM match_events),
+raw AS (SELECT match_id, count(*) AS raw_frames FROM tracking_frames WHERE match_id IN (SELECT match_id FROM paired)
+        GROUP BY 1),
+mr AS (SELECT match_id, count(*) AS master_rows FROM master GROUP BY 1),
+per AS (SELECT match_id, coalesce(raw_frames, 0) AS raw_frames, coalesce(master_rows, 0) AS master_rows
+        FROM raw FULL JOIN mr USING (match_id))
+SELECT match_id, raw_frames, master_rows, raw_frames = master_rows AS ok FROM per
+UNION ALL SELECT NULL, coalesce(sum(raw_frames), 0), coalesce(sum(master_rows), 0),
+                 coalesce(sum(raw_frames), 0) = coalesce(sum(master_rows), 0) FROM per"""
+
+
+CHECK_ROW_COUNTS_SQL = _row_counts_sql()

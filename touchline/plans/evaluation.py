@@ -276,3 +276,117 @@ def _with_report(spark: SparkSession, out: DataFrame, report_path: str | None, n
     path = report_path or store.work_path(spark, "reports", name)
     out.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(out.schema).json(path)
+
+
+# DuckDB restatements over views named after the stored tables.  Curves and
+# sweeps are written as plain joins and windows over the placed scores.
+def _placed_sql(tail: str) -> str:
+    from touchline.plans.alignment import LABELS_CTES
+    from touchline.plans.features import SPLIT_CTE, _CLASS_CASE
+
+    return "WITH " + LABELS_CTES + "," + SPLIT_CTE + f""",
+fl AS (SELECT match_id, period, frame, min(line_no) AS line_no, arg_min(Videotimestamp, line_no) AS time_sec
+       FROM tracking_frames WHERE period IS NOT NULL GROUP BY ALL),
+pf AS (
+  SELECT s.match_id, s.period, s.frame, s.model, s.class_id, fl.time_sec,
+         coalesce(sp.data_split, 'unassigned') AS data_split,
+         CASE WHEN l.event_label IS NULL THEN 0
+              WHEN s.model = 'pass' THEN CAST(l.event_label = 'PASS' AS INTEGER)
+              ELSE CAST(({_CLASS_CASE.replace("event_label", "l.event_label")}) = s.class_id AS INTEGER) END AS is_true,
+         s.score
+  FROM frame_scores s
+  LEFT JOIN fl ON fl.match_id = s.match_id AND fl.period = s.period AND fl.frame = s.frame
+  LEFT JOIN labels l ON l.match_id = s.match_id AND l.line_no = fl.line_no
+  LEFT JOIN sp ON sp.match_id = s.match_id),
+pp AS (SELECT * FROM pf WHERE model = 'pass'),
+ep AS (SELECT * FROM pf WHERE model = 'event'),
+""" + tail
+
+
+PREDICTION_FRAME_SQL = _placed_sql("""
+dummy AS (SELECT 1)
+SELECT match_id, period, frame, model, class_id, time_sec, data_split, is_true, score FROM pf""")
+
+BINARY_METRICS_SQL = _placed_sql("""
+c AS (SELECT data_split, count_if(score <= 0.5 AND is_true <> 1) AS tn, count_if(score > 0.5 AND is_true <> 1) AS fp,
+             count_if(score <= 0.5 AND is_true = 1) AS fn, count_if(score > 0.5 AND is_true = 1) AS tp
+      FROM pp GROUP BY data_split)
+SELECT data_split, tn, fp, fn, tp, CAST(tp + tn AS DOUBLE) / (tp + tn + fp + fn) AS accuracy,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1 FROM c""")
+
+ROC_AUC_SQL = _placed_sql("""
+sc AS (SELECT data_split, score, count_if(is_true = 1) AS pos, count_if(is_true <> 1) AS neg
+       FROM pp WHERE score IS NOT NULL GROUP BY ALL),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY data_split ORDER BY score
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM sc)
+SELECT data_split, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (neg_below + 0.5 * neg)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM cum GROUP BY data_split""")
+
+ROC_CURVE_SQL = _placed_sql("""
+sc AS (SELECT data_split, score, count_if(is_true = 1) AS pos, count_if(is_true <> 1) AS neg
+       FROM pp WHERE score IS NOT NULL GROUP BY ALL),
+tot AS (SELECT data_split, sum(pos) AS p, sum(neg) AS n FROM sc GROUP BY ALL HAVING sum(pos) > 0 AND sum(neg) > 0),
+cum AS (SELECT sc.*, sum(neg) OVER w AS neg_ge, sum(pos) OVER w AS pos_ge FROM sc
+        WINDOW w AS (PARTITION BY data_split ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT cum.data_split, score AS threshold, neg_ge / n AS fpr, pos_ge / p AS tpr FROM cum JOIN tot USING (data_split)
+UNION ALL SELECT data_split, 'inf'::DOUBLE, 0.0, 0.0 FROM tot""")
+
+THRESHOLD_SWEEP_SQL = _placed_sql("""
+th AS (SELECT round(1e-1 + 1e-2 * k, 2) AS threshold FROM range(51) AS r(k)),
+c AS (SELECT th.threshold, count_if(score <= threshold AND is_true <> 1) AS tn,
+             count_if(score > threshold AND is_true <> 1) AS fp, count_if(score <= threshold AND is_true = 1) AS fn,
+             count_if(score > threshold AND is_true = 1) AS tp
+      FROM th, pp WHERE pp.data_split = 'validation' GROUP BY th.threshold),
+m AS (SELECT *, CAST(tp + tn AS DOUBLE) / (tp + tn + fp + fn) AS accuracy,
+             CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1 FROM c)
+SELECT threshold, tn, fp, fn, tp, accuracy, f1,
+       CAST(row_number() OVER (ORDER BY f1 DESC, accuracy DESC, threshold) = 1 AS INTEGER) AS best FROM m""")
+
+_CONFUSION_CTES = """
+fr AS (SELECT match_id, period, frame, data_split, coalesce(max(class_id) FILTER (WHERE is_true = 1), 0) AS actual,
+              (list(class_id ORDER BY score DESC, class_id))[1] AS predicted
+       FROM ep GROUP BY ALL),
+cells AS (SELECT s.data_split, CAST(a.i AS INTEGER) AS actual, CAST(p.i AS INTEGER) AS predicted
+          FROM (SELECT DISTINCT data_split FROM fr) s, range(8) a(i), range(8) p(i)),
+cm AS (SELECT cells.data_split, cells.actual, cells.predicted, count(fr.frame) AS count
+       FROM cells LEFT JOIN fr USING (data_split, actual, predicted) GROUP BY ALL)
+"""
+
+CONFUSION_MATRIX_SQL = _placed_sql(_CONFUSION_CTES + "SELECT data_split, actual, predicted, count FROM cm")
+
+CLASSIFICATION_REPORT_SQL = _placed_sql(_CONFUSION_CTES + """,
+pc AS (SELECT data_split, CAST(k.i AS INTEGER) AS k,
+              sum(count) FILTER (WHERE actual = k.i AND predicted = k.i) AS tp,
+              sum(count) FILTER (WHERE predicted = k.i) AS pred_n, sum(count) FILTER (WHERE actual = k.i) AS support
+       FROM cm, range(8) k(i) GROUP BY ALL),
+r AS (SELECT data_split, CAST(k AS VARCHAR) AS label,
+             CASE WHEN pred_n > 0 THEN tp / pred_n ELSE 0.0 END AS precision,
+             CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall, support, tp FROM pc),
+r2 AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END
+              AS f1 FROM r)
+SELECT data_split, label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM r2
+UNION ALL SELECT data_split, 'accuracy', sum(tp) / sum(support), sum(tp) / sum(support), sum(tp) / sum(support),
+                 CAST(sum(support) AS BIGINT) FROM r2 GROUP BY data_split
+UNION ALL SELECT data_split, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT)
+          FROM r2 GROUP BY data_split
+UNION ALL SELECT data_split, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM r2 GROUP BY data_split""")
+
+
+def _cluster_sql() -> str:
+    from touchline.plans.alignment import LABELS_CTES
+
+    return "WITH " + LABELS_CTES + """,
+smp AS (SELECT * FROM (SELECT labels.*, row_number() OVER (PARTITION BY match_id, period ORDER BY frame, line_no) - 1
+                              AS position FROM labels WHERE period IS NOT NULL) WHERE position % 5 = 0),
+pos AS (SELECT match_id, period, video_time AS t FROM smp WHERE event_label = 'PASS' AND video_time IS NOT NULL),
+brk AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 1.0 THEN 1 ELSE 0 END AS nb FROM pos
+        WINDOW w AS (PARTITION BY match_id, period ORDER BY t)),
+grp AS (SELECT *, sum(nb) OVER (PARTITION BY match_id, period ORDER BY t ROWS UNBOUNDED PRECEDING) AS g FROM brk)
+SELECT match_id, period, median(t) AS true_event_time, min(t) AS true_start_time, max(t) AS true_end_time,
+       count(*) AS true_frames FROM grp GROUP BY match_id, period, g"""
+
+
+CLUSTER_TRUE_EVENTS_SQL = _cluster_sql()

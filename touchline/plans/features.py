@@ -257,3 +257,208 @@ def read_split(spark: SparkSession, path: str, split: str | None, schema=None) -
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     return df if split is None else df.where(F.col("data_split") == split)
+
+
+# DuckDB restatements over views named after the stored tables.  Players are
+# unnested to one row per entry and ranked, instead of sorted inside arrays.
+_NUM = "CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+
+FRAME_CTES = f"""
+ft AS (
+  SELECT match_id, line_no, period, frame, Videotimestamp AS video_time,
+         {_NUM.format(v="ball[1]")} AS ball_x, {_NUM.format(v="ball[2]")} AS ball_y,
+         {_NUM.format(v="ball[3]")} AS ball_z
+  FROM tracking_frames),
+teams AS (SELECT match_id, line_no, unnest(map_entries(data)) AS e FROM tracking_frames),
+pl AS (
+  SELECT match_id, line_no, e.key AS team_id, generate_subscripts(e.value, 1) - 1 AS slot,
+         unnest(e.value) AS p
+  FROM teams),
+cand AS (
+  SELECT pl.match_id, pl.line_no, pl.team_id, pl.slot, pl.p.id AS id,
+         sqrt(({_NUM.format(v="pl.p.x")} - ft.ball_x) * ({_NUM.format(v="pl.p.x")} - ft.ball_x)
+              + ({_NUM.format(v="pl.p.y")} - ft.ball_y) * ({_NUM.format(v="pl.p.y")} - ft.ball_y)) AS d
+  FROM pl JOIN ft USING (match_id, line_no)
+  WHERE coalesce(pl.p.vis, false) AND {_NUM.format(v="pl.p.x")} IS NOT NULL
+    AND {_NUM.format(v="pl.p.y")} IS NOT NULL AND ft.ball_x IS NOT NULL AND ft.ball_y IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id, line_no ORDER BY d, team_id, slot) AS rn FROM cand),
+cp AS (
+  SELECT ft.match_id, ft.line_no, a.id AS closest_player_id, a.team_id AS closest_player_team_id,
+         a.d AS closest_player_distance_to_ball, b.d AS second_closest_player_distance,
+         CASE WHEN b.id IS NULL AND b.team_id IS NULL THEN NULL
+              WHEN a.team_id = b.team_id THEN 1 ELSE 0 END AS second_closest_same_team
+  FROM ft
+  LEFT JOIN ranked a ON a.match_id = ft.match_id AND a.line_no = ft.line_no AND a.rn = 1
+  LEFT JOIN ranked b ON b.match_id = ft.match_id AND b.line_no = ft.line_no AND b.rn = 2),
+mv AS (
+  SELECT ft.*, sqrt((ball_x - lag(ball_x) OVER w) * (ball_x - lag(ball_x) OVER w)
+                    + (ball_y - lag(ball_y) OVER w) * (ball_y - lag(ball_y) OVER w)) AS ball_speed_raw,
+         ball_x - lag(ball_x, 5) OVER w AS ball_direction_x_5f,
+         ball_y - lag(ball_y, 5) OVER w AS ball_direction_y_5f,
+         ball_z - lag(ball_z, 5) OVER w AS ball_z_change_5f
+  FROM ft WINDOW w AS (PARTITION BY match_id, period ORDER BY frame, line_no)),
+mv2 AS (
+  SELECT mv.*, sqrt(ball_direction_x_5f * ball_direction_x_5f + ball_direction_y_5f * ball_direction_y_5f)
+           AS ball_distance_5f,
+         avg(ball_speed_raw) OVER (w ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS ball_speed_avg_xy,
+         avg(ball_speed_raw) OVER (w ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING) AS ball_speed_avg_15f
+  FROM mv WINDOW w AS (PARTITION BY match_id, period ORDER BY frame, line_no)),
+feat AS (
+  SELECT mv2.*, cp.* EXCLUDE (match_id, line_no),
+         ball_speed_avg_xy - lag(ball_speed_avg_xy) OVER w AS ball_acceleration_xy,
+         closest_player_distance_to_ball - lag(closest_player_distance_to_ball) OVER w
+           AS closest_player_distance_change,
+         coalesce(CAST(closest_player_id <> lag(closest_player_id) OVER w AS INTEGER), 0) AS closest_player_changed,
+         coalesce(CAST(closest_player_team_id <> lag(closest_player_team_id) OVER w AS INTEGER), 0)
+           AS closest_team_changed
+  FROM mv2 JOIN cp USING (match_id, line_no)
+  WINDOW w AS (PARTITION BY match_id, period ORDER BY frame, line_no))
+"""
+
+CLOSEST_PLAYERS_SQL = "WITH " + FRAME_CTES + """
+SELECT match_id, line_no, closest_player_id, closest_player_team_id, closest_player_distance_to_ball,
+       second_closest_player_distance, second_closest_same_team FROM cp"""
+
+BALL_STEP_SQL = "WITH " + FRAME_CTES + "SELECT match_id, line_no, ball_speed_raw FROM mv"
+
+ROLLING_SPEED_SQL = "WITH " + FRAME_CTES + "SELECT match_id, line_no, ball_speed_avg_xy, ball_speed_avg_15f FROM mv2"
+
+BALL_DISPLACEMENT_SQL = "WITH " + FRAME_CTES + """
+SELECT match_id, line_no, ball_direction_x_5f, ball_direction_y_5f, ball_z_change_5f, ball_distance_5f FROM mv2"""
+
+FIRST_DIFFERENCES_SQL = "WITH " + FRAME_CTES + """
+SELECT match_id, line_no, ball_acceleration_xy, closest_player_distance_change FROM feat"""
+
+CLOSEST_CHANGE_FLAGS_SQL = "WITH " + FRAME_CTES + """
+SELECT match_id, line_no, closest_player_changed, closest_team_changed FROM feat"""
+
+MISSING_FLAGS_SQL = "WITH " + FRAME_CTES + """
+SELECT match_id, line_no, CAST(ball_x IS NULL OR ball_y IS NULL AS INTEGER) AS ball_position_missing,
+       CAST(ball_z IS NULL AS INTEGER) AS ball_z_missing, CAST(ball_speed_avg_xy IS NULL AS INTEGER) AS ball_speed_missing,
+       CAST(closest_player_id IS NULL AS INTEGER) AS closest_player_missing FROM feat"""
+
+RATIO_FEATURES_SQL = "WITH " + FRAME_CTES + """
+SELECT match_id, line_no, ball_speed_avg_xy / nullif(ball_speed_avg_15f, 0) AS ball_speed_ratio,
+       second_closest_player_distance - closest_player_distance_to_ball AS distance_gap FROM feat"""
+
+BALL_POSITIONS_SQL = """
+SELECT match_id, line_no, period, frame, match_clock[1] AS clock_min, match_clock[2] AS clock_sec,
+       CASE WHEN isnan(ball[1]) THEN NULL ELSE ball[1] END AS ball_x,
+       CASE WHEN isnan(ball[2]) THEN NULL ELSE ball[2] END AS ball_y,
+       CASE WHEN isnan(ball[3]) THEN NULL ELSE ball[3] END AS ball_z,
+       CASE WHEN NOT isnan(ball[1]) THEN greatest(0.0, least(100.0, ball[1] / 105.0 * 100.0)) END AS x_norm,
+       CASE WHEN NOT isnan(ball[2]) THEN greatest(0.0, least(100.0, ball[2] / 68.0 * 100.0)) END AS y_norm
+FROM tracking_frames"""
+
+PLAYER_POSITIONS_SQL = """
+WITH teams AS (SELECT match_id, line_no, period, frame, unnest(map_entries(data)) AS e FROM tracking_frames),
+pl AS (SELECT match_id, line_no, period, frame, e.key AS team_id, generate_subscripts(e.value, 1) - 1 AS slot,
+              unnest(e.value) AS p FROM teams),
+v AS (SELECT *, CASE WHEN isnan(p.x) THEN NULL ELSE p.x END AS x, CASE WHEN isnan(p.y) THEN NULL ELSE p.y END AS y
+      FROM pl)
+SELECT match_id, line_no, period, frame, team_id, CAST(slot AS INTEGER) AS slot, p.id AS player_id,
+       coalesce(p.vis, false) AS visible, x, y,
+       CASE WHEN x IS NOT NULL THEN greatest(0.0, least(100.0, x / 105.0 * 100.0)) END AS x_norm,
+       CASE WHEN y IS NOT NULL THEN greatest(0.0, least(100.0, y / 68.0 * 100.0)) END AS y_norm
+FROM v"""
+
+CAMERA_POINTS_SQL = """
+WITH c AS (SELECT match_id, line_no, period, frame, generate_subscripts(cam, 1) - 1 AS point_index,
+                  unnest(cam) AS pt FROM tracking_frames)
+SELECT match_id, line_no, period, frame, CAST(point_index AS INTEGER) AS point_index, pt[1] AS x, pt[2] AS y FROM c"""
+
+SPLIT_CTE = """
+sp AS (
+  SELECT match_id, CASE min(CASE data_split WHEN 'train' THEN 0 WHEN 'validation' THEN 1 WHEN 'test' THEN 2 END)
+                    WHEN 0 THEN 'train' WHEN 1 THEN 'validation' WHEN 2 THEN 'test' END AS data_split
+  FROM match_splits WHERE data_split IN ('train', 'validation', 'test') GROUP BY match_id)
+"""
+
+ASSIGN_SPLITS_SQL = "WITH " + SPLIT_CTE + """
+SELECT f.match_id, f.line_no, coalesce(sp.data_split, 'unassigned') AS data_split
+FROM tracking_frames f LEFT JOIN sp USING (match_id)"""
+
+SPLIT_SUMMARY_SQL = "WITH " + SPLIT_CTE + """
+SELECT coalesce(sp.data_split, 'unassigned') AS data_split, count(*) AS rows, count(DISTINCT f.match_id) AS matches
+FROM tracking_frames f LEFT JOIN sp USING (match_id) GROUP BY 1"""
+
+_CLASS_CASE = """CASE event_label WHEN 'no event' THEN 0 WHEN 'PASS' THEN 1 WHEN 'BALL TOUCH' THEN 2 WHEN 'AERIAL' THEN 3
+  WHEN 'TACKLE' THEN 4 WHEN 'BALL RECOVERY' THEN 5 WHEN 'FOUL' THEN 6 WHEN 'TAKEON' THEN 7 ELSE 0 END"""
+
+
+def _with_labels(tail: str) -> str:
+    from touchline.plans.alignment import LABELS_CTES
+
+    return "WITH " + LABELS_CTES + "," + SPLIT_CTE + "," + tail
+
+
+SAMPLED_CTES = f"""
+coded AS (SELECT labels.*, CAST(coalesce(event_label = 'PASS', false) AS INTEGER) AS is_pass,
+                 {_CLASS_CASE} AS class_id FROM labels),
+sampled AS (
+  SELECT * FROM (SELECT coded.*, row_number() OVER (PARTITION BY match_id, period ORDER BY frame, line_no) - 1
+                        AS position FROM coded WHERE period IS NOT NULL) WHERE position % 5 = 0),
+sampled_split AS (SELECT sampled.*, coalesce(sp.data_split, 'unassigned') AS data_split
+                  FROM sampled LEFT JOIN sp USING (match_id))
+"""
+
+ENCODE_TARGETS_SQL = _with_labels(SAMPLED_CTES + "SELECT match_id, line_no, event_label, is_pass, class_id FROM coded")
+
+STRIDE_SAMPLE_SQL = _with_labels(SAMPLED_CTES + "SELECT match_id, line_no, period, frame, position FROM sampled")
+
+CLASS_BALANCE_SQL = _with_labels(SAMPLED_CTES + """
+SELECT data_split, count(*) AS rows, count_if(is_pass = 1) AS pass_rows, count_if(is_pass <> 1) AS other_rows,
+       avg(is_pass) AS pass_rate, count_if(event_label = 'no event') AS no_event_rows,
+       count(DISTINCT match_id) AS matches, count(DISTINCT (match_id, period)) AS periods
+FROM sampled_split WHERE data_split IN ('train', 'validation', 'test') GROUP BY data_split""")
+
+CLASS_WEIGHTS_SQL = _with_labels(SAMPLED_CTES + """,
+cnt AS (SELECT c.class_id, coalesce(n, 0) AS train_rows
+        FROM range(8) AS c(class_id)
+        LEFT JOIN (SELECT class_id, count(*) AS n FROM sampled_split WHERE data_split = 'train' GROUP BY 1) USING (class_id))
+SELECT CAST(class_id AS INTEGER) AS class_id, train_rows,
+       sqrt(CAST((SELECT max(train_rows) FROM cnt) AS DOUBLE) / greatest(train_rows, 1)) AS weight FROM cnt""")
+
+LABEL_DISTRIBUTION_SQL = _with_labels("""
+ls AS (SELECT labels.*, coalesce(sp.data_split, 'unassigned') AS data_split FROM labels LEFT JOIN sp USING (match_id)),
+c AS (SELECT data_split AS scope, event_label, count(*) AS frames FROM ls GROUP BY ALL
+      UNION ALL SELECT 'all', event_label, count(*) FROM ls GROUP BY ALL)
+SELECT scope, event_label, frames, round_even(frames * 100.0 / sum(frames) OVER (PARTITION BY scope), 2) AS pct FROM c""")
+
+LABEL_TRANSITIONS_SQL = _with_labels("""
+t AS (SELECT labels.*, lag(event_label) OVER (PARTITION BY match_id, period ORDER BY video_time, frame, line_no)
+             AS previous_label FROM labels)
+SELECT match_id, period, line_no, frame, video_time, previous_label, event_label FROM t
+WHERE event_label <> 'no event' AND previous_label <> 'no event' AND event_label <> previous_label""")
+
+FRAME_GAP_AUDIT_SQL = """
+WITH g AS (
+  SELECT match_id, period,
+         round_even(Videotimestamp - lag(Videotimestamp) OVER (PARTITION BY match_id, period ORDER BY frame, line_no), 4)
+           AS gap
+  FROM tracking_frames WHERE period IS NOT NULL),
+a AS (SELECT match_id, period, count(*) AS frames, count_if(abs(gap - 0.1) > 0.001) AS irregular_gaps,
+             list_sort(list_distinct(list(round_even(gap, 3)) FILTER (WHERE abs(gap - 0.1) > 0.001)))
+               AS irregular_values
+      FROM g GROUP BY ALL)
+SELECT match_id, period, frames, irregular_gaps,
+       CASE WHEN frames > 1 THEN round_even(irregular_gaps * 100.0 / (frames - 1), 2) END AS irregular_pct,
+       coalesce(irregular_values, []) AS irregular_values
+FROM a"""
+
+TIME_SLICE_SQL = """
+WITH hdr AS (SELECT match_id, coalesce(FPS, 10.0) AS fps FROM tracking_headers),
+clk AS (
+  SELECT f.match_id, f.period, f.line_no, f.frame,
+         CAST(f.match_clock[1] * 60 + f.match_clock[2] AS DOUBLE)
+           + CAST(row_number() OVER (PARTITION BY f.match_id, f.period, f.match_clock[1] * 60 + f.match_clock[2]
+                                     ORDER BY f.line_no) - 1 AS DOUBLE) / coalesce(hdr.fps, 10.0) AS frame_clock
+  FROM tracking_frames f LEFT JOIN hdr USING (match_id)),
+ev AS (
+  SELECT match_id, period_id AS period, event_seq,
+         CAST(min AS DOUBLE) * 60.0 + CAST(sec AS DOUBLE) + coalesce(CAST(milisec AS DOUBLE), 0.0) / 1000.0 AS instant
+  FROM match_events WHERE event.event_type_name = 'PASS' AND period_id IS NOT NULL)
+SELECT ev.match_id, ev.period, ev.event_seq, ev.instant, clk.line_no, clk.frame, clk.frame_clock
+FROM ev JOIN clk ON clk.match_id = ev.match_id AND clk.period = ev.period
+WHERE clk.frame_clock >= ev.instant - 1.0 AND clk.frame_clock <= ev.instant + 1.0"""

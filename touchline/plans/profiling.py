@@ -221,3 +221,216 @@ def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         long(player_id_overlap(spark, data_dir), "player_ids", ["match_id"], ["roster_ids", "event_ids", "common"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB restatements over views named after the stored tables.
+_PLAIN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '{_PLAIN}') THEN CAST(trim({c}) AS DOUBLE) END"
+
+
+COERCE_COORDINATES_SQL = "SELECT match_id, event_seq, " + ", ".join(
+    f"{_num_sql(c)} AS {c}" for c in ("x", "y", "x_start", "y_start", "x_end", "y_end")) + " FROM match_events"
+
+ENRICH_EVENT_TYPES_SQL = """
+SELECT e.match_id, e.event_seq, e.event.event_type_id AS event_type_id, d.category_id, d.name_eng, d.name_esp, d.des_eng
+FROM match_events e LEFT JOIN event_types d ON d.event_id = e.event.event_type_id"""
+
+OUTCOME_RATES_SQL = """
+SELECT event.event_type_name AS event_type_name,
+       round_even(100.0 * count_if(outcome) / nullif(count(outcome), 0), 1) AS success_pct
+FROM match_events WHERE event.event_type_name IS NOT NULL GROUP BY 1"""
+
+OUTCOME_VARIABILITY_SQL = """
+WITH v AS (SELECT event.event_type_name AS event_type_name,
+                  count(DISTINCT outcome) + CAST(count_if(outcome IS NULL) > 0 AS INTEGER) AS n_values,
+                  bool_or(coalesce(outcome, false)) AS any_true
+           FROM match_events WHERE event.event_type_name IS NOT NULL GROUP BY 1)
+SELECT event_type_name, CASE WHEN n_values > 1 THEN 'varies' WHEN any_true THEN 'always_true' ELSE 'other' END AS status
+FROM v"""
+
+BALL_COVERAGE_SQL = """
+WITH c AS (SELECT match_id, count(*) AS frames,
+                  count_if(coalesce(len(list_filter(ball, lambda v: v IS NOT NULL AND NOT isnan(v))) > 0, false)) AS wb,
+                  count_if(cam IS NOT NULL) AS live,
+                  count_if(coalesce(len(list_filter(ball, lambda v: v IS NOT NULL AND NOT isnan(v))) > 0, false)
+                           AND cam IS NOT NULL) AS wbl
+           FROM tracking_frames GROUP BY 1)
+SELECT match_id, frames, 100.0 * wb / frames AS pct_with_ball, 100.0 - 100.0 * wb / frames AS pct_without_ball,
+       100.0 * live / frames AS pct_live, CASE WHEN live > 0 THEN 100.0 * wbl / live END AS pct_ball_in_live FROM c"""
+
+PLAYER_VISIBILITY_SQL = """
+WITH teams AS (SELECT match_id, unnest(map_values(data)) AS ps FROM tracking_frames),
+pl AS (SELECT match_id, unnest(ps) AS p FROM teams),
+c AS (SELECT match_id, count_if(coalesce(p.vis, false)) AS observed, count(*) AS n FROM pl GROUP BY 1),
+m AS (SELECT DISTINCT match_id FROM tracking_frames)
+SELECT m.match_id, coalesce(observed, 0) AS observed, coalesce(n - observed, 0) AS imputed,
+       CASE WHEN n > 0 THEN 100.0 * (n - observed) / n END AS pct_imputed
+FROM m LEFT JOIN c USING (match_id)"""
+
+SAMPLING_RATE_SQL = """
+WITH s AS (SELECT match_id, period, count(*) AS frames,
+                  (list(match_clock[1] * 60 + match_clock[2] ORDER BY frame, line_no))[1] AS first_second,
+                  (list(match_clock[1] * 60 + match_clock[2] ORDER BY frame DESC, line_no DESC))[1] AS last_second
+           FROM tracking_frames WHERE period IS NOT NULL GROUP BY ALL)
+SELECT match_id, period, frames, first_second, last_second,
+       CASE WHEN last_second <> first_second THEN frames / CAST(last_second - first_second AS DOUBLE) END AS fps FROM s"""
+
+TEAM_EVENT_CROSSTAB_SQL = """
+WITH n AS (SELECT team.team_name AS team_name, event.event_type_name AS event_type_name FROM match_events
+           WHERE team.team_name IS NOT NULL AND event.event_type_name IS NOT NULL),
+cells AS (SELECT t.team_name, y.event_type_name FROM (SELECT DISTINCT team_name FROM n) t,
+                                                   (SELECT DISTINCT event_type_name FROM n) y),
+c AS (SELECT team_name, event_type_name, count(*) AS cnt FROM n GROUP BY ALL),
+tot AS (SELECT team_name, count(*) AS total FROM n GROUP BY 1)
+SELECT cells.team_name, cells.event_type_name, coalesce(cnt, 0) AS count,
+       round_even(100.0 * coalesce(cnt, 0) / total, 1) AS row_pct
+FROM cells LEFT JOIN c USING (team_name, event_type_name) JOIN tot USING (team_name)"""
+
+DUPLICATE_EVENTS_SQL = """
+WITH g AS (SELECT match_id, count(*) AS c FROM match_events
+           GROUP BY match_id, period_id, min, sec, milisec, x, y, x_start, y_start, x_end, y_end, outcome,
+                    possession_id, xa, xg, xt, event, team, player)
+SELECT match_id, CAST(sum(c) AS BIGINT) AS rows, CAST(sum(c) - count(*) AS BIGINT) AS duplicates FROM g GROUP BY 1"""
+
+SHOT_SUMMARY_SQL = "WITH s AS (SELECT match_id, team.team_name AS team_name, period_id, " + _num_sql("x") + " AS x, " \
+    + _num_sql("y") + """ AS y FROM match_events
+   WHERE event.event_type_name IN ('GOAL', 'SAVED SHOT', 'MISSED SHOT', 'SHOT ON POST'))
+SELECT match_id, team_name, period_id, count(*) AS shots, median(x) AS x_median, min(x) AS x_min, max(x) AS x_max,
+       median(y) AS y_median FROM s GROUP BY ALL"""
+
+PERIOD_CLOCK_SPANS_SQL = """
+WITH e AS (SELECT match_id, period_id AS period, min(min) AS event_min_first, max(min) AS event_min_last
+           FROM match_events WHERE period_id IS NOT NULL GROUP BY ALL),
+f AS (SELECT match_id, period, count(*) AS frames, (list(match_clock ORDER BY frame, line_no))[1] AS first_clock,
+             (list(match_clock ORDER BY frame DESC, line_no DESC))[1] AS last_clock
+      FROM tracking_frames WHERE period IS NOT NULL GROUP BY ALL)
+SELECT match_id, period, event_min_first, event_min_last, coalesce(frames, 0) AS frames, first_clock, last_clock
+FROM e FULL JOIN f USING (match_id, period)"""
+
+COORDINATE_STATS_SQL = """
+WITH b AS (SELECT CASE WHEN isnan(ball[1]) THEN NULL ELSE ball[1] END AS bx,
+                  CASE WHEN isnan(ball[2]) THEN NULL ELSE ball[2] END AS bly,
+                  CASE WHEN isnan(ball[3]) THEN NULL ELSE ball[3] END AS bz FROM tracking_frames),
+teams AS (SELECT unnest(map_values(data)) AS ps FROM tracking_frames),
+pl AS (SELECT unnest(ps) AS p FROM teams),
+long AS (SELECT 'ball_x' AS coordinate, bx AS v FROM b UNION ALL SELECT 'ball_y', bly FROM b
+         UNION ALL SELECT 'ball_z', bz FROM b
+         UNION ALL SELECT 'player_x', CASE WHEN isnan(p.x) THEN NULL ELSE p.x END FROM pl
+         UNION ALL SELECT 'player_y', CASE WHEN isnan(p.y) THEN NULL ELSE p.y END FROM pl)
+SELECT coordinate, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY 1"""
+
+
+def _join_summary_sql() -> str:
+    from touchline.plans.alignment import MASTER_CTES
+
+    return "WITH " + MASTER_CTES + """,
+pm AS (SELECT match_id, count(*) AS output_rows, count_if(event_type_name IS NOT NULL) AS matched_events,
+              array_to_string(list_sort(list_distinct(list(event_type_name))), ', ') AS event_types,
+              quantile_cont(nearest_timestamp_distance_sec, 0.5) AS median_distance_sec,
+              quantile_cont(nearest_timestamp_distance_sec, 0.95) AS p95_distance_sec
+       FROM master GROUP BY 1),
+raw AS (SELECT match_id, count(*) AS raw_events,
+               count_if(event.event_type_name IN ('PASS', 'BALL TOUCH', 'AERIAL', 'TACKLE', 'BALL RECOVERY', 'FOUL',
+                                                 'TAKEON')) AS selected_events
+        FROM match_events GROUP BY 1)
+SELECT match_id, output_rows AS frames, raw_events, selected_events, matched_events, event_types, output_rows,
+       median_distance_sec, p95_distance_sec FROM pm JOIN raw USING (match_id)"""
+
+
+JOIN_SUMMARY_SQL = _join_summary_sql()
+
+READ_MATCH_HEADERS_SQL = """
+SELECT match_id, coalesce(FPS, 10.0) AS fps, match_data, CAST(cardinality(players_data) AS INTEGER) AS team_count,
+       CAST(coalesce(list_sum(list_transform(map_values(players_data), lambda m: cardinality(m))), 0) AS INTEGER)
+         AS roster_size
+FROM tracking_headers"""
+
+READ_EVENT_TYPES_SQL = "SELECT event_id, category_id, name_eng, name_esp, des_eng, des_esp FROM event_types"
+
+PLAYER_ID_OVERLAP_SQL = """
+WITH teams AS (SELECT match_id, unnest(map_values(players_data)) AS r FROM tracking_headers),
+ro AS (SELECT DISTINCT match_id, unnest(map_keys(r)) AS player_id FROM teams),
+ev AS (SELECT DISTINCT match_id, player.player_id AS player_id FROM match_events WHERE player.player_id IS NOT NULL),
+ids AS (SELECT match_id FROM tracking_headers UNION SELECT match_id FROM match_events)
+SELECT ids.match_id,
+       (SELECT count(*) FROM ro WHERE ro.match_id = ids.match_id AND ro.player_id IS NOT NULL) AS roster_ids,
+       (SELECT count(*) FROM ev WHERE ev.match_id = ids.match_id) AS event_ids,
+       (SELECT count(*) FROM ro JOIN ev USING (match_id, player_id) WHERE ro.match_id = ids.match_id) AS common
+FROM ids"""
+
+FIRST_EXAMPLES_SQL = """
+WITH ids AS (SELECT match_id FROM tracking_frames UNION SELECT match_id FROM match_events)
+SELECT ids.match_id,
+       (SELECT min(line_no) FROM tracking_frames f WHERE f.match_id = ids.match_id
+          AND len(list_filter(ball, lambda v: v IS NOT NULL)) > 0) AS first_ball_line,
+       (SELECT min(event_seq) FROM match_events e WHERE e.match_id = ids.match_id AND len(qualifiers) > 0)
+         AS first_qualified_seq
+FROM ids"""
+
+TEAM_ROSTERS_SQL = """
+WITH t AS (SELECT match_id, unnest(map_keys(players_data)) AS team_id, unnest(map_values(players_data)) AS r
+           FROM tracking_headers),
+ev AS (SELECT match_id, team.team_id AS team_id, list_sort(list_distinct(list(team.team_name))) AS names
+       FROM match_events WHERE team.team_name IS NOT NULL GROUP BY ALL)
+SELECT t.match_id, t.team_id, CAST(cardinality(t.r) AS INTEGER) AS roster_size,
+       list_transform(list_slice(list_sort(map_keys(t.r)), 1, 3), lambda k: t.r[k].name) AS sample_names,
+       coalesce(ev.names, []) AS event_team_names
+FROM t LEFT JOIN ev USING (match_id, team_id)"""
+
+ASSET_INVENTORY_SQL = """
+WITH src AS (
+  SELECT split_part(file_name, '_', 1) AS match_id, true AS e, false AS t FROM event_feeds
+  WHERE regexp_matches(file_name, '.*_events\\.json$')
+  UNION ALL SELECT match_id, true, false FROM match_events
+  UNION ALL SELECT match_id, false, true FROM tracking_frames
+  UNION ALL SELECT match_id, false, true FROM tracking_headers)
+SELECT match_id, bool_or(e) AS has_events, bool_or(t) AS has_tracking FROM src GROUP BY 1"""
+
+PAIRED_MATCHES_SQL = "WITH a AS (" + ASSET_INVENTORY_SQL + ") SELECT match_id FROM a WHERE has_events AND has_tracking"
+
+
+def _top_values_sql() -> str:
+    from touchline.plans.features import FRAME_CTES
+
+    return "WITH " + FRAME_CTES + """,
+ty AS (SELECT event.event_type_name AS value, count(*) AS c FROM match_events
+       WHERE event.event_type_name IS NOT NULL GROUP BY 1),
+tm AS (SELECT closest_player_team_id AS value, count(*) AS c FROM cp WHERE closest_player_team_id IS NOT NULL
+       GROUP BY 1),
+r AS (SELECT 'event_type' AS kind, value, c, row_number() OVER (ORDER BY c DESC, value) AS rank FROM ty
+      UNION ALL SELECT 'closest_team', value, c, row_number() OVER (ORDER BY c DESC, value) FROM tm)
+SELECT kind, CAST(rank AS INTEGER) AS rank, value, c AS count FROM r
+WHERE (kind = 'event_type' AND rank <= 10) OR (kind = 'closest_team' AND rank <= 5)"""
+
+
+TOP_VALUES_SQL = _top_values_sql()
+
+COORDINATE_RANGES_SQL = """
+WITH ev AS (SELECT """ + ", ".join(f"{_num_sql(c)} AS {c}" for c in ("x", "y", "x_start", "y_start", "x_end", "y_end")) \
+    + """ FROM match_events),
+b AS (SELECT CASE WHEN isnan(ball[1]) THEN NULL ELSE ball[1] END AS bx,
+             CASE WHEN isnan(ball[2]) THEN NULL ELSE ball[2] END AS bly FROM tracking_frames),
+teams AS (SELECT unnest(map_values(data)) AS ps FROM tracking_frames),
+pl AS (SELECT CASE WHEN isnan(p.x) THEN NULL ELSE p.x END AS px, CASE WHEN isnan(p.y) THEN NULL ELSE p.y END AS py
+       FROM (SELECT unnest(ps) AS p FROM teams)),
+long AS (
+  SELECT 'events' AS dataset, 'x' AS coordinate, 'percent' AS unit, x AS v FROM ev
+  UNION ALL SELECT 'events', 'y', 'percent', y FROM ev UNION ALL SELECT 'events', 'x_start', 'percent', x_start FROM ev
+  UNION ALL SELECT 'events', 'y_start', 'percent', y_start FROM ev UNION ALL SELECT 'events', 'x_end', 'percent', x_end FROM ev
+  UNION ALL SELECT 'events', 'y_end', 'percent', y_end FROM ev
+  UNION ALL SELECT 'tracking', 'ball_x', 'metres', bx FROM b UNION ALL SELECT 'tracking', 'ball_y', 'metres', bly FROM b
+  UNION ALL SELECT 'tracking', 'ball_x_norm', 'percent', CASE WHEN bx IS NOT NULL THEN greatest(0.0, least(100.0, bx / 105.0 * 100.0)) END FROM b
+  UNION ALL SELECT 'tracking', 'ball_y_norm', 'percent', CASE WHEN bly IS NOT NULL THEN greatest(0.0, least(100.0, bly / 68.0 * 100.0)) END FROM b
+  UNION ALL SELECT 'tracking', 'player_x', 'metres', px FROM pl UNION ALL SELECT 'tracking', 'player_y', 'metres', py FROM pl
+  UNION ALL SELECT 'tracking', 'player_x_norm', 'percent', CASE WHEN px IS NOT NULL THEN greatest(0.0, least(100.0, px / 105.0 * 100.0)) END FROM pl
+  UNION ALL SELECT 'tracking', 'player_y_norm', 'percent', CASE WHEN py IS NOT NULL THEN greatest(0.0, least(100.0, py / 68.0 * 100.0)) END FROM pl),
+m AS (SELECT 'events' AS dataset, count(DISTINCT match_id) AS matches FROM match_events
+      UNION ALL SELECT 'tracking', count(DISTINCT match_id) FROM tracking_frames)
+SELECT dataset, coordinate, unit, min(v) AS min, max(v) AS max, count(v) AS non_null,
+       count_if(v < 0 OR v > 100) AS outside, any_value(matches) AS matches
+FROM long JOIN m USING (dataset) GROUP BY ALL"""

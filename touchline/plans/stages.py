@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators import align, features, frames
 from touchline.sources import tables
 
-FEATURE_SOURCE_COLUMNS = ["match_id", "line_no", "period", "frame", "Videotimestamp", "ball", "data"]
+FEATURE_SOURCE_COLUMNS = ["match_id", "line_no", "period", "frame", "Videotimestamp", "match_clock", "ball", "data"]
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +32,15 @@ def kept_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.with_event_time(align.filter_event_types(tables.match_events(spark, data_dir)))
 
 
+def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frame lines and kept events of paired matches, aligned in one partitioned pass."""
+    return align.aligned_rows(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
+                              tables.match_events(spark, data_dir))
+
+
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow master table of paired matches (one row per frame line)."""
-    return align.master_table(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                              tables.match_events(spark, data_dir))
+    return align.master_rows(aligned(spark, data_dir))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +71,17 @@ def featured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled, featured lines of paired matches with split and targets, not yet sampled."""
-    feats = featured_lines(spark, data_dir).drop("period", "frame", "video_time")
-    labelled = labels(spark, data_dir).join(feats, ["match_id", "line_no"], "left")
-    with_split = features.assign_splits(labelled, tables.match_splits(spark, data_dir))
+    """Labelled, featured lines of paired matches with split and targets, not yet sampled.
+
+    The per-line proximity features ride along through the alignment, so the
+    lines are shuffled once by match and period; labelling and every motion
+    window reuse that partitioning.
+    """
+    master_with_features = align.master_table(proximity(spark, data_dir), tables.tracking_headers(spark, data_dir),
+                                              tables.match_events(spark, data_dir))
+    labelled = align.label_frames(master_with_features)
+    moving = features.row_flags(features.sequence_features(features.ball_motion(labelled)))
+    with_split = features.assign_splits(moving, tables.match_splits(spark, data_dir))
     return features.encode_targets(with_split)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LIBRARY_FOLDER = "touchline"
 
@@ -33,12 +32,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], r
 
     ``replace='dynamic'`` replaces only the partitions present in ``df`` and
     leaves every other partition untouched; ``'all'`` replaces the whole table.
-    Rows are clustered by the partition columns first, so each task writes
-    few files.  A rerun after an interruption writes the same partitions again.
+    The rows are written as they are partitioned (stage tables arrive
+    partitioned by match and period), so a match holding a large share of
+    the rows is still written by many tasks.  A rerun after an interruption
+    writes the same partitions again.
     """
     mode = "dynamic" if replace == "dynamic" else "static"
-    (df.repartition(*[F.col(c) for c in partition_cols])
-     .write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(*partition_cols).parquet(path))
 
 
