@@ -44,18 +44,23 @@ def cluster_true_events(positives: DataFrame, keys: Sequence[str], time_col: str
     ).drop("_event")
 
 
+RUNS_PER_GROUP = 512
+
+
 def independent_runs(df: DataFrame, keys: Sequence[str], time_col: str, gap: float,
-                     name: str = "_run") -> DataFrame:
-    """Number runs of rows whose consecutive times are at most ``gap`` apart.
+                     name: str = "_run", runs_per_group: int = RUNS_PER_GROUP) -> DataFrame:
+    """Group rows into packs of whole runs whose consecutive times are at most ``gap`` apart.
 
     Rows of different runs are more than ``gap`` apart, so a step that only
-    relates rows within ``gap`` (suppression, matching) can run on each run
-    separately: groups stay small however long or dense a period is.
+    relates rows within ``gap`` (suppression, matching) can process each pack
+    separately: groups stay bounded however long a period is, and packing
+    ``runs_per_group`` consecutive runs keeps the number of groups low.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(time_col)
     brk = F.coalesce((F.col(time_col) - F.lag(time_col).over(w) > F.lit(float(gap))).cast("int"), F.lit(1))
-    return df.withColumn(name, F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    run_id = F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumn(name, F.floor((run_id - 1) / F.lit(runs_per_group)).cast("long"))
 
 
 # ----------------------------------------------------------------- suppression

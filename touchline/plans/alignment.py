@@ -64,12 +64,12 @@ def pre_training_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def frames_per_action_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, how many frames belong to each kind of action."""
-    labelled = stages.labels(spark, data_dir)
-    counts = labelled.groupBy("match_id", "event_label").agg(F.count(F.lit(1)).alias("frames"))
-    totals = labelled.groupBy("match_id").agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.join(totals, "match_id")
-            .select("match_id", "event_label", "frames",
-                    round_half_even(F.col("frames") * F.lit(100.0) / F.col("_total"), 2).alias("pct")))
+    from pyspark.sql import Window
+
+    counts = stages.labels(spark, data_dir).groupBy("match_id", "event_label").agg(F.count(F.lit(1)).alias("frames"))
+    total = F.sum("frames").over(Window.partitionBy("match_id"))
+    return counts.select("match_id", "event_label", "frames",
+                         round_half_even(F.col("frames") * F.lit(100.0) / total, 2).alias("pct"))
 
 
 # DuckDB restatements over views named after the stored tables.  They rank

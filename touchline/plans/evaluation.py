@@ -68,11 +68,17 @@ def prediction_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pass_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction_frame(spark, data_dir).where(F.col("model") == "pass")
+    """Pass-model rows of the prediction frame, stored once for the several passes over them."""
+    from touchline.sources import store
+
+    return store.cut_lineage(prediction_frame(spark, data_dir).where(F.col("model") == "pass"))
 
 
 def event_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction_frame(spark, data_dir).where(F.col("model") == "event")
+    """Event-model rows of the prediction frame, stored once for the several passes over them."""
+    from touchline.sources import store
+
+    return store.cut_lineage(prediction_frame(spark, data_dir).where(F.col("model") == "event"))
 
 
 # ------------------------------------------------------------ frame-level
@@ -247,7 +253,11 @@ def _choose_per_class(grid: DataFrame) -> DataFrame:
 
 
 def _class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_predictions(spark, data_dir).where(F.col("class_id").between(1, len(EVENT_CLASSES) - 1))
+    from touchline.sources import store
+
+    events = prediction_frame(spark, data_dir).where(
+        (F.col("model") == "event") & F.col("class_id").between(1, len(EVENT_CLASSES) - 1))
+    return store.cut_lineage(events)
 
 
 def tune_nms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:

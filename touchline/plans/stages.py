@@ -60,8 +60,13 @@ def proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     Computed inside each row, so the wide player data is read and reduced
     before anything is shuffled.
     """
-    table = features.closest_players(frame_table(spark, data_dir))
-    return table.drop("players", "data", "ball", "Videotimestamp")
+    from touchline.functions.columns import number_element
+
+    raw = tables.tracking_frames(spark, data_dir).select(
+        "match_id", "line_no", "period", "frame", F.col("Videotimestamp").alias("video_time"), "match_clock",
+        number_element("ball", 0).alias("ball_x"), number_element("ball", 1).alias("ball_y"),
+        number_element("ball", 2).alias("ball_z"), "data")
+    return features.proximity(raw).drop("data")
 
 
 def featured_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,21 @@ def materialize(df: DataFrame, spark: SparkSession, name: str, partition_cols: S
     else:
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Store ``df`` once so that several readers share it and lost executors recompute nothing.
+
+    Uses ``checkpoint()`` into the session's checkpoint folder; without one,
+    writes a table of its own under the warehouse folder and reads it back.
+    """
+    import uuid
+
+    spark = spark or df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    path = work_path(spark, "work", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
