@@ -53,6 +53,7 @@ CASES = [
     ("evaluation", "roc_curve"),
     ("evaluation", "threshold_sweep"),
     ("profiling", "asset_inventory"),
+    ("profiling", "null_profile"),
     ("profiling", "ball_coverage"),
     ("profiling", "coerce_coordinates"),
     ("profiling", "coordinate_ranges"),

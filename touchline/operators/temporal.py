@@ -11,15 +11,21 @@ does not grow with the number of matches.
 from __future__ import annotations
 
 import bisect
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.constants import CLUSTER_GAP_SEC, MATCH_TOLERANCE_SEC
 
+# The grouped pandas functions below travel to the executors by value, so the
+# Python workers need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- clustering
 
 

@@ -434,3 +434,12 @@ m AS (SELECT 'events' AS dataset, count(DISTINCT match_id) AS matches FROM match
 SELECT dataset, coordinate, unit, min(v) AS min, max(v) AS max, count(v) AS non_null,
        count_if(v < 0 OR v > 100) AS outside, any_value(matches) AS matches
 FROM long JOIN m USING (dataset) GROUP BY ALL"""
+
+_EVENT_LEAVES = ["match_id", "event_seq", "period_id", "min", "sec", "milisec", "x", "y", "x_start", "y_start",
+                 "x_end", "y_end", "outcome", "qualifiers", "possession_id", "xa", "xg", "xt",
+                 "event", "event.id", "event.event_type_id", "event.event_type_name",
+                 "team", "team.team_id", "team.team_name", "player", "player.player_id", "player.player_name"]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count_if({c} IS NULL) AS nulls, "
+    f"round_even(100.0 * count_if({c} IS NULL) / count(*), 2) AS pct FROM match_events" for c in _EVENT_LEAVES)
