@@ -100,3 +100,19 @@ def test_match_detections(spark, folder):
             assert got[key] == (t, d, tp), key
         else:
             assert key not in got
+
+
+def test_class_detections_use_tuned_point(spark):
+    d = sf_dir("odd")
+    chosen = {r.class_id: (r.threshold, r.window_sec) for r in
+              evaluation.tune_nms_per_class(spark, d).where("chosen = 1").collect()}
+    ep = evaluation.event_predictions(spark, d).where("class_id >= 1").collect()
+    by_key = defaultdict(list)
+    for r in ep:
+        by_key[(r.class_id, r.match_id, r.period)].append((r.time_sec, r.score, r.frame))
+    want = set()
+    for (c, m, p), rs in by_key.items():
+        t, w = chosen[c]
+        want |= {(c, m, p, f) for f in brute_nms(rs, t, w)}
+    got = {(r.class_id, r.match_id, r.period, r.frame) for r in evaluation.class_detections(spark, d).collect()}
+    assert got == want

@@ -400,3 +400,27 @@ SELECT match_id, period, median(t) AS true_event_time, min(t) AS true_start_time
 
 
 CLUSTER_TRUE_EVENTS_SQL = _cluster_sql()
+
+
+def class_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed detections of each real class on every split, at the class's tuned point.
+
+    Thresholds and windows are tuned per class on validation (as in
+    ``tune_nms_per_class``); each class is then suppressed on its own
+    probability over all frames, and its kept rows listed in time order.
+    """
+    from touchline.sources import store
+
+    preds = _class_predictions(spark, data_dir)
+    validation = preds.where(F.col("data_split") == "validation")
+    chosen = _choose_per_class(_class_grid(validation, ["validation"], spark)).where("chosen = 1").select(
+        "class_id", F.col("threshold").alias("_t"), F.col("window_sec").alias("_w"))
+    keys = ["class_id", "match_id", "period"]
+    det = temporal.suppressed_detections(preds, keys, CLASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC)
+    picked = det.join(F.broadcast(chosen), (det["class_id"] == chosen["class_id"]) & (det["threshold"] == chosen["_t"])
+                      & (det["window_sec"] == chosen["_w"]), "left_semi")
+    labels = F.array(*[F.lit(name) for name in EVENT_CLASSES])
+    out = picked.select("match_id", "period", "class_id", F.get(labels, F.col("class_id")).alias("label"),
+                        F.col("time_sec").alias("pred_event_time"), F.col("score").alias("pred_score"), "frame",
+                        "threshold", "window_sec")
+    return store.cut_lineage(out).orderBy("match_id", "period", "class_id", "pred_event_time")
