@@ -33,12 +33,13 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", event_time("min", "sec", "milisec"))
 
 
-LINE, EVENT = 0, 1
+LINE, EVENT, PASSENGER = 0, 1, 2
 PERIOD_KEYS = ["match_id", "period"]
 
 
 def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
-                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
+                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES, passengers: DataFrame | None = None,
+                 paired_only: bool = True) -> DataFrame:
     """Frame lines and kept events of paired matches in one table, aligned.
 
     Both sides are unioned and hash-partitioned once by ``(match_id, period)``;
@@ -47,11 +48,19 @@ def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
     picked, their winning event; event rows (``_side`` 1) get their nearest
     line and distance.  ``lines`` need ``match_id, line_no, period, frame,
     match_clock``; any other line columns ride along unchanged.
+
+    ``passengers`` (``_side`` 2) are rows keyed by match and period, such as
+    detector scores, that travel in the same partitions without taking part;
+    with ``paired_only=False`` lines of matches without events stay too and
+    ``_paired`` tells them apart.
     """
     from touchline.operators.frames import frame_rates
 
     kept = with_event_time(filter_event_types(events, type_names)).where(F.col("period_id").isNotNull())
-    paired = paired_lines(lines, events)
+    with_events = events.select("match_id").distinct().withColumn("_paired", F.lit(True))
+    flagged = lines.join(with_events, "match_id", "left").withColumn(
+        "_paired", F.coalesce(F.col("_paired"), F.lit(False)))
+    paired = flagged.where("_paired") if paired_only else flagged
     line_rows = (paired.join(frame_rates(headers), "match_id", "left")
                  .withColumn("whole_second", whole_second("match_clock"))
                  .withColumn("_fps", F.coalesce(F.col("fps"), F.lit(DEFAULT_FPS))).drop("fps")
@@ -59,7 +68,10 @@ def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
     event_rows = kept.select(
         "match_id", F.col("period_id").alias("period"), "event_seq", F.col("event.id").alias("event_id"),
         F.col("event.event_type_name").alias("event_type_name"), "event_time", F.lit(EVENT).alias("_side"))
-    both = line_rows.unionByName(event_rows, allowMissingColumns=True).repartition(*PERIOD_KEYS)
+    both = line_rows.unionByName(event_rows, allowMissingColumns=True)
+    if passengers is not None:
+        both = both.unionByName(passengers.withColumn("_side", F.lit(PASSENGER)), allowMissingColumns=True)
+    both = both.repartition(*PERIOD_KEYS)
     is_line, is_event = F.col("_side") == LINE, F.col("_side") == EVENT
 
     # Clock: 0-based rank by line_no among lines of one period and whole second.
@@ -123,7 +135,7 @@ EVENT_COLUMNS = ["event_id", "event_seq", "event_type_name", "nearest_timestamp_
 def master_rows(aligned: DataFrame) -> DataFrame:
     """Line rows of the aligned table with their attached event (or nulls)."""
     internal = {"_side", "_fps", "_t", "_line", "_target", "_rank", "_won", "distance_sec", "event_time",
-                "event_id", "event_seq", "event_type_name"}
+                "event_id", "event_seq", "event_type_name", "_paired"}
     keep = [c for c in aligned.columns if c not in internal]
     return aligned.where(F.col("_side") == LINE).select(
         *keep, F.col("_won.event_id").alias("event_id"), F.col("_won.event_seq").alias("event_seq"),
@@ -131,6 +143,29 @@ def master_rows(aligned: DataFrame) -> DataFrame:
         F.col("_won.distance_sec").alias("nearest_timestamp_distance_sec"))
 
 
+def labelled_passengers(aligned: DataFrame, tolerance_sec: float = LABEL_TOLERANCE_SEC) -> DataFrame:
+    """Passenger rows with the video time and label of the first line of their (match, period, frame).
+
+    The first line is the one with the lowest ``line_no``; its label is null
+    when its match has no events.  Everything stays in the partitions of the
+    aligned table.
+    """
+    rows = aligned.where(F.col("_side") != EVENT).select(
+        "*", F.col("_won.event_id").alias("_eid"), F.col("_won.event_seq").alias("_eseq"),
+        F.col("_won.event_type_name").alias("_etype"), F.col("_won.distance_sec").alias("_edist"))
+    rows = (rows.drop("event_id", "event_seq", "event_type_name")
+            .withColumnRenamed("_eid", "event_id").withColumnRenamed("_eseq", "event_seq")
+            .withColumnRenamed("_etype", "event_type_name")
+            .withColumnRenamed("_edist", "nearest_timestamp_distance_sec"))
+    labelled = label_frames(rows, tolerance_sec)
+    first = Window.partitionBy(*PERIOD_KEYS, "frame").orderBy("_side", "line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    info = F.first(F.when(F.col("_side") == LINE, F.struct(
+        F.col("line_no").alias("line_no"), F.col("video_time").alias("time"),
+        F.when(F.col("_paired"), F.col("event_label")).alias("label"))), ignorenulls=True).over(first)
+    return labelled.withColumn("_first", info).where(F.col("_side") == PASSENGER)
+
+
 def master_table(lines: DataFrame, headers: DataFrame, events: DataFrame,
                  type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
     """Every frame line of paired matches with at most one kept event and its distance."""

@@ -61,10 +61,26 @@ PREDICTION_COLUMNS = ["match_id", "period", "frame", "model", "class_id", "time_
 
 
 def prediction_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score row with its line's video time, the match's split and the truth."""
-    placed = place_scores(tables.frame_scores(spark, data_dir), first_lines(spark, data_dir),
-                          stages.labels(spark, data_dir), tables.match_splits(spark, data_dir))
-    return placed.select(*PREDICTION_COLUMNS)
+    """Every score row with its line's video time, the match's split and the truth.
+
+    Score rows travel with the frame lines and events through the single
+    (match, period) pass that aligns and labels the lines, so the frame
+    lines are shuffled once.
+    """
+    from touchline.operators import align
+
+    scores = tables.frame_scores(spark, data_dir)
+    aligned = align.aligned_rows(stages.lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
+                                 tables.match_events(spark, data_dir), passengers=scores, paired_only=False)
+    placed = align.labelled_passengers(aligned).select(
+        "match_id", "period", "frame", "model", "class_id", "score",
+        F.col("_first.time").alias("time_sec"), F.col("_first.label").alias("event_label"))
+    label_class = F.coalesce(F.try_element_at(_class_map(), F.col("event_label")), F.lit(0))
+    truth = (F.when(F.col("event_label").isNull(), F.lit(0))
+             .when(F.col("model") == "pass", (F.col("event_label") == "PASS").cast("int"))
+             .otherwise((label_class == F.col("class_id")).cast("int")))
+    with_truth = placed.withColumn("is_true", truth)
+    return features.assign_splits(with_truth, tables.match_splits(spark, data_dir)).select(*PREDICTION_COLUMNS)
 
 
 def pass_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
