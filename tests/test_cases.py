@@ -216,3 +216,16 @@ def test_outcome_status(spark):
                                "event struct<id:string,event_type_id:int,event_type_name:string>, outcome boolean")
     got = {r.event_type_name: r.status for r in profile.outcome_variability(df).collect()}
     assert got == {"A": "always_true", "B": "varies", "C": "other", "D": "other"}
+
+
+def test_player_slots_round_trip(spark):
+    data = {"10": [("a", 1.0, 2.0, True)], "9": [("b", None, 3.0, None), ("c", 4.0, 5.0, False)]}
+    df = spark.createDataFrame([("m", 1, data), ("m", 2, {})],
+                               "match_id string, line_no bigint, "
+                               "data map<string,array<struct<id:string,x:double,y:double,vis:boolean>>>")
+    table = df.select("match_id", "line_no", frames.ordered_players("data").alias("players"))
+    wide = frames.player_slots(table, 4)
+    assert wide.columns[2:7] == ["player_00_team_id", "player_00_id", "player_00_x", "player_00_y",
+                                 "player_00_visible"]
+    back = frames.players_from_slots(wide, 4)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))

@@ -32,24 +32,6 @@ def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("_first.Videotimestamp").alias("time_sec"))
 
 
-def place_scores(scores: DataFrame, first: DataFrame, labels: DataFrame | None, splits: DataFrame) -> DataFrame:
-    """Scores with their line's time, split and truth.
-
-    With ``labels`` (``match_id, line_no, event_label``) the truth is set: for
-    model 'pass' the label is PASS, for model 'event' the label's class equals
-    the row's class; no line or no label gives 0.
-    """
-    placed = scores.join(first, FRAME_KEYS, "left")
-    if labels is not None:
-        placed = placed.join(labels.select("match_id", "line_no", "event_label"), ["match_id", "line_no"], "left")
-        placed = placed.select(
-            "*", F.coalesce(F.try_element_at(_class_map(), F.col("event_label")), F.lit(0)).alias("class_id_label"),
-            F.coalesce((F.col("event_label") == "PASS").cast("int"), F.lit(0)).alias("is_pass"))
-        truth = (F.when(F.col("event_label").isNull(), F.lit(0))
-                 .when(F.col("model") == "pass", F.col("is_pass"))
-                 .otherwise((F.col("class_id_label") == F.col("class_id")).cast("int")))
-        placed = placed.withColumn("is_true", truth).drop("class_id_label", "is_pass", "event_label")
-    return features.assign_splits(placed, splits)
 
 
 def _class_map():

@@ -28,8 +28,6 @@ def clocked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.tracking_clock(lines(spark, data_dir), tables.tracking_headers(spark, data_dir))
 
 
-def kept_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return align.with_event_time(align.filter_event_types(tables.match_events(spark, data_dir)))
 
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,21 +42,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], r
      .partitionBy(*partition_cols).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def materialize(df: DataFrame, spark: SparkSession, name: str, partition_cols: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a work table and return it read back, cutting the lineage."""
-    path = work_path(spark, "work", name)
-    if partition_cols:
-        write_partitioned(df, path, partition_cols, replace="all")
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
