@@ -443,3 +443,17 @@ _EVENT_LEAVES = ["match_id", "event_seq", "period_id", "min", "sec", "milisec",
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", count_if({c} IS NULL) AS nulls, "
     f"round_even(100.0 * count_if({c} IS NULL) / count(*), 2) AS pct FROM match_events" for c in _EVENT_LEAVES)
+
+
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with nested objects spread over flat columns; lists stay lists."""
+    events = _events(spark, data_dir)
+    flat = []
+    for field in events.schema.fields:
+        if field.dataType.typeName() == "struct":
+            flat += [F.col(f"{field.name}.{sub.name}").alias(
+                sub.name if sub.name.startswith(field.name) else f"{field.name}_{sub.name}")
+                for sub in field.dataType.fields]
+        else:
+            flat.append(F.col(field.name))
+    return events.select(*flat)
