@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.constants import (DISPLACEMENT_LAG, EVENT_CLASSES, NO_EVENT, SPEED_HALF_WINDOW_LONG,
-                                 SPEED_HALF_WINDOW_SHORT, SPLITS, STRIDE, UNASSIGNED)
+from touchline.constants import (DISPLACEMENT_LAG, EVENT_CLASSES, SPEED_HALF_WINDOW_LONG, SPEED_HALF_WINDOW_SHORT,
+                                 SPLITS, STRIDE, UNASSIGNED)
 
 PERIOD_KEYS = ["match_id", "period"]
 PERIOD_ORDER = ["frame", "line_no"]
@@ -201,5 +201,5 @@ def stride_sample(df: DataFrame, stride: int = STRIDE, position_col: str = "posi
     """
     w = period_window()
     return (df.where(F.col("period").isNotNull())
-            .withColumn(position_col, F.row_number().over(w) - 1)
+            .withColumn(position_col, (F.row_number().over(w) - 1).cast("bigint"))
             .where(F.col(position_col) % F.lit(stride) == 0))

@@ -215,6 +215,8 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stored = _only(stored, match_ids)
     summary = summarize_join(stored, events)
     store.write_partitioned(summary, f"{out}/join_summary", ["match_id"])
+    store.write_report(spark.read.schema(SUMMARY_SCHEMA).parquet(f"{out}/join_summary"), f"{out}/join_summary_csv",
+                       "csv")
     if with_labels:
         labels = align.label_frames(stored).select("match_id", "line_no", "period", "frame", "video_time",
                                                    "event_label")

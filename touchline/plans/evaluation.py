@@ -282,7 +282,7 @@ def _with_report(spark: SparkSession, out: DataFrame, report_path: str | None, n
     from touchline.sources import store
 
     path = report_path or store.work_path(spark, "reports", name)
-    out.coalesce(1).write.mode("overwrite").json(path)
+    store.write_report(out, path)
     return spark.read.schema(out.schema).json(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.constants import FEATURES, SPLITS, UNASSIGNED
+from touchline.constants import FEATURES, SPLITS
 from touchline.functions.columns import round_half_even
 from touchline.operators import features, frames
 from touchline.plans import stages

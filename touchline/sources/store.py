@@ -62,3 +62,12 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = work_path(spark, "work", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_report(df: DataFrame, path: str, fmt: str = "json") -> None:
+    """Write a small report table (one row per match, split or class) as one JSON or CSV file."""
+    writer = df.coalesce(1).write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").csv(path)
+    else:
+        writer.json(path)
