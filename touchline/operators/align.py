@@ -39,7 +39,7 @@ PERIOD_KEYS = ["match_id", "period"]
 
 def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
                  type_names: Sequence[str] | None = KEPT_EVENT_TYPES, passengers: DataFrame | None = None,
-                 paired_only: bool = True) -> DataFrame:
+                 paired_only: bool = True, paired_with: DataFrame | None = None) -> DataFrame:
     """Frame lines and kept events of paired matches in one table, aligned.
 
     Both sides are unioned and hash-partitioned once by ``(match_id, period)``;
@@ -52,12 +52,14 @@ def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
     ``passengers`` (``_side`` 2) are rows keyed by match and period, such as
     detector scores, that travel in the same partitions without taking part;
     with ``paired_only=False`` lines of matches without events stay too and
-    ``_paired`` tells them apart.
+    ``_paired`` tells them apart.  ``paired_with`` (match ids) decides pairing
+    when ``events`` is only part of the event table.
     """
     from touchline.operators.frames import frame_rates
 
     kept = with_event_time(filter_event_types(events, type_names)).where(F.col("period_id").isNotNull())
-    with_events = events.select("match_id").distinct().withColumn("_paired", F.lit(True))
+    with_events = (paired_with if paired_with is not None else events).select("match_id").distinct().withColumn(
+        "_paired", F.lit(True))
     flagged = lines.join(with_events, "match_id", "left").withColumn(
         "_paired", F.coalesce(F.col("_paired"), F.lit(False)))
     paired = flagged.where("_paired") if paired_only else flagged
@@ -82,31 +84,43 @@ def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
                               + F.col("rank_in_second").cast("double") / F.col("_fps")))
     both = both.withColumn("_t", F.when(is_line, F.col("frame_clock")).otherwise(F.col("event_time")))
 
-    # Nearest line of each event: the last line at or before it and the first after it.
+    both = nearest_line(both, PERIOD_KEYS)
+
+    # Per picked line the nearest event wins, then the earliest in the file; it is copied to the line row.
+    both = both.withColumn("_target", F.when(is_line, F.col("line_no")).otherwise(F.col("_line.line_no")))
+    contest = Window.partitionBy(*PERIOD_KEYS, "_target", "_side").orderBy("distance_sec", "event_seq")
+    both = both.withColumn("_rank", F.when(is_event & F.col("_line").isNotNull(), F.row_number().over(contest)))
+    winner = F.when(F.col("_rank") == 1, F.struct(
+        F.col("event_id").alias("event_id"), F.col("event_seq").alias("event_seq"),
+        F.col("event_type_name").alias("event_type_name"), F.col("distance_sec").alias("distance_sec")))
+    return both.withColumn("_won", F.max(winner).over(Window.partitionBy(*PERIOD_KEYS, "_target")))
+
+
+def nearest_line(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each event row (``_side`` 1, time ``_t``) its nearest line row of the same ``keys``.
+
+    Two running windows find the last line at or before the event in
+    ``(_t, _side, frame, line_no)`` order and the first line after it; equal
+    distance goes to the earlier line.  Adds ``_line`` (time, frame, line_no)
+    and ``distance_sec``.
+    """
+    keys = list(keys)
+    is_line, is_event = F.col("_side") == LINE, F.col("_side") == EVENT
     point = F.when(is_line & F.col("_t").isNotNull(),
                    F.struct(F.col("_t").alias("time"), F.col("frame").alias("frame"),
                             F.col("line_no").alias("line_no")))
     asc = [F.col("_t").asc(), F.col("_side").asc(), F.col("frame").asc(), F.col("line_no").asc()]
     desc = [F.col("_t").desc(), F.col("_side").desc(), F.col("frame").desc(), F.col("line_no").desc()]
     running = (Window.unboundedPreceding, Window.currentRow)
-    back = F.last(point, ignorenulls=True).over(Window.partitionBy(*PERIOD_KEYS).orderBy(*asc).rowsBetween(*running))
-    fwd = F.last(point, ignorenulls=True).over(Window.partitionBy(*PERIOD_KEYS).orderBy(*desc).rowsBetween(*running))
+    back = F.last(point, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(*asc).rowsBetween(*running))
+    fwd = F.last(point, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(*desc).rowsBetween(*running))
     both = both.withColumn("_back", back).withColumn("_fwd", fwd)
     d_back = F.abs(F.col("_t") - F.col("_back.time"))
     d_fwd = F.abs(F.col("_fwd.time") - F.col("_t"))
     nearest = (F.when(F.col("_fwd").isNull(), F.col("_back")).when(F.col("_back").isNull(), F.col("_fwd"))
                .when(d_back <= d_fwd, F.col("_back")).otherwise(F.col("_fwd")))
     both = both.withColumn("_line", F.when(is_event & F.col("_t").isNotNull(), nearest)).drop("_back", "_fwd")
-    both = both.withColumn("distance_sec", F.abs(F.col("_t") - F.col("_line.time")))
-
-    # Per picked line the nearest event wins, then the earliest in the file; it is copied to the line row.
-    both = both.withColumn("_target", F.when(is_line, F.col("line_no")).otherwise(F.col("_line.line_no")))
-    contest = Window.partitionBy(*PERIOD_KEYS, "_target", "_side").orderBy("distance_sec", "event_seq")
-    both = both.withColumn("_rank", F.when(is_event & F.col("_line").isNotNull(), F.row_number().over(contest)))
-    winner = F.when(F.col("_rank") == 1, F.struct(
-        F.col("event_id").alias("event_id"), F.col("event_seq").alias("event_seq"),
-        F.col("event_type_name").alias("event_type_name"), F.col("distance_sec").alias("distance_sec")))
-    return both.withColumn("_won", F.max(winner).over(Window.partitionBy(*PERIOD_KEYS, "_target")))
+    return both.withColumn("distance_sec", F.abs(F.col("_t") - F.col("_line.time")))
 
 
 def nearest_frame_join(aligned: DataFrame) -> DataFrame:
@@ -167,13 +181,14 @@ def labelled_passengers(aligned: DataFrame, tolerance_sec: float = LABEL_TOLERAN
 
 
 def master_table(lines: DataFrame, headers: DataFrame, events: DataFrame,
-                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
+                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES, paired_with: DataFrame | None = None
+                 ) -> DataFrame:
     """Every frame line of paired matches with at most one kept event and its distance."""
-    return master_rows(aligned_rows(lines, headers, events, type_names))
+    return master_rows(aligned_rows(lines, headers, events, type_names, paired_with=paired_with))
 
 
 def label_frames(master: DataFrame, tolerance_sec: float = LABEL_TOLERANCE_SEC,
-                 time_col: str = "video_time") -> DataFrame:
+                 time_col: str = "video_time", keys: Sequence[str] = ("match_id", "period")) -> DataFrame:
     """Label each line with the type of the nearest event-bearing line in time.
 
     Anchors are the master's own rows with an event, at their line's video
@@ -188,10 +203,10 @@ def label_frames(master: DataFrame, tolerance_sec: float = LABEL_TOLERANCE_SEC,
     anchor = F.when(F.col("event_type_name").isNotNull() & F.col("period").isNotNull(),
                     F.struct(t.alias("time"), F.col("event_type_name").alias("type")))
     running = (Window.unboundedPreceding, Window.currentRow)
-    asc = Window.partitionBy("match_id", "period").orderBy(t.asc(), F.col("frame").asc(),
-                                                           F.col("line_no").asc()).rowsBetween(*running)
-    desc = Window.partitionBy("match_id", "period").orderBy(t.desc(), F.col("frame").desc(),
-                                                            F.col("line_no").desc()).rowsBetween(*running)
+    asc = Window.partitionBy(*keys).orderBy(t.asc(), F.col("frame").asc(),
+                                            F.col("line_no").asc()).rowsBetween(*running)
+    desc = Window.partitionBy(*keys).orderBy(t.desc(), F.col("frame").desc(),
+                                             F.col("line_no").desc()).rowsBetween(*running)
     rows = master.withColumn("_back", F.last(anchor, ignorenulls=True).over(asc)).withColumn(
         "_fwd", F.last(anchor, ignorenulls=True).over(desc))
     d_back = F.abs(t - F.col("_back.time"))

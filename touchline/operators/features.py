@@ -8,6 +8,8 @@ exchange and one sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ PERIOD_KEYS = ["match_id", "period"]
 PERIOD_ORDER = ["frame", "line_no"]
 
 
-def period_window() -> Window:
+def period_window(keys: Sequence[str] = PERIOD_KEYS) -> Window:
     """Rows of one match and period in frame order (a null period is one group)."""
-    return Window.partitionBy(*PERIOD_KEYS).orderBy(*PERIOD_ORDER)
+    return Window.partitionBy(*keys).orderBy(*PERIOD_ORDER)
 
 
 def closest_players(frame_table_df: DataFrame) -> DataFrame:
@@ -103,14 +105,14 @@ def proximity(df: DataFrame, data: str = "data") -> DataFrame:
             .drop("_fold"))
 
 
-def ball_motion(df: DataFrame) -> DataFrame:
+def ball_motion(df: DataFrame, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
     """Ball step, centred rolling means and five-row displacement per period.
 
     Needs ``ball_x, ball_y, ball_z`` (NaN already null).  The step is null on a
     period's first row or when either row lacks x or y; rolling means skip
     nulls; displacements are null with fewer than five earlier rows.
     """
-    w = period_window()
+    w = period_window(keys)
     x, y, z = F.col("ball_x"), F.col("ball_y"), F.col("ball_z")
     dx = x - F.lag(x).over(w)
     dy = y - F.lag(y).over(w)
@@ -137,9 +139,9 @@ def changed(current: Column, previous: Column) -> Column:
     return F.coalesce((current != previous).cast("int"), F.lit(0))
 
 
-def sequence_features(df: DataFrame) -> DataFrame:
+def sequence_features(df: DataFrame, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
     """One-row differences and change flags, after ``ball_motion`` and proximity."""
-    w = period_window()
+    w = period_window(keys)
     return df.select(
         "*",
         (F.col("ball_speed_avg_xy") - F.lag("ball_speed_avg_xy").over(w)).alias("ball_acceleration_xy"),

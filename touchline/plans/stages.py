@@ -30,20 +30,37 @@ def clocked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def large_periods(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame | None:
+    """Periods too large for one task, or None (the usual case); decided from a count per period."""
+    from touchline.operators import split_periods
+
+    rows = split_periods.LARGE_PERIOD_ROWS if min_rows is None else min_rows
+    return split_periods.find_large_periods(tables.tracking_frames(spark, data_dir), rows)
+
+
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame lines and kept events of paired matches, aligned in one partitioned pass."""
     return align.aligned_rows(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
                               tables.match_events(spark, data_dir))
 
 
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
+def master(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Narrow master table of paired matches (one row per frame line)."""
-    return align.master_rows(aligned(spark, data_dir))
+    from touchline.operators import split_periods
 
+    large = large_periods(spark, data_dir, min_rows)
+    return split_periods.master_table(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
+                                      tables.match_events(spark, data_dir), large)
 
-def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def labels(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Narrow pre-training table: paired frame lines with their event label."""
-    return align.label_frames(master(spark, data_dir)).select(
+    from touchline.operators import split_periods
+
+    large = large_periods(spark, data_dir, min_rows)
+    master_rows = split_periods.master_table(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
+                                             tables.match_events(spark, data_dir), large)
+    return split_periods.label_frames(master_rows, large).select(
         "match_id", "line_no", "period", "frame", "video_time", "event_label")
 
 
@@ -73,24 +90,30 @@ def featured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.row_flags(features.sequence_features(moving))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled, featured lines of paired matches with split and targets, not yet sampled.
+def training_rows(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
+    """Labelled, featured lines of paired matches with split, targets and position, not yet sampled.
 
     The per-line proximity features ride along through the alignment, so the
     lines are shuffled once by match and period; labelling and every motion
-    window reuse that partitioning.
+    window reuse that partitioning.  Periods too large for one task go
+    through the segmented path instead.
     """
-    master_with_features = align.master_table(proximity(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                                              tables.match_events(spark, data_dir))
-    labelled = align.label_frames(master_with_features)
-    moving = features.row_flags(features.sequence_features(features.ball_motion(labelled)))
+    from touchline.operators import split_periods
+
+    large = large_periods(spark, data_dir, min_rows)
+    master_with_features = split_periods.master_table(
+        proximity(spark, data_dir), tables.tracking_headers(spark, data_dir), tables.match_events(spark, data_dir),
+        large)
+    labelled = split_periods.label_frames(master_with_features, large)
+    moving = features.row_flags(split_periods.motion_features(labelled, large))
     with_split = features.assign_splits(moving, tables.match_splits(spark, data_dir))
     return features.encode_targets(with_split)
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fifth labelled line per period with split, targets and the 26 features."""
-    return features.stride_sample(training_rows(spark, data_dir))
+def training_table(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
+    """Every fifth labelled line per period (positions 0, 5, 10, ...) with split, targets and features."""
+    rows = training_rows(spark, data_dir, min_rows)
+    return rows.where(F.col("position") % F.lit(features.STRIDE) == 0)
 
 
 def sampled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
