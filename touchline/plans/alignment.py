@@ -202,13 +202,15 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     scans) and only their partitions are replaced; other matches' files are
     not touched.  Rerunning after an interruption rewrites the same partitions.
     """
+    from touchline.operators import split_periods
     from touchline.plans.profiling import summarize_join
     from touchline.sources import store
 
     out = output_dir or store.work_path(spark, "stages")
     frames = _only(stages.lines(spark, data_dir), match_ids)
     events = _only(tables.match_events(spark, data_dir), match_ids)
-    master = align.master_table(frames, tables.tracking_headers(spark, data_dir), events)
+    large = split_periods.find_large_periods(frames)
+    master = split_periods.master_table(frames, tables.tracking_headers(spark, data_dir), events, large)
     store.write_partitioned(master.drop("match_clock", "whole_second", "rank_in_second"), f"{out}/master",
                             ["match_id"])
     stored = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
@@ -218,8 +220,8 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store.write_report(spark.read.schema(SUMMARY_SCHEMA).parquet(f"{out}/join_summary"), f"{out}/join_summary_csv",
                        "csv")
     if with_labels:
-        labels = align.label_frames(stored).select("match_id", "line_no", "period", "frame", "video_time",
-                                                   "event_label")
+        labels = split_periods.label_frames(stored, large).select("match_id", "line_no", "period", "frame",
+                                                                  "video_time", "event_label")
         store.write_partitioned(labels, f"{out}/pre_training", ["match_id"])
     return out
 

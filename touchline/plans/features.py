@@ -52,7 +52,7 @@ def closest_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _motion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.ball_motion(stages.frame_table(spark, data_dir).drop("players", "data", "ball"))
+    return stages.featured_lines(spark, data_dir)
 
 
 def ball_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,10 +84,12 @@ def proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.proximity(raw).drop("data")
 
 
-def featured_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def featured_lines(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Every frame line with all 26 model features (one exchange on match and period)."""
-    moving = features.ball_motion(proximity(spark, data_dir))
-    return features.row_flags(features.sequence_features(moving))
+    from touchline.operators import split_periods
+
+    large = large_periods(spark, data_dir, min_rows)
+    return features.row_flags(split_periods.motion_features(proximity(spark, data_dir), large))
 
 
 def training_rows(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
