@@ -38,3 +38,13 @@ def test_only_large_periods_take_the_segmented_path(spark, monkeypatch):
     mixed = stages.training_table(spark, d, min_rows=1000)
     whole = stages.training_table(spark, d)
     same_rows(mixed.select(*whole.columns), whole)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_prediction_frame_with_large_periods(spark, monkeypatch, folder):
+    from touchline.plans import evaluation
+
+    monkeypatch.setattr(split_periods, "SEGMENT_SEC", 5.0)
+    monkeypatch.setattr(split_periods, "SEGMENT_FRAMES", 37)
+    d = sf_dir(folder)
+    same_rows(evaluation.prediction_frame(spark, d, min_rows=0), evaluation.prediction_frame(spark, d))

@@ -42,21 +42,29 @@ PREDICTION_COLUMNS = ["match_id", "period", "frame", "model", "class_id", "time_
                       "score"]
 
 
-def prediction_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_frame(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Every score row with its line's video time, the match's split and the truth.
 
     Score rows travel with the frame lines and events through the single
     (match, period) pass that aligns and labels the lines, so the frame
-    lines are shuffled once.
+    lines are shuffled once.  When some period is too large for one task,
+    scores are placed by joins on the segmented labels instead.
     """
     from touchline.operators import align
 
     scores = tables.frame_scores(spark, data_dir)
-    aligned = align.aligned_rows(stages.lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                                 tables.match_events(spark, data_dir), passengers=scores, paired_only=False)
-    placed = align.labelled_passengers(aligned).select(
-        "match_id", "period", "frame", "model", "class_id", "score",
-        F.col("_first.time").alias("time_sec"), F.col("_first.label").alias("event_label"))
+    large = stages.large_periods(spark, data_dir, min_rows)
+    if large is None:
+        aligned = align.aligned_rows(stages.lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
+                                     tables.match_events(spark, data_dir), passengers=scores, paired_only=False)
+        placed = align.labelled_passengers(aligned).select(
+            "match_id", "period", "frame", "model", "class_id", "score",
+            F.col("_first.time").alias("time_sec"), F.col("_first.label").alias("event_label"))
+    else:
+        labels = stages.labels(spark, data_dir, min_rows).select("match_id", "line_no", "event_label")
+        placed = (scores.join(first_lines(spark, data_dir), FRAME_KEYS, "left")
+                  .join(labels, ["match_id", "line_no"], "left")
+                  .select("match_id", "period", "frame", "model", "class_id", "score", "time_sec", "event_label"))
     label_class = F.coalesce(F.try_element_at(_class_map(), F.col("event_label")), F.lit(0))
     truth = (F.when(F.col("event_label").isNull(), F.lit(0))
              .when(F.col("model") == "pass", (F.col("event_label") == "PASS").cast("int"))
