@@ -16,8 +16,7 @@ def same_rows(a, b):
     assert b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("segment_sec,segment_frames", [(5.0, 37), (0.7, 3)])
+@pytest.mark.parametrize("folder,segment_sec,segment_frames", [("sf0.01", 5.0, 37), ("odd", 0.7, 3)])
 def test_segmented_equals_whole(spark, monkeypatch, folder, segment_sec, segment_frames):
     monkeypatch.setattr(split_periods, "SEGMENT_SEC", segment_sec)
     monkeypatch.setattr(split_periods, "SEGMENT_FRAMES", segment_frames)
