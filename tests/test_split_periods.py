@@ -47,3 +47,16 @@ def test_prediction_frame_with_large_periods(spark, monkeypatch, folder):
     monkeypatch.setattr(split_periods, "SEGMENT_FRAMES", 37)
     d = sf_dir(folder)
     same_rows(evaluation.prediction_frame(spark, d, min_rows=0), evaluation.prediction_frame(spark, d))
+
+
+def test_previous_row_queries_with_large_periods(spark, monkeypatch):
+    from touchline.plans import features, profiling
+
+    monkeypatch.setattr(split_periods, "SEGMENT_SEC", 0.7)
+    monkeypatch.setattr(split_periods, "SEGMENT_FRAMES", 3)
+    d = sf_dir("odd")
+    for query in (features.label_transitions, features.frame_gap_audit):
+        same_rows(query(spark, d, min_rows=0), query(spark, d))
+    split = profiling.approx_ball_speed_percentiles(spark, d, min_rows=0).select("match_id", "period", "steps")
+    whole = profiling.approx_ball_speed_percentiles(spark, d).select("match_id", "period", "steps")
+    same_rows(split, whole)

@@ -196,3 +196,33 @@ def motion_features(rows: DataFrame, large: DataFrame | None) -> DataFrame:
     small, big = _split(rows, large)
     done = whole(small)
     return done.unionByName(split_motion(big).select(*done.columns))
+
+
+def previous_row(df: DataFrame, large: DataFrame | None, order: Sequence[str], columns: Sequence[str],
+                 segment_width: float | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for each column: its value on the previous row of the period in ``order``.
+
+    ``order[0]`` must be numeric; large periods are cut into segments of
+    ``segment_width`` along it (frames for frame order, seconds for time
+    order), and each segment receives the row just before it.
+    """
+    order, columns = list(order), list(columns)
+
+    def plain(d: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*K).orderBy(*order)
+        return d.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns])
+
+    if large is None:
+        return plain(df)
+    width = segment_width or (SEGMENT_FRAMES if order[0] == "frame" else SEGMENT_SEC)
+    small, big = _split(df, large)
+    rows = big.withColumn("_seg", F.floor(F.col(order[0]) / F.lit(float(width))).cast("long"))
+    fields = [F.col(c) for c in order] + [F.col(c) for c in columns if c not in order]
+    halo = _neighbours(rows, "_seg", F.lit(True), fields).withColumn("_halo", F.lit(True))
+    segments = (rows.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
+                .repartition(*K, "_seg"))
+    w = Window.partitionBy(*K, "_seg").orderBy(*order)
+    out = segments.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns]).where(
+        ~F.col("_halo")).drop("_seg", "_halo")
+    done = plain(small)
+    return done.unionByName(out.select(*done.columns))

@@ -149,26 +149,29 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                        round_half_even(F.col("frames") * F.lit(100.0) / total, 2).alias("pct"))
 
 
-def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_transitions(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Lines whose label and the previous line's label are two different real events."""
-    from pyspark.sql import Window
+    from touchline.operators import split_periods
 
-    w = Window.partitionBy("match_id", "period").orderBy("video_time", "frame", "line_no")
-    rows = stages.labels(spark, data_dir).withColumn("previous_label", F.lag("event_label").over(w))
+    large = stages.large_periods(spark, data_dir, min_rows)
+    rows = split_periods.previous_row(stages.labels(spark, data_dir, min_rows), large,
+                                      ["video_time", "frame", "line_no"], ["event_label"])
+    rows = rows.withColumnRenamed("prev_event_label", "previous_label")
     return rows.where((F.col("event_label") != "no event") & (F.col("previous_label") != "no event")
                       & (F.col("event_label") != F.col("previous_label"))).select(
         "match_id", "period", "line_no", "frame", "video_time", "previous_label", "event_label")
 
 
 def frame_gap_audit(spark: SparkSession, data_dir: str, expected_gap: float = 0.1,
-                    tolerance: float = 0.001) -> DataFrame:
+                    tolerance: float = 0.001, min_rows: int | None = None) -> DataFrame:
     """Per period: frames, irregular video-time gaps, their share and distinct values."""
-    from pyspark.sql import Window
+    from touchline.operators import split_periods
 
-    w = Window.partitionBy("match_id", "period").orderBy("frame", "line_no")
-    rows = (tables.tracking_frames(spark, data_dir).where(F.col("period").isNotNull())
-            .select("match_id", "period",
-                    round_half_even(F.col("Videotimestamp") - F.lag("Videotimestamp").over(w), 4).alias("gap")))
+    large = stages.large_periods(spark, data_dir, min_rows)
+    lines = tables.tracking_frames(spark, data_dir).where(F.col("period").isNotNull()).select(
+        "match_id", "period", "frame", "line_no", "Videotimestamp")
+    rows = split_periods.previous_row(lines, large, ["frame", "line_no"], ["Videotimestamp"]).select(
+        "match_id", "period", round_half_even(F.col("Videotimestamp") - F.col("prev_Videotimestamp"), 4).alias("gap"))
     irregular = F.abs(F.col("gap") - F.lit(expected_gap)) > F.lit(tolerance)
     grouped = rows.groupBy("match_id", "period").agg(
         F.count(F.lit(1)).alias("frames"),

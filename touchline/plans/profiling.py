@@ -181,9 +181,18 @@ def approx_join_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
         F.get("_q", 0).alias("approx_median"), F.get("_q", 1).alias("approx_p95"))
 
 
-def approx_ball_speed_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_ball_speed_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000,
+                                  min_rows: int | None = None) -> DataFrame:
     """Approximate ball-step percentiles per match and period."""
-    steps = features.ball_motion(stages.frame_table(spark, data_dir).drop("players", "data", "ball"))
+    from touchline.operators import split_periods
+
+    large = stages.large_periods(spark, data_dir, min_rows)
+    balls = frames.ball_positions(_frames(spark, data_dir)).select("match_id", "period", "frame", "line_no",
+                                                                  "ball_x", "ball_y")
+    prev = split_periods.previous_row(balls, large, ["frame", "line_no"], ["ball_x", "ball_y"])
+    dx = F.col("ball_x") - F.col("prev_ball_x")
+    dy = F.col("ball_y") - F.col("prev_ball_y")
+    steps = prev.select("match_id", "period", F.sqrt(dx * dx + dy * dy).alias("ball_speed_raw"))
     q = F.percentile_approx("ball_speed_raw", [0.5, 0.9, 0.99], accuracy)
     per = steps.groupBy("match_id", "period").agg(F.count("ball_speed_raw").alias("steps"), q.alias("_q"))
     has = F.col("steps") > 0
