@@ -1,0 +1 @@
+"""The engine: DataFrame-to-DataFrame operators for alignment, features, evaluation, profiles and models."""

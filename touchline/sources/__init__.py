@@ -1,0 +1 @@
+"""Readers of stored tables and raw provider files, feed parsing, and storage of stage tables."""
