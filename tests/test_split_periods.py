@@ -60,3 +60,12 @@ def test_previous_row_queries_with_large_periods(spark, monkeypatch):
     split = profiling.approx_ball_speed_percentiles(spark, d, min_rows=0).select("match_id", "period", "steps")
     whole = profiling.approx_ball_speed_percentiles(spark, d).select("match_id", "period", "steps")
     same_rows(split, whole)
+
+
+def test_stride_positions_with_large_periods(spark, monkeypatch):
+    from touchline.plans import features
+
+    monkeypatch.setattr(split_periods, "SEGMENT_FRAMES", 3)
+    d = sf_dir("odd")
+    same_rows(features.stride_sample(spark, d, min_rows=0), features.stride_sample(spark, d))
+    same_rows(stages.sampled_labels(spark, d, min_rows=0), stages.sampled_labels(spark, d))

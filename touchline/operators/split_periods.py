@@ -226,3 +226,33 @@ def previous_row(df: DataFrame, large: DataFrame | None, order: Sequence[str], c
         ~F.col("_halo")).drop("_seg", "_halo")
     done = plain(small)
     return done.unionByName(out.select(*done.columns))
+
+
+def positions(df: DataFrame, large: DataFrame | None, segment_frames: int | None = None) -> DataFrame:
+    """Add ``position``: 0-based row number of the period in (frame, line_no) order; null period rows get null.
+
+    Large periods count rows per frame segment and add the counts of earlier segments.
+    """
+    def plain(d: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*K).orderBy("frame", "line_no")
+        return d.withColumn("position", F.when(F.col("period").isNotNull(),
+                                               (F.row_number().over(order) - 1).cast("bigint")))
+
+    if large is None:
+        return plain(df)
+    width = segment_frames or SEGMENT_FRAMES
+    small, big = _split(df, large)
+    rows = (big.withColumn("_seg", F.floor(F.col("frame") / F.lit(width)).cast("long")).repartition(*K, "_seg")
+            .withColumn("_pos", F.row_number().over(Window.partitionBy(*K, "_seg").orderBy("frame", "line_no"))))
+    counts = rows.groupBy(*K, "_seg").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*K).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = counts.select(*K, "_seg", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prefix"))
+    placed = rows.join(prefix, [*K, "_seg"]).withColumn(
+        "position", (F.col("_prefix") + F.col("_pos") - 1).cast("bigint")).drop("_seg", "_pos", "_prefix")
+    done = plain(small)
+    return done.unionByName(placed.select(*done.columns))
+
+
+def stride(df: DataFrame, large: DataFrame | None, every: int = 5) -> DataFrame:
+    """Rows at positions 0, every, 2*every, ... of each period (null periods dropped)."""
+    return positions(df.where(F.col("period").isNotNull()), large).where(F.col("position") % F.lit(every) == 0)

@@ -139,7 +139,10 @@ def list_detections(spark: SparkSession, data_dir: str, threshold: float = NMS_T
 
 def cluster_true_events(spark: SparkSession, data_dir: str, max_gap_sec: float = CLUSTER_GAP_SEC) -> DataFrame:
     """True pass events from the sampled labelled lines."""
-    sampled = features.stride_sample(stages.labels(spark, data_dir))
+    from touchline.operators import split_periods
+
+    large = stages.large_periods(spark, data_dir)
+    sampled = split_periods.stride(stages.labels(spark, data_dir), large, features.STRIDE)
     positives = sampled.where(F.col("event_label") == "PASS").select("match_id", "period",
                                                                     F.col("video_time").alias("time_sec"))
     return temporal.cluster_true_events(positives, ["match_id", "period"], "time_sec", max_gap_sec).select(

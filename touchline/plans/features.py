@@ -93,9 +93,13 @@ def encode_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         "match_id", "line_no", "event_label", "is_pass", "class_id")
 
 
-def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.stride_sample(stages.labels(spark, data_dir)).select(
-        "match_id", "line_no", "period", "frame", "position")
+def stride_sample(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
+    """Every fifth labelled line of each period by position in frame order."""
+    from touchline.operators import split_periods
+
+    large = stages.large_periods(spark, data_dir, min_rows)
+    sampled = split_periods.stride(stages.labels(spark, data_dir, min_rows), large, features.STRIDE)
+    return sampled.select("match_id", "line_no", "period", "frame", "position")
 
 
 TRAINING_TABLE_COLUMNS = (["match_id", "line_no", "period", "frame", "video_time", "data_split", "event_label",

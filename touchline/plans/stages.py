@@ -118,8 +118,11 @@ def training_table(spark: SparkSession, data_dir: str, min_rows: int | None = No
     return rows.where(F.col("position") % F.lit(features.STRIDE) == 0)
 
 
-def sampled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_labels(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Every fifth labelled line per period, with targets and split only."""
-    labelled = features.encode_targets(labels(spark, data_dir))
-    sampled = features.stride_sample(labelled)
+    from touchline.operators import split_periods
+
+    large = large_periods(spark, data_dir, min_rows)
+    labelled = features.encode_targets(labels(spark, data_dir, min_rows))
+    sampled = split_periods.stride(labelled, large, features.STRIDE)
     return features.assign_splits(sampled, tables.match_splits(spark, data_dir))
