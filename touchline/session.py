@@ -33,23 +33,12 @@ def build_session(master: str | None = None, app_name: str = "touchline",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, or None when the session sets none.
 
-    Jobs cut long lineages by writing there, so a lost executor never forces a
-    recomputation from the raw files.  The folder must be on shared storage.
+    Jobs cut long lineages there (see ``touchline.sources.store``), so a lost
+    executor never forces a recomputation from the raw files; without it they
+    write their work tables under the session's warehouse folder instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured checkpoint folder with the SparkContext."""
-    path = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path.rstrip("/") if path else None
