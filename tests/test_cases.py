@@ -229,3 +229,29 @@ def test_player_slots_round_trip(spark):
                                  "player_00_visible"]
     back = frames.players_from_slots(wide, 4)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_export_view_fills_only_unmatched_lines(spark):
+    from conftest import sf_dir
+    from touchline.plans import alignment
+
+    wide = alignment.wide_master_view(spark, sf_dir("odd"))
+    attached = wide.where(F.col("nearest_timestamp_distance_sec").isNotNull())
+    empty = wide.where(F.col("nearest_timestamp_distance_sec").isNull())
+    assert attached.count() > 0 and empty.count() > 0
+    assert empty.where(F.col("`e.xg`") != "no event").count() == 0
+    assert attached.where(F.col("`e.xg`") == "no event").count() == 0
+    assert attached.where(F.col("`e.xg`").isNull()).count() > 0
+
+
+def test_model_table_check_counts(spark):
+    from touchline.constants import FEATURES
+    from touchline.operators import checks
+
+    cols = {f: 0.0 for f in FEATURES[:-1]}
+    rows = [dict(cols, is_pass=v, data_split="train", x=1.0, **{"e.y": "1"}) for v in (0, 1, 2)]
+    df = spark.createDataFrame(rows)
+    got = {r.check: r.violations for r in checks.check_model_table(df).collect()}
+    assert got == {"missing_columns": 1, "leaked_columns": 2, "bad_target": 1}
+    ok = spark.createDataFrame([dict({f: 0.0 for f in FEATURES}, is_pass=v, data_split="train") for v in (0, 1)])
+    assert {r.violations for r in checks.check_model_table(ok).collect()} == {0}
