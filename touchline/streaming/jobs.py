@@ -21,6 +21,7 @@ TRACKING_SCHEMA = ("match_id string, line_no bigint, period int, frame bigint, V
                    "data map<string,array<struct<id:string,x:double,y:double,vis:boolean>>>, cam array<array<double>>")
 SCORE_SCHEMA = "match_id string, period int, frame bigint, model string, class_id int, score double"
 STORED_SCORE_SCHEMA = "frame bigint, score double, match_id string, period int, batch bigint"
+DETECTION_SCHEMA = "pred_event_time double, pred_score double, frame bigint, match_id string, period int"
 
 
 def _start(stream_df: DataFrame, handler, checkpoint_dir: str, available_now: bool,
@@ -91,30 +92,40 @@ def frame_coverage(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def start_pass_detections(spark: SparkSession, landing_dir: str, line_times: DataFrame, output_dir: str,
                           checkpoint_dir: str, threshold: float, window_sec: float,
-                          available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                          available_now: bool = True, files_per_batch: int = 1,
+                          expected_rows: DataFrame | None = None) -> StreamingQuery:
     """Timed pass detections from score files as they land.
 
     Suppression needs a whole period, so every batch first stores its score
-    rows, then recomputes the periods it touched from all stored rows of those
-    periods and replaces just their partitions of the detection table.  Once a
-    period's scores are complete its partition is final; the table then equals
-    suppression over the whole score table, whatever the arrival order.
-    ``line_times`` maps ``(match_id, period, frame)`` to ``time_sec``.
+    rows (partitioned by period and batch, so a replayed batch replaces only
+    its own files).  With ``expected_rows`` (``match_id, period, rows``: how
+    many pass scores each period has, as published by the scorer) a period is
+    suppressed and written once, in the batch that completes it.  Without it
+    the periods a batch touched are recomputed from all their stored rows and
+    their partitions replaced; once a period's scores are complete its
+    partition is final.  Either way the table equals suppression over the
+    whole score table, whatever the arrival order.  ``line_times`` maps
+    ``(match_id, period, frame)`` to ``time_sec``.
     """
     stream = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(
         landing_dir)
     keys = ["match_id", "period"]
+    detections = f"{output_dir}/detections"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("model") == "pass").select("match_id", "period", "frame", "score")
-        # Stored scores are partitioned by period and batch: a replayed batch
-        # replaces only its own files, and the periods a batch touched are
-        # read back by partition pruning.
         (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("match_id", "period", "batch")
          .parquet(f"{output_dir}/scores"))
         stored = spark.read.schema(STORED_SCORE_SCHEMA).parquet(f"{output_dir}/scores")
         touched = rows.select(*keys).distinct()
+        if expected_rows is not None:
+            have = stored.join(touched, keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_have"))
+            touched = (have.join(expected_rows.select(*keys, F.col("rows").alias("_want")), keys)
+                       .where(F.col("_have") >= F.col("_want")).select(*keys))
+            if _exists(spark, detections):
+                done = spark.read.schema(DETECTION_SCHEMA).parquet(detections).select(*keys).distinct()
+                touched = touched.join(done, keys, "left_anti")
         periods = stored.join(touched, keys, "left_semi").join(line_times, ["match_id", "period", "frame"], "left")
         flagged = temporal.temporal_nms(periods.select("match_id", "period", "frame", "time_sec", "score"),
                                         keys, threshold, window_sec)
@@ -122,12 +133,19 @@ def start_pass_detections(spark: SparkSession, landing_dir: str, line_times: Dat
             "match_id", "period", F.col("time_sec").alias("pred_event_time"), F.col("score").alias("pred_score"),
             "frame")
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("match_id", "period").parquet(f"{output_dir}/detections"))
+         .partitionBy("match_id", "period").parquet(detections))
 
     return _start(stream, handle, checkpoint_dir, available_now)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (a listing through Hadoop, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def pass_detections(spark: SparkSession, output_dir: str) -> DataFrame:
-    schema = "pred_event_time double, pred_score double, frame bigint, match_id string, period int"
-    return spark.read.schema(schema).parquet(f"{output_dir}/detections").select(
+    return spark.read.schema(DETECTION_SCHEMA).parquet(f"{output_dir}/detections").select(
         "match_id", "period", "pred_event_time", "pred_score", "frame")
