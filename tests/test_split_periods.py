@@ -69,3 +69,13 @@ def test_stride_positions_with_large_periods(spark, monkeypatch):
     d = sf_dir("odd")
     same_rows(features.stride_sample(spark, d, min_rows=0), features.stride_sample(spark, d))
     same_rows(stages.sampled_labels(spark, d, min_rows=0), stages.sampled_labels(spark, d))
+
+
+def test_true_events_and_event_metrics_with_large_periods(spark, monkeypatch):
+    from touchline.plans import evaluation
+
+    monkeypatch.setattr(split_periods, "SEGMENT_SEC", 5.0)
+    monkeypatch.setattr(split_periods, "SEGMENT_FRAMES", 37)
+    d = sf_dir("odd")
+    same_rows(evaluation.cluster_true_events(spark, d, min_rows=0), evaluation.cluster_true_events(spark, d))
+    same_rows(evaluation.event_metrics(spark, d, min_rows=0), evaluation.event_metrics(spark, d))

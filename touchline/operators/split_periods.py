@@ -42,20 +42,22 @@ def large_periods(lines: DataFrame, min_rows: int = LARGE_PERIOD_ROWS) -> DataFr
     return counts.where(F.col("_rows") > F.lit(min_rows)).select(*K)
 
 
-def _neighbours(rows: DataFrame, seg: str, qualifies: Column, fields: list[Column]) -> DataFrame:
+def _neighbours(rows: DataFrame, seg: str, qualifies: Column, fields: list[Column],
+                keys: Sequence[str] = K) -> DataFrame:
     """Per segment, the last qualifying row of earlier segments and the first of later ones.
 
     ``fields`` start with the ordering columns, so struct order is row order.
     Returns ``K, seg`` and the neighbours as rows (one or two per segment).
     """
+    keys = list(keys)
     point = F.when(qualifies, F.struct(*fields))
-    summary = rows.groupBy(*K, seg).agg(F.max(point).alias("_last"), F.min(point).alias("_first"))
-    before = Window.partitionBy(*K).orderBy(F.col(seg).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*K).orderBy(F.col(seg).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*K, seg, F.last("_last", ignorenulls=True).over(before).alias("_prev"),
+    summary = rows.groupBy(*keys, seg).agg(F.max(point).alias("_last"), F.min(point).alias("_first"))
+    before = Window.partitionBy(*keys).orderBy(F.col(seg).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col(seg).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, seg, F.last("_last", ignorenulls=True).over(before).alias("_prev"),
                            F.last("_first", ignorenulls=True).over(after).alias("_next"))
     both = F.filter(F.array("_prev", "_next"), lambda p: p.isNotNull())
-    return carry.select(*K, seg, F.inline(both))
+    return carry.select(*keys, seg, F.inline(both))
 
 
 def split_master(lines: DataFrame, headers: DataFrame, events: DataFrame,
@@ -199,17 +201,17 @@ def motion_features(rows: DataFrame, large: DataFrame | None) -> DataFrame:
 
 
 def previous_row(df: DataFrame, large: DataFrame | None, order: Sequence[str], columns: Sequence[str],
-                 segment_width: float | None = None) -> DataFrame:
+                 segment_width: float | None = None, keys: Sequence[str] = K) -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the previous row of the period in ``order``.
 
     ``order[0]`` must be numeric; large periods are cut into segments of
     ``segment_width`` along it (frames for frame order, seconds for time
     order), and each segment receives the row just before it.
     """
-    order, columns = list(order), list(columns)
+    order, columns, keys = list(order), list(columns), list(keys)
 
     def plain(d: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*K).orderBy(*order)
+        w = Window.partitionBy(*keys).orderBy(*order)
         return d.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns])
 
     if large is None:
@@ -218,10 +220,10 @@ def previous_row(df: DataFrame, large: DataFrame | None, order: Sequence[str], c
     small, big = _split(df, large)
     rows = big.withColumn("_seg", F.floor(F.col(order[0]) / F.lit(float(width))).cast("long"))
     fields = [F.col(c) for c in order] + [F.col(c) for c in columns if c not in order]
-    halo = _neighbours(rows, "_seg", F.lit(True), fields).withColumn("_halo", F.lit(True))
+    halo = _neighbours(rows, "_seg", F.lit(True), fields, keys).withColumn("_halo", F.lit(True))
     segments = (rows.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
-                .repartition(*K, "_seg"))
-    w = Window.partitionBy(*K, "_seg").orderBy(*order)
+                .repartition(*keys, "_seg"))
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order)
     out = segments.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in columns]).where(
         ~F.col("_halo")).drop("_seg", "_halo")
     done = plain(small)
@@ -256,3 +258,32 @@ def positions(df: DataFrame, large: DataFrame | None, segment_frames: int | None
 def stride(df: DataFrame, large: DataFrame | None, every: int = 5) -> DataFrame:
     """Rows at positions 0, every, 2*every, ... of each period (null periods dropped)."""
     return positions(df.where(F.col("period").isNotNull()), large).where(F.col("position") % F.lit(every) == 0)
+
+
+def running_last(df: DataFrame, large: DataFrame | None, order: Sequence[str], value: str, out: str,
+                 segment_width: float | None = None, keys: Sequence[str] = K) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row of the period in ``order``.
+
+    ``order[0]`` must be numeric; large periods are cut into segments along
+    it and each segment receives the last row with a value from before it.
+    """
+    order, keys = list(order), list(keys)
+    running = (Window.unboundedPreceding, Window.currentRow)
+
+    def plain(d: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*running)
+        return d.withColumn(out, F.last(value, ignorenulls=True).over(w))
+
+    if large is None:
+        return plain(df)
+    width = segment_width or (SEGMENT_FRAMES if order[0] == "frame" else SEGMENT_SEC)
+    small, big = _split(df, large)
+    rows = big.withColumn("_seg", F.floor(F.col(order[0]) / F.lit(float(width))).cast("long"))
+    fields = [F.col(c) for c in order] + ([F.col(value)] if value not in order else [])
+    halo = _neighbours(rows, "_seg", F.col(value).isNotNull(), fields, keys).withColumn("_halo", F.lit(True))
+    segments = (rows.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
+                .repartition(*keys, "_seg"))
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order).rowsBetween(*running)
+    done = plain(small)
+    filled = segments.withColumn(out, F.last(value, ignorenulls=True).over(w)).where(~F.col("_halo"))
+    return done.unionByName(filled.select(*done.columns))

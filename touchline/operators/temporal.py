@@ -30,24 +30,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def cluster_true_events(positives: DataFrame, keys: Sequence[str], time_col: str = "time_sec",
-                        max_gap_sec: float = CLUSTER_GAP_SEC) -> DataFrame:
+                        max_gap_sec: float = CLUSTER_GAP_SEC, large: DataFrame | None = None) -> DataFrame:
     """Group positive rows into events: a gap above ``max_gap_sec`` starts a new one.
 
     Returns per event its median, first and last time and row count.  Rows with
-    a null time are ignored.  The gap is a double difference, compared strictly.
+    a null time are ignored.  The gap is a double difference, compared
+    strictly.  An event is identified by its first time (the last start at or
+    before each row), so ``large`` periods (see ``split_periods``) can be
+    sessionised segment by segment.
     """
+    from touchline.operators import split_periods
+
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy("_t")
     rows = positives.where(F.col(time_col).isNotNull()).select(*keys, F.col(time_col).alias("_t"))
-    gap = F.col("_t") - F.lag("_t").over(w)
-    starts = rows.withColumn("_new", F.coalesce((gap > F.lit(float(max_gap_sec))).cast("int"), F.lit(1)))
-    numbered = starts.withColumn("_event", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "_event").agg(
+    prev = split_periods.previous_row(rows, large, ["_t"], ["_t"], keys=keys)
+    starts = prev.withColumn("_start_here", F.when(
+        F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") > F.lit(float(max_gap_sec))), F.col("_t")))
+    started = split_periods.running_last(starts.drop("prev__t"), large, ["_t"], "_start_here", "_start",
+                                         keys=keys)
+    return started.groupBy(*keys, "_start").agg(
         F.median("_t").alias("true_event_time"),
         F.min("_t").alias("true_start_time"),
         F.max("_t").alias("true_end_time"),
         F.count(F.lit(1)).alias("true_frames"),
-    ).drop("_event")
+    ).drop("_start")
 
 
 RUNS_PER_GROUP = 512

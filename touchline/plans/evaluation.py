@@ -73,11 +73,11 @@ def prediction_frame(spark: SparkSession, data_dir: str, min_rows: int | None =
     return features.assign_splits(with_truth, tables.match_splits(spark, data_dir)).select(*PREDICTION_COLUMNS)
 
 
-def pass_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_predictions(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
     """Pass-model rows of the prediction frame, stored once for the several passes over them."""
     from touchline.sources import store
 
-    return store.cut_lineage(prediction_frame(spark, data_dir).where(F.col("model") == "pass"))
+    return store.cut_lineage(prediction_frame(spark, data_dir, min_rows).where(F.col("model") == "pass"))
 
 
 def event_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,15 +137,16 @@ def list_detections(spark: SparkSession, data_dir: str, threshold: float = NMS_T
                        F.col("score").alias("pred_score"), "frame").orderBy("match_id", "period", "pred_event_time")
 
 
-def cluster_true_events(spark: SparkSession, data_dir: str, max_gap_sec: float = CLUSTER_GAP_SEC) -> DataFrame:
+def cluster_true_events(spark: SparkSession, data_dir: str, max_gap_sec: float = CLUSTER_GAP_SEC,
+                        min_rows: int | None = None) -> DataFrame:
     """True pass events from the sampled labelled lines."""
     from touchline.operators import split_periods
 
-    large = stages.large_periods(spark, data_dir)
-    sampled = split_periods.stride(stages.labels(spark, data_dir), large, features.STRIDE)
+    large = stages.large_periods(spark, data_dir, min_rows)
+    sampled = split_periods.stride(stages.labels(spark, data_dir, min_rows), large, features.STRIDE)
     positives = sampled.where(F.col("event_label") == "PASS").select("match_id", "period",
                                                                     F.col("video_time").alias("time_sec"))
-    return temporal.cluster_true_events(positives, ["match_id", "period"], "time_sec", max_gap_sec).select(
+    return temporal.cluster_true_events(positives, ["match_id", "period"], "time_sec", max_gap_sec, large).select(
         "match_id", "period", "true_event_time", "true_start_time", "true_end_time", "true_frames")
 
 
@@ -154,7 +155,8 @@ def match_detections(spark: SparkSession, data_dir: str, threshold: float = NMS_
     """TP, FP and FN per period of the pass detections against the pass truth."""
     keys = ["match_id", "period"]
     preds = pass_predictions(spark, data_dir)
-    truth = temporal.cluster_true_events(preds.where(F.col("is_true") == 1), keys, "time_sec", CLUSTER_GAP_SEC)
+    truth = temporal.cluster_true_events(preds.where(F.col("is_true") == 1), keys, "time_sec", CLUSTER_GAP_SEC,
+                                         stages.large_periods(spark, data_dir))
     det = temporal.suppressed_detections(preds, keys, [threshold], [window_sec])
     out = temporal.detections_match(det, truth, keys, tolerance_sec)
     return out.select(*keys, "true_events", "detections", "tp", "fp", "fn")
@@ -162,7 +164,7 @@ def match_detections(spark: SparkSession, data_dir: str, threshold: float = NMS_
 
 def grid_event_metrics(preds: DataFrame, group_cols: Sequence[str], thresholds: Sequence[float],
                        windows: Sequence[float], tolerance_sec: float = MATCH_TOLERANCE_SEC,
-                       max_gap_sec: float = CLUSTER_GAP_SEC) -> DataFrame:
+                       max_gap_sec: float = CLUSTER_GAP_SEC, large: DataFrame | None = None) -> DataFrame:
     """Pooled event metrics per group and (threshold, window) point.
 
     Every group present in ``preds`` gets every grid point, with zeros where it
@@ -172,7 +174,7 @@ def grid_event_metrics(preds: DataFrame, group_cols: Sequence[str], thresholds:
     group_cols = list(group_cols)
     keys = [*group_cols, "match_id", "period"]
     grid = [(float(t), float(w)) for t in thresholds for w in windows]
-    truth = temporal.cluster_true_events(preds.where(F.col("is_true") == 1), keys, "time_sec", max_gap_sec)
+    truth = temporal.cluster_true_events(preds.where(F.col("is_true") == 1), keys, "time_sec", max_gap_sec, large)
     det = temporal.suppressed_detections(preds, keys, thresholds, windows)
     per_group = temporal.match_grid(det, truth, keys, grid, tolerance_sec)
     pooled = per_group.groupBy(*group_cols, "threshold", "window_sec").agg(
@@ -192,15 +194,17 @@ def grid_event_metrics(preds: DataFrame, group_cols: Sequence[str], thresholds:
 
 
 def event_metrics(spark: SparkSession, data_dir: str, threshold: float = NMS_THRESHOLD,
-                  window_sec: float = NMS_WINDOW_SEC, tolerance_sec: float = MATCH_TOLERANCE_SEC) -> DataFrame:
-    out = grid_event_metrics(pass_predictions(spark, data_dir), ["data_split"], [threshold], [window_sec],
-                             tolerance_sec)
+                  window_sec: float = NMS_WINDOW_SEC, tolerance_sec: float = MATCH_TOLERANCE_SEC,
+                  min_rows: int | None = None) -> DataFrame:
+    large = stages.large_periods(spark, data_dir, min_rows)
+    out = grid_event_metrics(pass_predictions(spark, data_dir, min_rows), ["data_split"], [threshold], [window_sec],
+                             tolerance_sec, large=large)
     return out.select("data_split", "true_events", "raw_positives", "detections", "tp", "fp", "fn",
                       "precision", "recall", "f1")
 
 
-def _pass_grid(preds: DataFrame) -> DataFrame:
-    return grid_event_metrics(preds, ["data_split"], PASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC)
+def _pass_grid(preds: DataFrame, large: DataFrame | None = None) -> DataFrame:
+    return grid_event_metrics(preds, ["data_split"], PASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC, large=large)
 
 
 def _choose_pass(grid: DataFrame) -> DataFrame:
@@ -212,7 +216,7 @@ def _choose_pass(grid: DataFrame) -> DataFrame:
 def tune_nms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass event metrics on validation over the threshold x window grid, with the chosen point."""
     preds = pass_predictions(spark, data_dir).where(F.col("data_split") == "validation")
-    grid = _pass_grid(preds.withColumn("data_split", F.lit("validation")))
+    grid = _pass_grid(preds.withColumn("data_split", F.lit("validation")), stages.large_periods(spark, data_dir))
     base = _grid_points(["validation"], PASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC, spark)
     full = base.join(grid, ["data_split", "threshold", "window_sec"], "left").select(
         "threshold", "window_sec",
@@ -229,7 +233,7 @@ def _grid_points(splits: Sequence[str], thresholds, windows, spark: SparkSession
 def evaluate_pass_detector(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Tune suppression on validation, then report event metrics on validation and test."""
     preds = pass_predictions(spark, data_dir).where(F.col("data_split").isin("validation", "test"))
-    grid = _pass_grid(preds)
+    grid = _pass_grid(preds, stages.large_periods(spark, data_dir))
     base = _grid_points(["validation", "test"], PASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC, spark)
     full = base.join(grid, ["data_split", "threshold", "window_sec"], "left").select(
         "data_split", "threshold", "window_sec",
@@ -243,8 +247,9 @@ def evaluate_pass_detector(spark: SparkSession, data_dir: str, report_path: str
     return _with_report(spark, out, report_path, "pass_detector_evaluation")
 
 
-def _class_grid(preds: DataFrame, splits: Sequence[str], spark: SparkSession) -> DataFrame:
-    grid = grid_event_metrics(preds, ["class_id", "data_split"], CLASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC)
+def _class_grid(preds: DataFrame, splits: Sequence[str], spark: SparkSession,
+                large: DataFrame | None = None) -> DataFrame:
+    grid = grid_event_metrics(preds, ["class_id", "data_split"], CLASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC, large=large)
     rows = [(c, s, float(t), float(w)) for c in range(1, len(EVENT_CLASSES)) for s in splits
             for t in CLASS_NMS_THRESHOLDS for w in NMS_WINDOWS_SEC]
     base = spark.createDataFrame(rows, "class_id int, data_split string, threshold double, window_sec double")
@@ -272,7 +277,7 @@ def _class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_nms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per real class, event metrics on validation over its grid, with the chosen point."""
     preds = _class_predictions(spark, data_dir).where(F.col("data_split") == "validation")
-    grid = _class_grid(preds, ["validation"], spark)
+    grid = _class_grid(preds, ["validation"], spark, stages.large_periods(spark, data_dir))
     return _choose_per_class(grid).select("class_id", "threshold", "window_sec", "detections", "tp", "fp", "fn",
                                           "f1", "chosen")
 
@@ -280,7 +285,7 @@ def tune_nms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_event_detector(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Tune each class on validation, then report its event metrics on test."""
     preds = _class_predictions(spark, data_dir).where(F.col("data_split").isin("validation", "test"))
-    grid = _class_grid(preds, ["validation", "test"], spark)
+    grid = _class_grid(preds, ["validation", "test"], spark, stages.large_periods(spark, data_dir))
     chosen = _choose_per_class(grid.where(F.col("data_split") == "validation")).where("chosen = 1").select(
         "class_id", "threshold", "window_sec")
     out = (grid.where(F.col("data_split") == "test").join(chosen, ["class_id", "threshold", "window_sec"])
@@ -422,7 +427,8 @@ def class_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     preds = _class_predictions(spark, data_dir)
     validation = preds.where(F.col("data_split") == "validation")
-    chosen = _choose_per_class(_class_grid(validation, ["validation"], spark)).where("chosen = 1").select(
+    chosen = _choose_per_class(_class_grid(validation, ["validation"], spark, stages.large_periods(spark, data_dir))
+                               ).where("chosen = 1").select(
         "class_id", F.col("threshold").alias("_t"), F.col("window_sec").alias("_w"))
     keys = ["class_id", "match_id", "period"]
     det = temporal.suppressed_detections(preds, keys, CLASS_NMS_THRESHOLDS, NMS_WINDOWS_SEC)
