@@ -113,11 +113,11 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     text = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
     changed = F.col("_gone").isNotNull()
-    others = [c for c in docs.columns]
-    return (docs.join(stored(gone, "deleted-lines"), docs["doc_id"] == F.col("_id"), "left")
+    # The deletions grow with the corpus, so they are never broadcast.
+    return (docs.join(stored(gone, "deleted-lines").hint("merge"), docs["doc_id"] == F.col("_id"), "left")
             .withColumn("_lines", F.when(changed, lines))
             .withColumn("_new", F.when(changed, text).otherwise(F.col("text")))
-            .select(*[F.col("_new").alias(c) if c == "text" else F.col(c) for c in others],
+            .select(*[F.col("_new").alias(c) if c == "text" else F.col(c) for c in docs.columns],
                     F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                     F.when(changed, F.size("_gone")).otherwise(0).alias("n_deleted")))
 
