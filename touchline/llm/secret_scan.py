@@ -108,7 +108,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     chosen = stored(rule_candidates(docs, rules), "secret-candidates")
     text = F.coalesce(F.col("d.text"), F.lit(""))
     rows = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("d")
-            .join(chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
+            .join(chosen.hint("merge").alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
                   & (F.col("d.text_key") == F.col("c.text_key")), "left")
             .select("d.doc_id", text.alias("text"), F.coalesce("c.kinds", F.array().cast("array<string>")).alias("kinds")))
 
