@@ -23,7 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in code-point order, repeating; null comes last
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
-PACK_DOCUMENTS = 20_000  # documents whose positions one task adds up
+PACK_DOCUMENTS = 5_000  # documents whose positions one task adds up
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
@@ -156,62 +156,61 @@ def cut_text(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series
 
 def mix_sources(docs: DataFrame, with_text: bool = True, block_words: int = BLOCK_WORDS,
                 weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                seed: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Plan and fill a mix of ``docs``.
+                seed: int = 20) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plan a mix of ``docs``: its slots, the pieces of text that fill its blocks, and the documents.
 
-    Returns the mixed pieces (shard, slot, source, doc_id, text_key, words and,
-    if asked for, the text) and the documents (doc_id, text_key, source, size,
-    source_size, target).  Pieces with one shard and slot form one block.  A
-    null text has no words and gives no piece; documents that share an id are
+    Slots: shard, slot, source_no, block.  Pieces: source_no, source, block,
+    start (place in the source's stream), doc_id, text_key, words and, if asked
+    for, text.  Documents: doc_id, text_key, source, size, source_size, target.
+    A null text has no words and gives no piece; documents that share an id are
     told apart by a hash of their text; an empty table gives an empty mix.
     Only one row per source reaches the driver.
     """
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"),
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                        *(["text"] if with_text else []))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
     sizes = {row.source: row["size"] for row in totals}
     targets = source_targets(sizes, weights, share, most)
-    table = pd.DataFrame({"source_no": range(len(targets)), "source": list(targets),
-                          "size": [sizes[s] for s in targets], "target": list(targets.values())})
+    table = pd.DataFrame({"source_no": range(len(targets)), "size": [sizes[s] for s in targets],
+                          "target": list(targets.values())})
     table["blocks"] = -(-table["size"] // block_words)
-    sources = spark.createDataFrame(
-        [(int(r.source_no), s, int(r.size), float(r.target)) for s, r in zip(targets, table.itertuples())],
-        "source_no int, source string, source_size long, target double")
+    sources = spark.createDataFrame([(i, s, sizes[s], float(t)) for i, (s, t) in enumerate(targets.items())],
+                                    "source_no int, source string, source_size long, target double")
     documents = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
-    placed = packed(documents.where("size > 0").select("doc_id", "text_key", "source_no", "source", "size"),
-                    sum(row["documents"] for row in totals))
+    placed = packed(documents.where("size > 0").drop("source_size", "target"), sum(row["documents"] for row in totals))
     size, start = F.lit(block_words), F.col("start")
-    if with_text:
-        texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").dropDuplicates(["doc_id", "text_key"])
-        placed = (placed.alias("p").join(texts.alias("t"), F.col("p.doc_id").eqNullSafe(F.col("t.doc_id"))
-                                         & (F.col("p.text_key") == F.col("t.text_key")))
-                  .select("p.*", "t.text").withColumn("texts", F.pandas_udf(cut_text, "array<string>")("text", start, size)).drop("text"))
     first = F.floor(start / size)
-    pieces = placed.select("*", F.posexplode("texts").alias("i", "text")) if with_text else placed.select(
-        "*", F.explode(F.sequence(F.lit(0), F.floor((start + F.col("size") - 1) / size) - first)).alias("i"))
+    if with_text:
+        cut = F.pandas_udf(cut_text, "array<string>")("text", start, size)
+        pieces = placed.withColumn("texts", cut).drop("text").select("*", F.posexplode("texts").alias("i", "text"))
+    else:
+        last = F.floor((start + F.col("size") - 1) / size)
+        pieces = placed.select("*", F.explode(F.sequence(F.lit(0), last - first)).alias("i"))
     pieces = pieces.withColumn("block", first + F.col("i"))
     words = F.least(start + F.col("size"), (F.col("block") + 1) * size) - F.greatest(start, F.col("block") * size)
     pieces = pieces.select("source_no", "source", "block", "start", "doc_id", "text_key", words.alias("words"),
                            *(["text"] if with_text else []))
-    mixed = mix_slots(spark, table.drop(columns="source"), seed).join(pieces, ["source_no", "block"])
-    return mixed.drop("source_no", "block"), documents.drop("source_no")
+    return mix_slots(spark, table, seed), pieces, documents.drop("source_no", "text")
 
 
 def mixed_blocks(docs: DataFrame, **settings) -> DataFrame:
     """The mix as training blocks: shard, slot, source, doc_ids, words and text, in the order of the stream."""
-    mixed, _ = mix_sources(docs, **settings)
-    parts = F.array_sort(F.collect_list(F.struct("start", "doc_id", "text")))  # at most ``block_words`` pieces
-    return (mixed.groupBy("shard", "slot", "source").agg(parts.alias("parts"), F.sum("words").alias("words"))
-            .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), "words",
-                    F.array_join("parts.text", "").alias("text")))
+    slots, pieces, _ = mix_sources(docs, **settings)
+    parts = F.array_sort(F.collect_list(F.struct("start", "doc_id", "text")))  # at most one piece for each word
+    blocks = (pieces.groupBy("source_no", "block")
+              .agg(F.first("source").alias("source"), parts.alias("parts"), F.sum("words").alias("words"))
+              .select("source_no", "block", "source", F.col("parts.doc_id").alias("doc_ids"), "words",
+                      F.array_join("parts.text", "").alias("text")))
+    return slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "words", "text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of the ``documents`` table takes."""
-    mixed, documents = mix_sources(read_table(spark, data_dir, "documents"), with_text=False)
-    taken = mixed.groupBy("doc_id", "text_key").agg(F.sum("words").alias("taken"))
+    slots, pieces, documents = mix_sources(read_table(spark, data_dir, "documents"), with_text=False)
+    taken = slots.join(pieces, ["source_no", "block"]).groupBy("doc_id", "text_key").agg(F.sum("words").alias("taken"))
     return (documents.alias("d")
             .join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))
                   & (F.col("d.text_key") == F.col("t.text_key")), "left")
