@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.work import stored
 from touchline.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -122,6 +123,7 @@ def mix_slots(spark: SparkSession, sources: pd.DataFrame, seed: int) -> DataFram
                     order = np.random.default_rng([seed, shard]).permutation(len(rows))
                     yield rows.assign(shard=shard, slot=order)
 
+    # Each shard yields thousands of slots, which the planner can't know: join the result without broadcasting it.
     return (spark.range(0, shards, numPartitions=min(shards, 10_000))
             .mapInPandas(fill, "source_no int, block long, shard long, slot long"))
 
@@ -170,6 +172,8 @@ def mix_sources(docs: DataFrame, with_text: bool = True, block_words: int = BLOC
     sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         *(["text"] if with_text else []))
+    if not with_text:
+        sized = stored(sized, "document-sizes")  # count words once
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
     sizes = {row.source: row["size"] for row in totals}
     targets = source_targets(sizes, weights, share, most)
@@ -204,13 +208,13 @@ def mixed_blocks(docs: DataFrame, **settings) -> DataFrame:
               .agg(F.first("source").alias("source"), parts.alias("parts"), F.sum("words").alias("words"))
               .select("source_no", "block", "source", F.col("parts.doc_id").alias("doc_ids"), "words",
                       F.array_join("parts.text", "").alias("text")))
-    return slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "words", "text")
+    return slots.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "words", "text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of the ``documents`` table takes."""
     slots, pieces, documents = mix_sources(read_table(spark, data_dir, "documents"), with_text=False)
-    taken = slots.join(pieces, ["source_no", "block"]).groupBy("doc_id", "text_key").agg(F.sum("words").alias("taken"))
+    taken = slots.hint("merge").join(pieces, ["source_no", "block"]).groupBy("doc_id", "text_key").agg(F.sum("words").alias("taken"))
     return (documents.alias("d")
             .join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))
                   & (F.col("d.text_key") == F.col("t.text_key")), "left")
