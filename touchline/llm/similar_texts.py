@@ -161,7 +161,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     repeated = copies.where("n > 1").drop("n")
     members = stored(keys.join(repeated, ["h1", "h2"], "left").groupBy("doc_id")
                      .agg(F.min(F.coalesce("rep", "doc_id")).alias("rep")), "copies")
-    texts = docs.select("doc_id", "text").join(members.where("doc_id != rep").select("doc_id"), "doc_id", "left_anti")
+    # Copies and groups grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(members.where("doc_id != rep").select("doc_id").hint("merge"), "doc_id",
+                                               "left_anti")
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler()
@@ -202,7 +204,7 @@ def _verified(texts: DataFrame, groups: DataFrame, similarity: float) -> DataFra
             yield pd.DataFrame({"rep": batch["doc_id"], "root": batch["root"], "own": batch["own"],
                                 "blocks": batch["blocks"], "grams": [shingle(t).tobytes() for t in batch["text"]]})
 
-    sets = texts.join(stored(dealt, "group-blocks"), "doc_id").dropDuplicates(["doc_id"]).mapInPandas(
+    sets = texts.join(stored(dealt, "group-blocks").hint("merge"), "doc_id").dropDuplicates(["doc_id"]).mapInPandas(
         shingles, "rep long, root long, own int, blocks int, grams binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     tasks = sets.select("rep", "root", "own", "grams", other).select(
