@@ -35,19 +35,19 @@ BASE = (LicenseRule("mit", "mit license", "mit license", 0.9, True),
 
 # Label, keyword and name (a regular expression over lower-case words) of each license.
 NAMES = """
-agpl-3.0; affero; (?:gnu )?affero general public license(?: version| v)? 3
-agpl-1.0; affero; affero general public license(?: version| v)? 1
-lgpl-2.1; lesser; (?:gnu )?lesser general public license(?: version| v)? 2 1
-lgpl-3.0; lesser; (?:gnu )?lesser general public license(?: version| v)? 3
-lgpl-2.0; library general; (?:gnu )?library general public license(?: version| v)? 2
-gpl-1.0; general public; (?:gnu )?general public license(?: version| v)? 1
-gpl-2.0; general public; (?:gnu )?general public license(?: version| v)? 2
-gpl-3.0; general public; (?:gnu )?general public license(?: version| v)? 3
-gfdl-1.3; free documentation; (?:gnu )?free documentation license(?: version| v)? 1 3
-gfdl-1.2; free documentation; (?:gnu )?free documentation license(?: version| v)? 1 2
-apache-2.0; apache; apache (?:software )?license(?: version| v)? 2(?: 0)?
-apache-1.1; apache; apache (?:software )?license(?: version| v)? 1 1
-apache-1.0; apache; apache (?:software )?license(?: version| v)? 1 0
+agpl-3.0; affero; (?:gnu )?affero general public license(?: version)? v?3
+agpl-1.0; affero; affero general public license(?: version)? v?1
+lgpl-2.1; lesser; (?:gnu )?lesser general public license(?: version)? v?2 1
+lgpl-3.0; lesser; (?:gnu )?lesser general public license(?: version)? v?3
+lgpl-2.0; library general; (?:gnu )?library general public license(?: version)? v?2
+gpl-1.0; general public; (?:gnu )?general public license(?: version)? v?1
+gpl-2.0; general public; (?:gnu )?general public license(?: version)? v?2
+gpl-3.0; general public; (?:gnu )?general public license(?: version)? v?3
+gfdl-1.3; free documentation; (?:gnu )?free documentation license(?: version)? v?1 3
+gfdl-1.2; free documentation; (?:gnu )?free documentation license(?: version)? v?1 2
+apache-2.0; apache; apache (?:software )?license(?: version)? v?2(?: 0)?
+apache-1.1; apache; apache (?:software )?license(?: version)? v?1 1
+apache-1.0; apache; apache (?:software )?license(?: version)? v?1 0
 mit-0; mit no; mit no attribution
 mit; mit; (?:expat|mit x11|x11 mit)
 x11; x11; x11
@@ -56,14 +56,14 @@ bsd-3-clause; bsd; (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd
 bsd-4-clause; bsd; (?:original bsd|bsd 4 clause|4 clause bsd)
 0bsd; bsd; (?:zero clause bsd|bsd zero clause|0bsd)
 isc; isc; isc
-mpl-1.0; mozilla; mozilla public license(?: version| v)? 1 0
-mpl-1.1; mozilla; mozilla public license(?: version| v)? 1 1
-mpl-2.0; mozilla; mozilla public license(?: version| v)? 2 0
-epl-1.0; eclipse; eclipse public license(?: version| v)? 1 0
-epl-2.0; eclipse; eclipse public license(?: version| v)? 2 0
-cpl-1.0; common public; common public license(?: version| v)? 1 0
-cddl-1.0; common development; common development and distribution license(?: version| v)? 1 0
-cddl-1.1; common development; common development and distribution license(?: version| v)? 1 1
+mpl-1.0; mozilla; mozilla public license(?: version)? v?1 0
+mpl-1.1; mozilla; mozilla public license(?: version)? v?1 1
+mpl-2.0; mozilla; mozilla public license(?: version)? v?2 0
+epl-1.0; eclipse; eclipse public license(?: version)? v?1 0
+epl-2.0; eclipse; eclipse public license(?: version)? v?2 0
+cpl-1.0; common public; common public license(?: version)? v?1 0
+cddl-1.0; common development; common development and distribution license(?: version)? v?1 0
+cddl-1.1; common development; common development and distribution license(?: version)? v?1 1
 cc0-1.0; cc0; (?:creative commons )?cc0(?: 1 0)?(?: universal)?
 cc-by-4.0; creative commons; creative commons attribution 4 0(?: international)?
 cc-by-3.0; creative commons; creative commons attribution 3 0(?: unported)?
@@ -77,34 +77,34 @@ unlicense; unlicense; (?:the )?unlicense
 wtfpl; wtfpl; wtfpl(?: version 2| v2)?
 zlib; zlib; (?:zlib|zlib libpng)
 libpng; libpng; libpng
-artistic-1.0; artistic; artistic license(?: version| v)? 1 0
-artistic-2.0; artistic; artistic license(?: version| v)? 2 0
-bsl-1.0; boost; boost software license(?: version| v)? 1 0
-python-2.0; python; python (?:software foundation )?license(?: version| v)? 2
-ofl-1.1; open font; (?:sil )?open font license(?: version| v)? 1 1
-eupl-1.1; european union; european union public licen[cs]e(?: version| v)? 1 1
-eupl-1.2; european union; european union public licen[cs]e(?: version| v)? 1 2
-osl-3.0; open software; open software license(?: version| v)? 3 0
-afl-3.0; academic free; academic free license(?: version| v)? 3 0
-ecl-2.0; educational; educational community license(?: version| v)? 2 0
+artistic-1.0; artistic; artistic license(?: version)? v?1 0
+artistic-2.0; artistic; artistic license(?: version)? v?2 0
+bsl-1.0; boost; boost software license(?: version)? v?1 0
+python-2.0; python; python (?:software foundation )?license(?: version)? v?2
+ofl-1.1; open font; (?:sil )?open font license(?: version)? v?1 1
+eupl-1.1; european union; european union public licen[cs]e(?: version)? v?1 1
+eupl-1.2; european union; european union public licen[cs]e(?: version)? v?1 2
+osl-3.0; open software; open software license(?: version)? v?3 0
+afl-3.0; academic free; academic free license(?: version)? v?3 0
+ecl-2.0; educational; educational community license(?: version)? v?2 0
 ms-pl; microsoft; microsoft public
 ms-rl; microsoft; microsoft reciprocal
 ncsa; illinois; university of illinois ncsa open source
 postgresql; postgresql; postgresql
-php-3.01; php; php license(?: version| v)? 3 01
+php-3.01; php; php license(?: version)? v?3 01
 ruby; ruby; ruby
 openssl; openssl; openssl
-upl-1.0; universal permissive; universal permissive license(?: version| v)? 1 0
+upl-1.0; universal permissive; universal permissive license(?: version)? v?1 0
 w3c; w3c; w3c software(?: notice and)?
-odbl-1.0; open database; (?:odc )?open database license(?: version| v)? 1 0
-odc-by-1.0; open data commons; open data commons attribution license(?: version| v)? 1 0
-pddl-1.0; public domain dedication; (?:odc )?public domain dedication and license(?: version| v)? 1 0
-mulan-psl-2.0; mulan; mulan permissive software license(?: version| v)? 2
-blueoak-1.0.0; blue oak; blue oak model license(?: version| v)? 1 0 0
-busl-1.1; business source; business source license(?: version| v)? 1 1
-sspl-1.0; server side; server side public license(?: version| v)? 1
-elastic-2.0; elastic; elastic license(?: version| v)? 2 0
-qpl-1.0; q public; q public license(?: version| v)? 1 0
+odbl-1.0; open database; (?:odc )?open database license(?: version)? v?1 0
+odc-by-1.0; open data commons; open data commons attribution license(?: version)? v?1 0
+pddl-1.0; public domain dedication; (?:odc )?public domain dedication and license(?: version)? v?1 0
+mulan-psl-2.0; mulan; mulan permissive software license(?: version)? v?2
+blueoak-1.0.0; blue oak; blue oak model license(?: version)? v?1 0 0
+busl-1.1; business source; business source license(?: version)? v?1 1
+sspl-1.0; server side; server side public license(?: version)? v?1
+elastic-2.0; elastic; elastic license(?: version)? v?2 0
+qpl-1.0; q public; q public license(?: version)? v?1 0
 sleepycat; sleepycat; sleepycat
 vim; vim; vim
 curl; curl; curl

@@ -207,7 +207,7 @@ def mixed_blocks(docs: DataFrame, **settings) -> DataFrame:
     blocks = (pieces.groupBy("source_no", "block")
               .agg(F.first("source").alias("source"), parts.alias("parts"), F.sum("words").alias("words"))
               .select("source_no", "block", "source", F.col("parts.doc_id").alias("doc_ids"), "words",
-                      F.array_join("parts.text", "").alias("text")))
+                      F.array_join("parts.text", "\n").alias("text")))  # a block holds one piece of a document
     return slots.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "words", "text")
 
 

@@ -178,7 +178,8 @@ def count_tokens(docs: DataFrame, ranks: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     trees.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     made = F.pandas_udf(trees, "n_tokens long, tree_chars array<long>, tree_tokens array<long>")
-    return docs.withColumn("_tree", made("text")).select(*[docs[c] for c in docs.columns], "_tree.*")
+    name = "_tree" + "_" * max(map(len, docs.columns))  # no column of the table has this name
+    return docs.select("*", made("text").alias(name)).select(*docs.columns, f"{name}.*")
 
 
 def recount_edits(counted: DataFrame, ranks: str) -> DataFrame:
