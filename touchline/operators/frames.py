@@ -131,12 +131,13 @@ def slot_columns(slots: int) -> list[str]:
 def player_slots(frame_table_df: DataFrame, slots: int) -> DataFrame:
     """Spread the ordered player list over ``slots`` numbered column groups.
 
-    Missing players pad with nulls; players beyond the cap are left out of the
-    slots but still counted in ``player_count``.
+    Missing players pad with nulls; a line with more players than slots is an error.
     """
+    fits = F.coalesce(F.size("players"), F.lit(0)) <= slots
+    listed = F.when(fits, F.col("players")).otherwise(F.raise_error(F.lit(f"a line holds more than {slots} players")))
     cols = []
     for i in range(slots):
-        p = F.get(F.col("players"), i)
+        p = F.get(listed, i)
         for f in SLOT_FIELDS:
             cols.append(p[f].alias(f"player_{i:02d}_{f}"))
     return frame_table_df.select(*[c for c in frame_table_df.columns if c != "players"], *cols)

@@ -55,7 +55,7 @@ def pre_training_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Every frame line of paired matches labelled with its nearest event type, stored by match."""
     from touchline.sources import store
 
-    out = output_dir or store.work_path(spark, "stages")
+    out = output_dir or store.data_work_path(spark, data_dir, "stages")
     store.write_partitioned(stages.labels(spark, data_dir), f"{out}/pre_training", ["match_id"])
     matches = tables.match_events(spark, data_dir).select("match_id").distinct()
     return stored_labels(spark, out).join(matches, "match_id", "left_semi").select(
@@ -206,7 +206,7 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     from touchline.plans.profiling import summarize_join
     from touchline.sources import store
 
-    out = output_dir or store.work_path(spark, "stages")
+    out = output_dir or store.data_work_path(spark, data_dir, "stages")
     frames = _only(stages.lines(spark, data_dir), match_ids)
     events = _only(tables.match_events(spark, data_dir), match_ids)
     large = split_periods.find_large_periods(frames)
@@ -248,7 +248,7 @@ def refresh_match_outputs(spark: SparkSession, data_dir: str, match_ids=None,
     """Rebuild master and pre-training partitions of chosen matches (all paired ones by default)."""
     from touchline.sources import store
 
-    out = output_dir or store.work_path(spark, "stages")
+    out = output_dir or store.data_work_path(spark, data_dir, "stages")
     if match_ids is None:
         match_ids = [r[0] for r in tables.match_events(spark, data_dir).select("match_id").distinct().collect()]
     build_outputs(spark, data_dir, out, match_ids)

@@ -42,7 +42,8 @@ PREDICTION_COLUMNS = ["match_id", "period", "frame", "model", "class_id", "time_
                       "score"]
 
 
-def prediction_frame(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
+def prediction_frame(spark: SparkSession, data_dir: str, min_rows: int | None = None,
+                     model: str | None = None) -> DataFrame:
     """Every score row with its line's video time, the match's split and the truth.
 
     Score rows travel with the frame lines and events through the single
@@ -53,6 +54,8 @@ def prediction_frame(spark: SparkSession, data_dir: str, min_rows: int | None =
     from touchline.operators import align
 
     scores = tables.frame_scores(spark, data_dir)
+    if model is not None:  # before any shuffle
+        scores = scores.where(F.col("model") == model)
     large = stages.large_periods(spark, data_dir, min_rows)
     if large is None:
         aligned = align.aligned_rows(stages.lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
@@ -77,14 +80,14 @@ def pass_predictions(spark: SparkSession, data_dir: str, min_rows: int | None =
     """Pass-model rows of the prediction frame, stored once for the several passes over them."""
     from touchline.sources import store
 
-    return store.cut_lineage(prediction_frame(spark, data_dir, min_rows).where(F.col("model") == "pass"))
+    return store.cut_lineage(prediction_frame(spark, data_dir, min_rows, "pass"))
 
 
 def event_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-model rows of the prediction frame, stored once for the several passes over them."""
     from touchline.sources import store
 
-    return store.cut_lineage(prediction_frame(spark, data_dir).where(F.col("model") == "event"))
+    return store.cut_lineage(prediction_frame(spark, data_dir, model="event"))
 
 
 # ------------------------------------------------------------ frame-level

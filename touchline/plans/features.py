@@ -237,7 +237,7 @@ def build_frame_table_stored(spark: SparkSession, data_dir: str, output_dir: str
     """The frame table written partitioned by match and read back."""
     from touchline.sources import store
 
-    path = output_dir or store.work_path(spark, "stages", "frame_table")
+    path = output_dir or store.data_work_path(spark, data_dir, "stages", "frame_table")
     table = stages.frame_table(spark, data_dir).select(*FRAME_TABLE_COLUMNS)
     store.write_partitioned(table, path, ["match_id"], replace="all")
     schema = table.select(*[c for c in FRAME_TABLE_COLUMNS if c != "match_id"], "match_id").schema
@@ -251,7 +251,7 @@ def split_table_io(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     from touchline.sources import store
 
-    path = output_dir or store.work_path(spark, "stages", "training_splits")
+    path = output_dir or store.data_work_path(spark, data_dir, "stages", "training_splits")
     table = training_table(spark, data_dir).where(F.col("data_split").isin(SPLITS))
     store.write_partitioned(table, path, ["data_split"], replace="all")
     stored = read_split(spark, path, None, table.schema)

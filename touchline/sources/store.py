@@ -27,6 +27,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base_dir(spark), LIBRARY_FOLDER, *parts])
 
 
+def data_work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Work folder for what is made from one data folder, so that results of two folders never mix."""
+    import hashlib
+
+    return work_path(spark, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], replace: str = "dynamic") -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
@@ -42,10 +49,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], r
      .partitionBy(*partition_cols).parquet(path))
 
 
-
-
-
-
 def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Store ``df`` once so that several readers share it and lost executors recompute nothing.
 
