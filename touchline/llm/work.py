@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 
 from touchline.sources.store import work_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then start from files that outlive a lost executor, and the
-    planner knows their real size when it chooses a join.
+    planner knows their real size when it chooses a join.  The shuffle files of
+    the write are of no more use afterwards and are removed at once.
     """
     spark = df.sparkSession
     path = work_path(spark, "corpus", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
