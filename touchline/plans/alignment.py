@@ -199,8 +199,10 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the master table, its join summary and the pre-training table, partitioned by match.
 
     With ``match_ids`` only those matches are read (the filter reaches the
-    scans) and only their partitions are replaced; other matches' files are
-    not touched.  Rerunning after an interruption rewrites the same partitions.
+    scans) and only their partitions are replaced, by empty ones where a match
+    has no rows any more; other matches' files are not touched.  Without, whole
+    tables are replaced.  Rerunning after an interruption rewrites the same
+    partitions.
     """
     from touchline.operators import split_periods
     from touchline.plans.profiling import summarize_join
@@ -210,19 +212,28 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     frames = _only(stages.lines(spark, data_dir), match_ids)
     events = _only(tables.match_events(spark, data_dir), match_ids)
     large = split_periods.find_large_periods(frames)
+    replace = "all" if match_ids is None else "dynamic"
+
+    def write(df: DataFrame, name: str) -> None:
+        store.write_partitioned(df, f"{out}/{name}", ["match_id"], replace)
+        store.empty_partitions(df, f"{out}/{name}", "match_id", unpaired)
+
+    unpaired = []
+    if match_ids is not None:
+        paired = align.paired_lines(frames.select("match_id"), events).distinct()
+        unpaired = sorted(set(match_ids) - {row.match_id for row in paired.collect()})
     master = split_periods.master_table(frames, tables.tracking_headers(spark, data_dir), events, large)
-    store.write_partitioned(master.drop("match_clock", "whole_second", "rank_in_second"), f"{out}/master",
-                            ["match_id"])
+    write(master.drop("match_clock", "whole_second", "rank_in_second"), "master")
     stored = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
     stored = _only(stored, match_ids)
     summary = summarize_join(stored, events)
-    store.write_partitioned(summary, f"{out}/join_summary", ["match_id"])
+    write(summary, "join_summary")
     store.write_report(spark.read.schema(SUMMARY_SCHEMA).parquet(f"{out}/join_summary"), f"{out}/join_summary_csv",
                        "csv")
     if with_labels:
         labels = split_periods.label_frames(stored, large).select("match_id", "line_no", "period", "frame",
                                                                   "video_time", "event_label")
-        store.write_partitioned(labels, f"{out}/pre_training", ["match_id"])
+        write(labels, "pre_training")
     return out
 
 
@@ -245,21 +256,21 @@ def master_join_stored(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def refresh_match_outputs(spark: SparkSession, data_dir: str, match_ids=None,
                           output_dir: str | None = None) -> DataFrame:
-    """Rebuild master and pre-training partitions of chosen matches (all paired ones by default)."""
+    """Rebuild the stored master and pre-training rows of chosen matches (of every match by default) and count them.
+
+    A chosen match that lost its events or frames ends without stored rows.
+    """
     from touchline.sources import store
 
     out = output_dir or store.data_work_path(spark, data_dir, "stages")
-    if match_ids is None:
-        match_ids = [r[0] for r in tables.match_events(spark, data_dir).select("match_id").distinct().collect()]
     build_outputs(spark, data_dir, out, match_ids)
-    ids = spark.createDataFrame([(m,) for m in match_ids], "match_id string")
-    master_rows = _only(stored_master(spark, out), match_ids).groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("master_rows"))
-    label_rows = _only(stored_labels(spark, out), match_ids).groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("labelled_rows"))
-    return ids.join(master_rows, "match_id", "left").join(label_rows, "match_id", "left").select(
-        "match_id", F.coalesce(F.col("master_rows"), F.lit(0)).cast("bigint").alias("master_rows"),
-        F.coalesce(F.col("labelled_rows"), F.lit(0)).cast("bigint").alias("labelled_rows"))
+    ids = (tables.match_events(spark, data_dir).select("match_id").distinct() if match_ids is None
+           else spark.createDataFrame([(m,) for m in match_ids], "match_id string"))
+    counts = [_only(rows, match_ids).groupBy("match_id").agg(F.count(F.lit(1)).alias(name))
+              for rows, name in ((stored_master(spark, out), "master_rows"), (stored_labels(spark, out), "labelled_rows"))]
+    return ids.join(counts[0], "match_id", "left").join(counts[1], "match_id", "left").select(
+        "match_id", *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+                      for name in ("master_rows", "labelled_rows")])
 
 
 def wide_master_view(spark: SparkSession, data_dir: str) -> DataFrame:

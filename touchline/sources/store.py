@@ -49,6 +49,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], r
      .partitionBy(*partition_cols).parquet(path))
 
 
+def empty_partitions(df: DataFrame, path: str, partition_col: str, values: Sequence[str]) -> None:
+    """Replace the partitions of ``values`` by empty files with the columns of ``df``.
+
+    A dynamic overwrite leaves a partition alone when there are no new rows for it.
+    """
+    nothing = df.sparkSession.createDataFrame([], df.drop(partition_col).schema).coalesce(1)
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={escape(value)}")
+
+
 def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Store ``df`` once so that several readers share it and lost executors recompute nothing.
 
