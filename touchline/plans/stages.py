@@ -28,25 +28,15 @@ def clocked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.tracking_clock(lines(spark, data_dir), tables.tracking_headers(spark, data_dir))
 
 
-
-
-_LARGE_PERIODS: dict = {}
-
-
 def large_periods(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame | None:
     """Periods too large for one task, or None (the usual case); decided from a count per period.
 
-    The decision only picks between two plans that give the same rows, so it
-    is remembered per session and data folder instead of recounted by every
-    stage of a query.
+    The lines are counted at each call, so the plan follows data that grows.
     """
     from touchline.operators import split_periods
 
     rows = split_periods.LARGE_PERIOD_ROWS if min_rows is None else min_rows
-    key = (id(spark), data_dir, rows)
-    if key not in _LARGE_PERIODS:
-        _LARGE_PERIODS[key] = split_periods.find_large_periods(tables.tracking_frames(spark, data_dir), rows)
-    return _LARGE_PERIODS[key]
+    return split_periods.find_large_periods(tables.tracking_frames(spark, data_dir), rows)
 
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
