@@ -77,9 +77,14 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
             .mapInPandas(place, "file string, split long, value binary, at long"))
 
 
+def _head(value: Column) -> Column:
+    """Bytes before the first empty line, however far away it is."""
+    return F.substring_index(value.cast("string"), CRLF + CRLF, 1).cast("binary")
+
+
 def _header(value: Column, name: str) -> Column:
     """Value of a header field in the bytes before the first empty line; null where it is missing."""
-    head = F.substring_index(F.decode(F.substring(value, 1, 8192), "ISO-8859-1"), CRLF + CRLF, 1)
+    head = F.decode(_head(value), "ISO-8859-1")
     found = F.regexp_extract(F.concat(F.lit(CRLF), head), rf"(?i)\r\n{name}:[ \t]*([^\r]*)", 1)
     return F.when(found != "", found)
 
@@ -121,7 +126,7 @@ def read_archives(spark: SparkSession, path: str, payload: str = "payload") -> D
     # one row per split of a file; what precedes the first opening text has length 0, hence the shift
     bases = stored(sizes.select("file", "split", (F.coalesce(F.sum("bytes").over(earlier), F.lit(0)) - len(MAGIC))
                                 .alias("base")), "splits")
-    body = F.locate(CRLF + CRLF, F.decode(F.substring("value", 1, 8192), "ISO-8859-1")) + 3
+    body = F.octet_length(_head(F.col("value"))) + len(CRLF + CRLF)
     length = F.expr("try_cast(content_length as bigint)")
     placed = (pieces.join(bases, ["file", "split"]).withColumn("offset", F.col("base") + F.col("at"))
               .where("offset >= 0").drop("base", "at", "split")
