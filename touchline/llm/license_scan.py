@@ -109,16 +109,89 @@ sleepycat; sleepycat; sleepycat
 vim; vim; vim
 curl; curl; curl
 """.strip().splitlines()
+
+# Short names of the same licenses, in the same form.  Those without a version stand for any version not listed.
+SHORT_NAMES = """
+agpl-3.0; agpl; (?:gnu )?agpl(?: version)? ?v?3(?: 0)?
+agpl-1.0; agpl; (?:gnu )?agpl(?: version)? ?v?1(?: 0)?
+agpl; agpl; (?:gnu )?agpl
+lgpl-2.0; lgpl; (?:gnu )?lgpl(?: version)? ?v?2(?: 0)?
+lgpl-2.1; lgpl; (?:gnu )?lgpl(?: version)? ?v?2 1
+lgpl-3.0; lgpl; (?:gnu )?lgpl(?: version)? ?v?3(?: 0)?
+lgpl; lgpl; (?:gnu )?lgpl
+gpl-1.0; gpl; (?:gnu )?gpl(?: version)? ?v?1(?: 0)?
+gpl-2.0; gpl; (?:gnu )?gpl(?: version)? ?v?2(?: 0)?
+gpl-3.0; gpl; (?:gnu )?gpl(?: version)? ?v?3(?: 0)?
+gpl; gpl; (?:gnu )?gpl
+gfdl-1.2; fdl; (?:gnu )?g?fdl(?: version)? ?v?1 2
+gfdl-1.3; fdl; (?:gnu )?g?fdl(?: version)? ?v?1 3
+apache-2.0; apache; apache(?: version)? ?v?2(?: 0)?
+apache-1.1; apache; apache(?: version)? ?v?1 1
+apache-1.0; apache; apache(?: version)? ?v?1 0
+apache; apache; apache
+mit-0; mit 0; mit 0
+mit; mit; mit
+mit; expat; expat
+bsd-2-clause; bsd; bsd 2
+bsd-3-clause; bsd; bsd 3
+bsd-4-clause; bsd; bsd 4
+bsd; bsd; bsd
+mpl-1.0; mpl; mpl(?: version)? ?v?1 0
+mpl-1.1; mpl; mpl(?: version)? ?v?1 1
+mpl-2.0; mpl; mpl(?: version)? ?v?2(?: 0)?
+mpl; mpl; mpl
+epl-1.0; epl; epl(?: version)? ?v?1(?: 0)?
+epl-2.0; epl; epl(?: version)? ?v?2(?: 0)?
+cpl-1.0; cpl; cpl(?: version)? ?v?1(?: 0)?
+cddl-1.0; cddl; cddl(?: version)? ?v?1(?: 0)?
+cddl-1.1; cddl; cddl(?: version)? ?v?1 1
+cc-by-4.0; cc by; cc by v?4(?: 0)?(?: international)?
+cc-by-3.0; cc by; cc by v?3(?: 0)?(?: unported)?
+cc-by; cc by; cc by
+cc-by-sa-4.0; cc by sa; cc by sa v?4(?: 0)?(?: international)?
+cc-by-sa-3.0; cc by sa; cc by sa v?3(?: 0)?(?: unported)?
+cc-by-sa; cc by sa; cc by sa
+cc-by-nc-4.0; cc by nc; cc by nc v?4(?: 0)?(?: international)?
+cc-by-nc; cc by nc; cc by nc
+cc-by-nc-sa-4.0; cc by nc sa; cc by nc sa v?4(?: 0)?(?: international)?
+cc-by-nc-sa; cc by nc sa; cc by nc sa
+cc-by-nd-4.0; cc by nd; cc by nd v?4(?: 0)?(?: international)?
+cc-by-nd; cc by nd; cc by nd
+cc-by-nc-nd-4.0; cc by nc nd; cc by nc nd v?4(?: 0)?(?: international)?
+cc-by-nc-nd; cc by nc nd; cc by nc nd
+artistic-1.0; artistic; artistic v?1(?: 0)?
+artistic-2.0; artistic; artistic v?2(?: 0)?
+bsl-1.0; boost; boost(?: software)?(?: v?1 0)?
+python-2.0; psf; psf(?: v?2(?: 0)?)?
+ofl-1.1; ofl; (?:sil )?ofl(?: version)? ?v?1 1
+eupl-1.1; eupl; eupl(?: version)? ?v?1 1
+eupl-1.2; eupl; eupl(?: version)? ?v?1 2
+osl-3.0; osl; osl(?: version)? ?v?3(?: 0)?
+afl-3.0; afl; afl(?: version)? ?v?3(?: 0)?
+ecl-2.0; ecl; ecl(?: version)? ?v?2(?: 0)?
+ms-pl; ms pl; ms pl
+ms-rl; ms rl; ms rl
+ncsa; ncsa; ncsa
+upl-1.0; upl; upl(?: version)? ?v?1(?: 0)?
+odbl-1.0; odbl; (?:odc )?odbl(?: v?1(?: 0)?)?
+odc-by-1.0; odc by; odc by(?: v?1(?: 0)?)?
+pddl-1.0; pddl; (?:odc )?pddl(?: v?1(?: 0)?)?
+mulan-psl-2.0; mulan; mulan psl ?v?2(?: 0)?
+blueoak-1.0.0; blue oak; blue oak(?: 1 0 0)?
+busl-1.1; busl; busl(?: v?1 1)?
+sspl-1.0; sspl; sspl(?: v?1(?: 0)?)?
+elastic-2.0; elastic; elastic v?2(?: 0)?
+""".strip().splitlines()
 LICENSE = r"(?: open source)?(?: licen[cs]e)?"
 
 
 def signature_rules() -> tuple[LicenseRule, ...]:
     """Rules in order of priority: base phrases, then five forms of each license, the most telling form first."""
     rules = list(BASE)
-    known = [tuple(map(str.strip, line.split(";"))) for line in NAMES]
+    known = [tuple(map(str.strip, line.split(";"))) for line in NAMES + SHORT_NAMES]
     for label, keyword, name in known:
         rules.append(LicenseRule(label, keyword, rf"licen[cs]ed under (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 1.0))
-    for label, keyword, name in known:
+    for label in dict.fromkeys(label for label, _, _ in known):
         tag = label.replace("-", " ").replace(".", " ")
         rules.append(LicenseRule(label, "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 1.0))
     for label, keyword, name in known:
