@@ -18,6 +18,7 @@ from touchline.sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+OFFERED = "(?:released|distributed|available|published|covered|governed)"
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,12 @@ class LicenseRule:
     pattern: str
     score: float
     base: bool = False  # base rules always report every place
+    cue: str = ""  # an expression that the lower-case text matches wherever the rule does; an empty one fits any text
 
 
-BASE = (LicenseRule("mit", "mit license", "mit license", 0.9, True),
-        LicenseRule("apache", "apache license", "apache license", 0.9, True),
-        LicenseRule("gpl", "general public license", "general public license", 0.9, True))
+BASE = (LicenseRule("mit", "mit license", "mit license", 0.9, True, "licen"),
+        LicenseRule("apache", "apache license", "apache license", 0.9, True, "licen"),
+        LicenseRule("gpl", "general public license", "general public license", 0.9, True, "licen"))
 
 # Label, keyword and name (a regular expression over lower-case words) of each license.
 NAMES = """
@@ -190,18 +192,19 @@ def signature_rules() -> tuple[LicenseRule, ...]:
     rules = list(BASE)
     known = [tuple(map(str.strip, line.split(";"))) for line in NAMES + SHORT_NAMES]
     for label, keyword, name in known:
-        rules.append(LicenseRule(label, keyword, rf"licen[cs]ed under (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 1.0))
+        rules.append(LicenseRule(label, keyword, rf"licen[cs]ed under (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 1.0,
+                                 cue="licen"))
     for label in dict.fromkeys(label for label, _, _ in known):
         tag = label.replace("-", " ").replace(".", " ")
-        rules.append(LicenseRule(label, "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 1.0))
+        rules.append(LicenseRule(label, "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 1.0, cue="licen"))
     for label, keyword, name in known:
-        rules.append(LicenseRule(label, keyword, rf"(?:released|distributed|available|published|covered|governed) (?:under|by) "
-                                                 rf"(?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 0.95))
+        rules.append(LicenseRule(label, keyword, rf"{OFFERED} (?:under|by) (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 0.95,
+                                 cue=f"{OFFERED}{GAP}(?:under|by)"))
     for label, keyword, name in known:
         licensed = name if "licen" in name else rf"{name}(?: open source)? licen[cs]e"
-        rules.append(LicenseRule(label, keyword, licensed, 0.8))
+        rules.append(LicenseRule(label, keyword, licensed, 0.8, cue="licen"))
     for label, keyword, name in known:
-        rules.append(LicenseRule(label, keyword, rf"licen[cs]e (?:is )?(?:the )?{name}", 0.7))
+        rules.append(LicenseRule(label, keyword, rf"licen[cs]e (?:is )?(?:the )?{name}", 0.7, cue="licen"))
     return tuple(rules)
 
 
@@ -215,8 +218,9 @@ def find_licenses(docs: DataFrame, rules: tuple[LicenseRule, ...] | None = None)
     table = docs.sparkSession.createDataFrame(
         [(i, r.label, r.keyword, rf"(?<![^ ]){r.pattern}(?![^ ])", r.score, r.base) for i, r in enumerate(rules)],
         "rule_no int, label string, keyword string, pattern string, score double, base boolean")
+    cues = "|".join(sorted({r.cue for r in rules}))
     plain = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.lower("text").alias("low"))
-             .where(F.contains("low", F.lit("licen")))  # every expression holds this word, except after a name
+             .where(F.rlike("low", F.lit(cues)))
              .select("doc_id", "text_key", F.trim(F.regexp_replace("low", GAP, " ")).alias("plain")).distinct())
     keywords = F.array_compact(F.array(*[F.when(F.contains("plain", F.lit(k)), k) for k in sorted({r.keyword for r in rules})]))
     tried = (plain.select("*", F.explode(keywords).alias("keyword")).join(F.broadcast(table), "keyword")
