@@ -2,7 +2,8 @@
 
 Markup is stripped to one line per block.  Text lengths are summed over a
 sliding window of lines; where the sum surges an article begins, where it
-dives to nothing the article ends, and everything between is kept.
+dives to nothing the article ends, and everything between is kept.  Where a
+page marks its article itself, the marks count more than the lengths.
 """
 
 from __future__ import annotations
@@ -38,19 +39,22 @@ NOISE = re.compile(  # class names, ids and roles of page furniture, alone or wi
     re.I)
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page outside its furniture: text, length of the text outside links, whether it is a heading."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> list[tuple[str, int, bool, bool, bool]]:
+    """Lines of a page outside its furniture: text, length of the text outside links, and whether the line is a
+    heading, stands in an article element and stands in a main element.
+    """
+    lines: list[tuple[str, int, bool, bool, bool]] = []
     text: list[str] = []
     linked: list[str] = []
-    skipped, depth, inside_article, in_link, heading, at = "", 0, 0, False, False, 0
+    skipped, depth, in_link, heading, at = "", 0, False, False, 0
+    inside = {"article": 0, "main": 0}
     lowered = html.lower()
 
     def end_line() -> None:
         line = " ".join(unescape("".join(text)).split())
         if line:
             links = len(" ".join(unescape("".join(linked)).split()))
-            lines.append((line, len(line) - links, heading))
+            lines.append((line, len(line) - links, heading, inside["article"] > 0, inside["main"] > 0))
         text.clear()
         linked.clear()
 
@@ -73,18 +77,18 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             heading = not ends and len(name) == 2 and name[0] == "h" and name[1].isdigit()
         elif name in ("br", "td", "th", "img"):
             add(" ")
-        if name in ("article", "main"):
-            inside_article = max(0, inside_article + (-1 if ends else 1))
+        if name in inside:
+            inside[name] = max(0, inside[name] + (-1 if ends else 1))
         elif name == "a":
             in_link = not ends
         if ends or not name or name in VOID or name in ("html", "body", "main"):
             continue
         words = [w for found in NAMES.findall(token["attributes"] or "") for w in "".join(found).split()]
-        furniture = name in ASIDE or name == "header" and not inside_article or any(map(NOISE.fullmatch, words))
+        furniture = name in ASIDE or name == "header" and not any(inside.values()) or any(map(NOISE.fullmatch, words))
         if furniture and lowered.find(f"</{name}", at) >= 0:  # without its end tag it would swallow the page
             skipped, depth = name, 1
             if name == "article":
-                inside_article -= 1
+                inside["article"] -= 1
     add(html[at:])
     end_line()
     return lines
@@ -94,10 +98,11 @@ def article_text(html: str | None) -> str:
     """Lines between each surge of text and the dive after it, joined by one line feed.
 
     Text in links does not count towards a surge, except in headings, so lists
-    of links fall away while links inside an article stay.
+    of links fall away while links inside an article stay.  An article element
+    is kept whole, and a main element from its first text to its last.
     """
     lines = page_lines(html or "")
-    weight = [len(text) if heading else own for text, own, heading in lines]
+    weight = [len(text) if heading else own for text, own, heading, _, _ in lines]
     stretches, start, gap = [], None, 0
     for i in range(len(lines)):
         if weight[i] > 0:
@@ -111,8 +116,12 @@ def article_text(html: str | None) -> str:
     if start is not None:
         stretches.append((start, last + 1))
     sizes = [sum(weight[a:b]) for a, b in stretches]
-    return "\n".join(text for (a, b), size in zip(stretches, sizes) if size >= SURGE_SHARE * max(sizes)
-                     for text, _, _ in lines[a:b])
+    kept = {i for (a, b), size in zip(stretches, sizes) if size >= SURGE_SHARE * max(sizes) for i in range(a, b)}
+    kept |= {i for i, (*_, in_article, _) in enumerate(lines) if in_article}
+    main = [i for i, (*_, in_article, in_main) in enumerate(lines) if in_main and (in_article or weight[i] > 0)]
+    if main:
+        kept |= {i for i in range(main[0], main[-1] + 1) if lines[i][-1]}
+    return "\n".join(lines[i][0] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
