@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.source_mix import WORD
 from touchline.llm.work import stored
 from touchline.sources.tables import read_table
 
 LEAST_WORDS = 50  # words of a repeated run that make it worth deleting
+BLANKS = " \t\n\x0b\x0c\r"  # what parts words
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -25,9 +27,8 @@ def line_table(docs: DataFrame) -> DataFrame:
     """
     lines = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    trimmed = F.trim(F.col("text"))
-    words = F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "))) + 1)
-    return lines.select("doc_id", "line", words.alias("words"), F.xxhash64(trimmed).alias("h1"),
+    trimmed = F.trim(F.col("text"), F.lit(BLANKS))
+    return lines.select("doc_id", "line", F.regexp_count("text", F.lit(WORD)).alias("words"), F.xxhash64(trimmed).alias("h1"),
                         F.xxhash64(F.lit(1), trimmed).alias("h2"))
 
 
