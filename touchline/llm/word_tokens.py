@@ -29,6 +29,17 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def distinct_words(texts: pa.Array, loose: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, the number of each word of all texts, and where each text starts among them, with the end.
+
+    A text that is empty or ``loose`` counts as one empty word.
+    """
+    words = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+    coded = words.flatten().dictionary_encode()
+    return (coded.dictionary, coded.indices.to_numpy().astype(np.int64),
+            words.offsets.to_numpy() - words.offsets[0].as_py())
+
+
 def joined_lists(table: pa.LargeListArray, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values of the lists that ``codes`` name, one after another, and where each group from ``starts`` begins."""
     sizes = np.diff(table.offsets.to_numpy())[codes]
@@ -65,13 +76,10 @@ class WordTokens:
         loose = pc.match_substring_regex(texts, LOOSE_BLANK)
         for token in self.special:
             loose = pc.or_(loose, pc.match_substring(texts, token))
-        words = pc.split_pattern(pc.if_else(loose, "", texts), " ")
-        starts = words.offsets.to_numpy() - words.offsets[0].as_py()
-        coded = words.flatten().dictionary_encode()
-        codes, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        known, codes, starts = distinct_words(texts, loose)
 
         # The first word of a text has no blank before it, so it is encoded by itself.
-        firsts = pc.if_else(loose, texts, pc.list_element(words, 0) if len(texts) else texts)
+        firsts = pc.if_else(loose, texts, known.take(pa.array(codes[starts[:-1]])))
         alone = [self.whole(text) for text in firsts.to_pylist()]
         codes[starts[:-1]] = len(known) + np.arange(len(texts))
         ids, ends = self.encode_words(known)
