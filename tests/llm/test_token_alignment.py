@@ -40,6 +40,7 @@ def plain_groups(texts):
 @pytest.mark.parametrize("merged", [64, 2])
 def test_links_equal_a_plain_count(spark, monkeypatch, merged):
     monkeypatch.setattr(token_alignment, "MERGED_RUNS", merged)
+    monkeypatch.setattr(token_alignment, "ALIGNED_WORDS", merged)
     rng = random.Random(1)
     words = ["sabre", "the", "The", "house", "Häuser", "12.5", "l'eau", "unbelievable", "xqzt", "漢字", "end.\nNext", "a\tb"]
     texts = [" ".join(rng.choice(words) for _ in range(rng.choice([1, 5, 60]))) for _ in range(80)]

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchline.llm.word_tokens import WordTokens
+from touchline.llm.word_tokens import WordTokens, text_slices
 from touchline.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1  # stands behind each document
 SHARD_TOKENS = 4_000_000  # tokens of documents that are indexed together
+BATCH_BYTES = 64_000_000  # text that is encoded at once
 QUERY_TERMS = 32  # a seed is looked up by its terms of the highest weight
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # the usual BM25 parameters
 
@@ -167,22 +168,22 @@ def pack_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
                 waiting.append((doc_id, ids[start:start + length], before + start, total))
             size = sum(length for _, _, length in last)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, BATCH_BYTES)):
             ids, starts = encoder.encode(batch.column("text"))
-            whole = []
+            long = []
             for doc_id, start, stop in zip(batch.column("doc_id").to_pylist(), starts[:-1], starts[1:]):
                 own = np.append(ids[start:stop], np.uint32(end_id)).astype("<u4")
                 alone = len(own) // window * window  # full windows of a long document need no neighbours
                 if alone:
-                    whole.append((doc_id, own[:alone], 0, len(own)))
+                    long.append((doc_id, own[:alone], 0, len(own)))
                 if alone < len(own):
                     waiting.append((doc_id, own[alone:], alone, len(own)))
                     size += len(own) - alone
                 if size >= SHARD_TOKENS:
                     documents = list(waiting)
                     yield rows(fill(documents), documents)
-            yield rows((s for i, d in enumerate(whole) for s in cut_sequences(
-                [(i, 0, len(d[1]))], [window] * (len(d[1]) // window))), whole)
+            yield rows((s for i, d in enumerate(long) for s in cut_sequences(
+                [(i, 0, len(d[1]))], [window] * (len(d[1]) // window))), long)
         if waiting:
             documents = list(waiting)
             yield rows(fill(documents), documents)

@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchline.llm.word_tokens import LOOSE_BLANK, WordTokens, distinct_words, joined_lists
+from touchline.llm.word_tokens import LOOSE_BLANK, WordTokens, distinct_words, joined_lists, text_slices
 from touchline.llm.work import stored
 from touchline.sources.tables import read_table
 
 RANGES = 16  # parts of the second vocabulary that are counted apart
 MERGED_RUNS = 64  # runs that one task merges
+RUN_BYTES = 16_000_000  # text of one run
+ALIGNED_WORDS = 50_000  # words that are Python objects at the same time
 HASHED_TEXTS = 500  # documents whose groups are written out at once
 
 
@@ -56,8 +58,14 @@ class WordLinks:
         self.piece_sizes = np.array([len(piece) for piece in self.pieces])
         self.width = len(self.first.sizes)  # a pair is numbered second id * width + first id
 
-    def align(self, words: list[str]) -> dict[str, np.ndarray | pa.Array]:
-        """For each word, with a blank before it: valid, tokens_a, tokens_b, ends (of its links), and all links' pairs and groups."""
+    def align(self, words: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """For each word, with a blank before it: valid, tokens_a, tokens_b, n_links, and the pairs and groups of all links."""
+        parts = [self.align_some(words.slice(low, ALIGNED_WORDS).to_pylist())
+                 for low in range(0, max(len(words), 1), ALIGNED_WORDS)]
+        return {name: pa.concat_arrays([part[name] for part in parts]) if name == "groups"
+                else np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+    def align_some(self, words: list[str]) -> dict[str, np.ndarray | pa.Array]:
         own_b = self.second.encode(words, num_threads=1)
         valid = np.array([b"".join([self.pieces[i] for i in ids]) == b" " + word.encode()
                           for word, ids in zip(words, own_b)], bool)
@@ -75,7 +83,7 @@ class WordLinks:
             return pc.binary_join(lists, ",")
 
         return {"valid": valid, "tokens_a": tokens_a, "tokens_b": tokens_b,
-                "ends": np.searchsorted(last_a, np.cumsum(tokens_a)), "pairs": b[last_b] * self.width + a[last_a],
+                "n_links": np.diff(np.searchsorted(last_a, np.cumsum(tokens_a)), prepend=0), "pairs": b[last_b] * self.width + a[last_a],
                 "groups": pc.binary_join_element_wise(listed(a, last_a), listed(b, last_b), "|")}
 
 
@@ -86,13 +94,13 @@ def aligned_batch(links: WordLinks, texts: pa.Array) -> tuple[pd.DataFrame, np.n
     words, codes, starts = distinct_words(texts, loose)
     whole = texts.filter(loose)  # these are aligned as if they were one word
     codes[starts[:-1][loose.to_numpy(zero_copy_only=False)]] = len(words) + np.arange(len(whole))
-    made = links.align(words.to_pylist() + whole.to_pylist())
+    made = links.align(pa.concat_arrays([words, whole]))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(values[codes])])[starts])
 
     bad = per_text(~made["valid"]) > 0
-    bounds = np.concatenate([[0], made["ends"]])
+    bounds = np.concatenate([[0], np.cumsum(made["n_links"])])
     kept = np.where(np.repeat(bad, np.diff(starts)), len(made["valid"]), codes)  # the last word of the table is empty
     table = pa.LargeListArray.from_arrays(np.append(bounds, bounds[-1]), made["pairs"])
     pairs, ends = joined_lists(table, kept, starts)
@@ -166,9 +174,7 @@ def link_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> tu
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = WordLinks(*shared.value)
         run = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, RUN_BYTES) if part.num_rows):
             counts, pairs, ends = aligned_batch(links, batch.column("text"))
             columns = {name: pa.array(counts[name], names.field(name).type) for name in counts}
             columns |= {"run": pa.array([run] * len(counts)), "place": pa.array(range(len(counts)), pa.int32()),

@@ -9,6 +9,7 @@ the words together again.  Texts with other blanks are encoded whole.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -29,6 +30,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def text_slices(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``most_bytes`` of its column ``text``, so that long texts don't add up."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(total // most_bytes)) + 1
+    for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        yield batch.slice(low, high - low)
+
+
 def distinct_words(texts: pa.Array, loose: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words, the number of each word of all texts, and where each text starts among them, with the end.
 
