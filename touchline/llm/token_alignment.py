@@ -20,7 +20,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.llm.word_tokens import LOOSE_BLANK, WordTokens, distinct_words, joined_lists, text_slices
-from touchline.llm.work import stored
+from touchline.llm.work import compressed, restored, stored
 from touchline.sources.tables import read_table
 
 RANGES = 16  # parts of the second vocabulary that are counted apart
@@ -38,15 +37,6 @@ ALIGNED_WORDS = 50_000  # words that are Python objects at the same time
 HASHED_TEXTS = 500  # documents whose groups are written out at once
 
 
-def compressed(values: np.ndarray) -> bytes:
-    """Ascending or small whole numbers as a zstd frame."""
-    return zstandard.compress(np.ascontiguousarray(values, "<i8").tobytes(), 1)
-
-
-def restored(frame: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(frame), "<i8")
-
-
 class WordLinks:
     """Tokens of both vocabularies for words and their links; a word has none where a vocabulary changes its bytes."""
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def compressed(values: np.ndarray) -> bytes:
+    """Whole numbers as a zstd frame."""
+    return zstandard.compress(np.ascontiguousarray(values, "<i8").tobytes(), 1)
+
+
+def restored(frame: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(frame), "<i8")
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Smallest member of the connected group of every node that ``edges`` (a, b) names: (node, root).
 
