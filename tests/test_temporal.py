@@ -129,3 +129,57 @@ def test_nearest_asof_matches_pandas(spark):
         pick = back.iloc[-1] if len(back) else cands[d == best].sort_values(["rt", "seq"]).iloc[0]
         assert got.loc[row.id, "seq"] == pick.seq
         assert abs(got.loc[row.id, "distance"] - best) < 1e-9
+
+
+def scored_run(n, seed, ramp=0.0):
+    """An unbroken run of candidates twice a second with scores made up at random."""
+    rng = np.random.default_rng(seed)
+    times = np.round(np.arange(n) * 0.5 + rng.integers(0, 3, n) * 0.1, 1)
+    scores = np.round(rng.random(n) * (1 - ramp) + ramp * np.arange(n) / n, 4)
+    return pd.DataFrame({"match_id": "m", "period": 1, "frame": range(n), "time_sec": times, "score": scores})
+
+
+def test_long_run_is_suppressed_in_segments(spark, monkeypatch):
+    rows = scored_run(100_000, 1)
+    settle_in_rounds = temporal.settle_in_rounds
+
+    def bounded(rows, keys, time_col, reach, settle):
+        def settle_few(pdf, first, last):
+            assert len(pdf) < 2000  # a segment and its surroundings, of a run of 100,000
+            return settle(pdf, first, last)
+        return settle_in_rounds(rows, keys, time_col, reach, settle_few)
+
+    monkeypatch.setattr(temporal, "settle_in_rounds", bounded)
+    kept = temporal.temporal_nms(spark.createDataFrame(rows), ["match_id", "period"], -1.0, 1.5).where("kept = 1")
+    want = temporal.greedy_suppression(*(rows[c].to_numpy(float) for c in ("time_sec", "score", "frame")), -1.0, 1.5)
+    assert {r.frame for r in kept.select("frame").collect()} == set(np.flatnonzero(want).tolist())
+
+
+def test_decisions_pass_through_many_segments(spark, monkeypatch):
+    monkeypatch.setattr(temporal, "SEGMENT_SEC", 10.0)
+    monkeypatch.setattr(temporal, "SIGHT", 2)
+    level = scored_run(150, 2).assign(score=0.5, period=2)  # each decision hangs on the one before it
+    rows = pd.concat([scored_run(150, 3, ramp=0.9), level])
+    found = temporal.temporal_nms(spark.createDataFrame(rows), ["match_id", "period"], 0.0, 1.0).where("kept = 1").collect()
+    for period, own in rows.groupby("period"):
+        assert {r.frame for r in found if r.period == period} == brute_nms(
+            list(own[["time_sec", "score", "frame"]].itertuples(index=False)), 0.0, 1.0)
+
+
+def test_matching_in_segments_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(temporal, "SEGMENT_SEC", 5.0)
+    monkeypatch.setattr(temporal, "SIGHT", 2)
+    rng = np.random.default_rng(4)
+    keys, grid = ["match_id", "period"], [(0.1, 1.0), (0.2, 1.0)]
+    det = pd.DataFrame([("m", p, t, 1.0, round(x * 0.7 + rng.integers(0, 4) * 0.1, 1), x)
+                        for p in (1, 2) for t, _ in grid for x in range(120)],
+                       columns=["match_id", "period", "threshold", "window_sec", "time_sec", "frame"])
+    truth = pd.DataFrame([("m", p, round(x * 0.8 + rng.integers(0, 5) * 0.1, 1)) for p in (1, 3) for x in range(100)],
+                         columns=["match_id", "period", "true_event_time"])
+    got = {(r.period, r.threshold): (r.true_events, r.detections, r.tp) for r in temporal.match_grid(
+        spark.createDataFrame(det), spark.createDataFrame(truth), keys, grid).collect()}
+    assert len(got) == 6
+    for (period, threshold), found in got.items():
+        own = det[(det.period == period) & (det.threshold == threshold)]
+        true = truth[truth.period == period].true_event_time.tolist()
+        assert found == (len(true), len(own), brute_match(list(zip(own.time_sec, own.frame)), true, 1.0))

@@ -2,22 +2,23 @@
 
 Clustering positive frames into true events is a sessionisation and stays in
 Spark (``lag`` and a running sum).  Greedy suppression and greedy matching
-depend on their own earlier decisions, so no window expresses them; they run
-per ``(match_id, period)`` group in pandas on the executors, over narrow rows
-that are already filtered.  A group is one period of one match, so its size
-does not grow with the number of matches.
+depend on their own earlier decisions, so no window expresses them.  They are
+settled in rounds over short segments of time: each segment also sees some rows
+beyond its borders and decides every row whose outcome doesn't hang on what
+lies out of sight.  Rows left open go into another round, which knows what the
+segments next to them have decided.  No task ever holds a whole period.
 """
 
 from __future__ import annotations
 
 import bisect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.constants import CLUSTER_GAP_SEC, MATCH_TOLERANCE_SEC
@@ -56,82 +57,122 @@ def cluster_true_events(positives: DataFrame, keys: Sequence[str], time_col: str
     ).drop("_start")
 
 
-RUNS_PER_GROUP = 512
+SEGMENT_SEC = 600.0  # time that one task settles at once
+SIGHT = 16  # a segment sees this many times the reach of a decision beyond its borders
+SLACK = 1e-6  # seconds; keeps rounding from hiding a neighbour behind the border of sight
 
 
-def independent_runs(df: DataFrame, keys: Sequence[str], time_col: str, gap: float,
-                     name: str = "_run", runs_per_group: int = RUNS_PER_GROUP) -> DataFrame:
-    """Group rows into packs of whole runs whose consecutive times are at most ``gap`` apart.
+def settle_in_rounds(rows: DataFrame, keys: Sequence[str], time_col: str, reach: float,
+                     settle: Callable[[pd.DataFrame, float, float], pd.DataFrame]) -> DataFrame:
+    """Settle every row of ``rows``, whose boolean column ``open`` tells what is left to do.
 
-    Rows of different runs are more than ``gap`` apart, so a step that only
-    relates rows within ``gap`` (suppression, matching) can process each pack
-    separately: groups stay bounded however long a period is, and packing
-    ``runs_per_group`` consecutive runs keeps the number of groups low.
+    ``settle`` gets the rows of a segment and its surroundings, with the first
+    and last time in sight, and closes the rows that it can decide.  A decision
+    depends on earlier ones within ``reach`` seconds.  Every round settles at
+    least the first open segment of a period; usually one round is enough.
     """
-    keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(time_col)
-    brk = F.coalesce((F.col(time_col) - F.lag(time_col).over(w) > F.lit(float(gap))).cast("int"), F.lit(1))
-    run_id = F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn(name, F.floor((run_id - 1) / F.lit(runs_per_group)).cast("long"))
+    from touchline.sources import store
+
+    keys, columns, schema = list(keys), rows.columns, rows.schema
+    sight = SIGHT * reach
+    width = max(SEGMENT_SEC, 4 * sight)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        segment = int(pdf["_segment"].iloc[0])
+        own = (pdf["_own"] == segment).to_numpy()
+        return settle(pdf[columns], segment * width - sight, (segment + 1) * width + sight)[own]
+
+    own = F.floor(F.col(time_col) / F.lit(width)).cast("long")
+    inside = F.col(time_col) - F.col("_own") * F.lit(width)
+    seen_by = F.array(F.col("_own"), F.when(inside <= sight, F.col("_own") - 1),
+                      F.when(inside >= width - sight, F.col("_own") + 1))
+    while True:
+        spread = rows.withColumn("_own", own).withColumn("_segment", F.explode(F.array_compact(seen_by)))
+        rows = store.cut_lineage(spread.groupBy(*keys, "_segment").applyInPandas(run, schema))
+        if rows.where("open").isEmpty():
+            return rows.drop("open")
 
 
 # ----------------------------------------------------------------- suppression
 
+UNDECIDED, KEPT, REMOVED = 0, 1, 2
 
-def greedy_suppression(times: np.ndarray, scores: np.ndarray, frames: np.ndarray, threshold: float,
-                       window_sec: float) -> np.ndarray:
-    """Kept flags of greedy non-maximum suppression in time.
 
-    Candidates have ``score > threshold`` and a time; best score first, then the
-    earlier time, then the lower frame.  A candidate is kept unless an already
-    kept one lies within ``window_sec`` (inclusive).  Suppressed rows suppress
-    nothing.  Kept times are held sorted, so each test is a binary search.
+def near(sorted_times: list[float], t: float, window_sec: float) -> bool:
+    """Whether one of ``sorted_times`` lies within ``window_sec`` (inclusive) of ``t``."""
+    at = bisect.bisect_left(sorted_times, t)
+    return ((at < len(sorted_times) and abs(sorted_times[at] - t) <= window_sec)
+            or (at > 0 and abs(sorted_times[at - 1] - t) <= window_sec))
+
+
+def settle_suppression(times: np.ndarray, order: np.ndarray, fates: np.ndarray, window_sec: float,
+                       first: float = -np.inf, last: float = np.inf) -> np.ndarray:
+    """Decide candidates in ``order`` (best first) where everything that bears on them is in sight.
+
+    A candidate is removed if a kept one lies within the window.  It stays
+    undecided if a better undecided one does, or if the window reaches out of
+    ``first`` to ``last``.  Otherwise it is kept.  Removed ones remove nothing.
     """
-    kept = np.zeros(len(times), dtype=bool)
-    ok = (scores > threshold) & ~np.isnan(times) & ~np.isnan(scores)
-    idx = np.nonzero(ok)[0]
-    if len(idx) == 0:
-        return kept
-    order = idx[np.lexsort((frames[idx], times[idx], -scores[idx]))]
-    kept_times: list[float] = []
-    for i in order:
+    fates = fates.copy()
+    kept, undecided = sorted(times[fates == KEPT].tolist()), []
+    for i in order[fates[order] == UNDECIDED]:
         t = times[i]
-        pos = bisect.bisect_left(kept_times, t)
-        if pos < len(kept_times) and abs(kept_times[pos] - t) <= window_sec:
-            continue
-        if pos > 0 and abs(kept_times[pos - 1] - t) <= window_sec:
-            continue
-        kept_times.insert(pos, t)
-        kept[i] = True
+        if near(kept, t, window_sec):
+            fates[i] = REMOVED
+        elif t - window_sec <= first + SLACK or t + window_sec >= last - SLACK or near(undecided, t, window_sec):
+            bisect.insort(undecided, t)
+        else:
+            bisect.insort(kept, t)
+            fates[i] = KEPT
+    return fates
+
+
+def best_first(times: np.ndarray, scores: np.ndarray, frames: np.ndarray) -> np.ndarray:
+    """Order of suppression: best score, then the earlier time, then the lower frame."""
+    return np.lexsort((frames, times, -scores))
+
+
+def greedy_suppression(times: np.ndarray, scores: np.ndarray, frames: np.ndarray, threshold: float,
+                       window_sec: float) -> np.ndarray:
+    """Kept flags of greedy non-maximum suppression over a whole series; candidates score above ``threshold``."""
+    kept = np.zeros(len(times), dtype=bool)
+    found = np.flatnonzero((scores > threshold) & ~np.isnan(times) & ~np.isnan(scores))
+    order = best_first(times[found], scores[found], frames[found])
+    kept[found] = settle_suppression(times[found], order, np.zeros(len(found), np.int8), window_sec) == KEPT
     return kept
 
 
+def suppress(candidates: DataFrame, keys: Sequence[str], windows: Sequence[float], time_col: str = "time_sec",
+             score_col: str = "score", frame_col: str = "frame") -> DataFrame:
+    """Add ``fates`` to candidates with a time: for each window, 1 where it keeps the row and 2 where it removes it."""
+    def settle(pdf: pd.DataFrame, first: float, last: float) -> pd.DataFrame:
+        times, scores, frames = (pdf[c].to_numpy("float64", na_value=np.nan) for c in (time_col, score_col, frame_col))
+        order, fates = best_first(times, scores, frames), np.stack(pdf["fates"]).astype(np.int8)
+        for i, window in enumerate(windows):
+            fates[:, i] = settle_suppression(times, order, fates[:, i], window, first, last)
+        return pdf.assign(fates=list(fates.astype(np.int32)), open=(fates == UNDECIDED).any(axis=1))
+
+    rows = candidates.withColumn("fates", F.array(*[F.lit(UNDECIDED)] * len(windows))).withColumn("open", F.lit(True))
+    return settle_in_rounds(rows, keys, time_col, max(windows), settle)
+
+
+def is_candidate(score_col: str, time_col: str, threshold: float) -> Column:
+    return F.coalesce((F.col(score_col) > F.lit(float(threshold))) & ~F.isnan(score_col) & F.col(time_col).isNotNull()
+                      & ~F.isnan(time_col), F.lit(False))
+
+
 def temporal_nms(preds: DataFrame, keys: Sequence[str], threshold: float, window_sec: float,
                  time_col: str = "time_sec", score_col: str = "score", frame_col: str = "frame") -> DataFrame:
     """Flag every input row with ``kept`` 1 or 0 after suppression per group.
 
-    Only candidate rows (score above the threshold, time set) go to Python,
-    split into independent runs; all other rows are flagged 0 in Spark.
-    ``preds`` should already be narrow: every column of a candidate travels.
+    Only candidate rows (score above the threshold, time set) go to Python; all
+    other rows are flagged 0 in Spark.  ``preds`` should already be narrow:
+    every column of a candidate travels.
     """
-    keys = list(keys)
-    is_candidate = F.coalesce((F.col(score_col) > F.lit(float(threshold))) & F.col(time_col).isNotNull(),
-                              F.lit(False))
-    rest = preds.where(~is_candidate).withColumn("kept", F.lit(0))
-    cand = independent_runs(preds.where(is_candidate), keys, time_col, window_sec)
-    schema = cand.select("*", F.lit(0).alias("kept")).schema
-    columns = schema.fieldNames()
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = pdf[time_col].to_numpy(dtype="float64", na_value=np.nan)
-        s = pdf[score_col].to_numpy(dtype="float64", na_value=np.nan)
-        fr = pdf[frame_col].to_numpy(dtype="float64", na_value=np.nan)
-        pdf = pdf.copy()
-        pdf["kept"] = greedy_suppression(t, s, fr, threshold, window_sec).astype("int32")
-        return pdf[columns]
-
-    flagged = cand.groupBy(*keys, "_run").applyInPandas(run, schema).drop("_run")
-    return flagged.unionByName(rest)
+    candidate = is_candidate(score_col, time_col, threshold)
+    settled = suppress(preds.where(candidate), keys, [float(window_sec)], time_col, score_col, frame_col)
+    flagged = settled.withColumn("kept", (F.col("fates")[0] == KEPT).cast("int")).drop("fates")
+    return flagged.unionByName(preds.where(~candidate).withColumn("kept", F.lit(0)))
 
 
 def suppressed_detections(preds: DataFrame, keys: Sequence[str], thresholds: Sequence[float],
@@ -144,65 +185,63 @@ def suppressed_detections(preds: DataFrame, keys: Sequence[str], thresholds: Seq
     those detections that score above it.  Only candidate rows reach Python.
     Returns ``keys, threshold, window_sec, time_sec, score, frame``.
     """
-    keys = list(keys)
-    low = float(min(thresholds))
-    windows = [float(w) for w in windows]
-    cand = preds.where((F.col(score_col) > F.lit(low)) & F.col(time_col).isNotNull()).select(
-        *keys, F.col(time_col).alias("time_sec"), F.col(score_col).alias("score"),
-        F.col(frame_col).alias("frame"))
-    # Runs under the widest window are unions of runs under narrower ones.
-    cand = independent_runs(cand, keys, "time_sec", max(windows))
-    out_schema = cand.select(*keys, F.lit(0.0).alias("window_sec"), "time_sec", "score", "frame").schema
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = pdf["time_sec"].to_numpy(dtype="float64")
-        s = pdf["score"].to_numpy(dtype="float64")
-        fr = pdf["frame"].to_numpy(dtype="float64")
-        parts = []
-        for w in windows:
-            kept = pdf[greedy_suppression(t, s, fr, low, w)].copy()
-            kept["window_sec"] = w
-            parts.append(kept)
-        return pd.concat(parts)[out_schema.fieldNames()]
-
-    kept = cand.groupBy(*keys, "_run").applyInPandas(run, out_schema)
+    keys, windows = list(keys), [float(w) for w in windows]
+    candidates = preds.where(is_candidate(score_col, time_col, min(thresholds))).select(
+        *keys, F.col(time_col).alias("time_sec"), F.col(score_col).alias("score"), F.col(frame_col).alias("frame"))
+    settled = suppress(candidates, keys, windows)
+    kept_by = F.array_compact(F.array(*[F.when(F.col("fates")[i] == KEPT, F.lit(w)) for i, w in enumerate(windows)]))
     grid = F.array(*[F.lit(float(t)) for t in sorted(thresholds)])
-    return kept.select("*", F.explode(F.filter(grid, lambda th: F.col("score") > th)).alias("threshold"))
+    return (settled.select(*keys, "time_sec", "score", "frame", F.explode(kept_by).alias("window_sec"))
+            .select("*", F.explode(F.filter(grid, lambda th: F.col("score") > th)).alias("threshold")))
 
 
 # -------------------------------------------------------------------- matching
 
+FREE, TAKEN, UNCLEAR = 0, 1, 2
+COUNTS = ["true_events", "detections", "tp"]
 
-def greedy_match_count(det_times: np.ndarray, det_frames: np.ndarray, true_times: np.ndarray,
-                       tolerance_sec: float) -> int:
-    """Matched detections of greedy one-to-one matching in time order.
 
-    Detections go in ascending time (then frame); each takes the unmatched true
-    event nearest in time if within ``tolerance_sec`` (inclusive); ties go to
-    the earlier true event.
+def settle_matching(times: np.ndarray, partners: np.ndarray, undecided: np.ndarray, truth: np.ndarray,
+                    tolerance_sec: float, first: float = -np.inf, last: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Match detections in time order with ascending true events where everything that bears on them is in sight.
+
+    Each detection takes the free true event nearest in time if within
+    ``tolerance_sec`` (inclusive); ties go to the earlier one.  ``partners``
+    holds the time of the event taken (NaN for none).  A detection stays
+    undecided if it hangs on an event that an undecided one may have taken, or
+    if its reach leaves the times from ``first`` to ``last``.
     """
-    if len(det_times) == 0 or len(true_times) == 0:
-        return 0
-    truth = np.sort(true_times, kind="stable")
-    used = np.zeros(len(truth), dtype=bool)
-    order = np.lexsort((det_frames, det_times))
-    slack = tolerance_sec * 1e-9 + 1e-12
-    tp = 0
-    for i in order:
-        d = det_times[i]
-        lo = np.searchsorted(truth, d - tolerance_sec - slack, side="left")
-        hi = np.searchsorted(truth, d + tolerance_sec + slack, side="right")
-        best, best_dist = -1, None
-        for j in range(lo, hi):
-            if used[j]:
+    partners, undecided = partners.copy(), undecided.copy()
+    state = np.where(truth - tolerance_sec <= first + SLACK, UNCLEAR, FREE)
+    for i, d in enumerate(times):
+        if not undecided[i]:
+            for j in range(*np.searchsorted(truth, [partners[i], partners[i] + SLACK])):  # none if it is out of sight
+                if truth[j] == partners[i] and state[j] != TAKEN:
+                    state[j] = TAKEN
+                    break
+            continue
+        low, high = np.searchsorted(truth, [d - tolerance_sec - SLACK, d + tolerance_sec + SLACK])
+        reach = sorted((abs(truth[j] - d), j) for j in range(low, high) if abs(truth[j] - d) <= tolerance_sec)
+        unclear = d - tolerance_sec <= first + SLACK or d + tolerance_sec >= last - SLACK
+        for _, j in reach:
+            if state[j] == TAKEN:
                 continue
-            dist = abs(truth[j] - d)
-            if dist <= tolerance_sec and (best_dist is None or dist < best_dist):
-                best, best_dist = j, dist
-        if best >= 0:
-            used[best] = True
-            tp += 1
-    return tp
+            unclear |= state[j] == UNCLEAR
+            if state[j] == FREE:
+                state[j] = UNCLEAR if unclear else TAKEN
+                partners[i] = np.nan if unclear else truth[j]
+                break
+        undecided[i] = unclear
+    return partners, undecided
+
+
+def greedy_match_count(det_times: np.ndarray, det_frames: np.ndarray, true_times: np.ndarray,
+                       tolerance_sec: float) -> int:
+    """Matched detections of greedy one-to-one matching of two whole series, in order of time, then frame."""
+    times = det_times[np.lexsort((det_frames, det_times))]
+    partners, _ = settle_matching(times, np.full(len(times), np.nan), np.ones(len(times), bool), np.sort(true_times),
+                                  tolerance_sec)
+    return int(np.count_nonzero(~np.isnan(partners)))
 
 
 def match_grid(detections: DataFrame, true_events: DataFrame, keys: Sequence[str],
@@ -210,47 +249,35 @@ def match_grid(detections: DataFrame, true_events: DataFrame, keys: Sequence[str
     """Per group and grid point: true events, detections and matched detections.
 
     ``detections`` come from ``suppressed_detections`` (``threshold, window_sec,
-    time_sec, frame``); ``true_events`` carry ``true_event_time``.  Both are
-    co-grouped by ``keys``; a group with only one side still gives rows, one
-    for each grid point.
+    time_sec, frame``); ``true_events`` carry ``true_event_time``.  A group with
+    only one side still gives rows, one for each grid point.
     """
     keys = list(keys)
-    grid = [(float(t), float(w)) for t, w in grid]
-    det = detections.select(*keys, "threshold", "window_sec", "time_sec", "frame")
-    tru = true_events.select(*keys, "true_event_time")
-    # Items more than the tolerance apart never match: split both sides into
-    # runs of the merged time line and match each run on its own.
-    det_struct = det.select(F.struct("threshold", "window_sec", "time_sec", "frame").alias("s")).schema["s"].dataType
-    both = det.select(*keys, F.col("time_sec").alias("_t"), F.struct("threshold", "window_sec", "time_sec", "frame")
-                      .alias("_d"), F.lit(None).cast("double").alias("_tt")).unionByName(
-        tru.select(*keys, F.col("true_event_time").alias("_t"), F.lit(None).cast(det_struct).alias("_d"),
-                   F.col("true_event_time").alias("_tt")))
-    both = independent_runs(both, keys, "_t", tolerance_sec)
-    fresh = [F.col(k).alias(k) for k in [*keys, "_run"]]
-    det = both.where(F.col("_d").isNotNull()).select(*fresh, "_d.*")
-    tru = both.where(F.col("_tt").isNotNull()).select(*fresh, F.col("_tt").alias("true_event_time"))
-    key_fields = [f for f in det.schema.fields if f.name in keys]
-    from pyspark.sql import types as T
-
-    out_schema = T.StructType(key_fields + [
-        T.StructField("threshold", T.DoubleType()), T.StructField("window_sec", T.DoubleType()),
-        T.StructField("true_events", T.LongType()), T.StructField("detections", T.LongType()),
-        T.StructField("tp", T.LongType())])
-
-    def run(key, dpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        truth = tpdf["true_event_time"].to_numpy(dtype="float64")
-        rows = []
-        for t, w in grid:
-            sel = dpdf[(dpdf["threshold"] == t) & (dpdf["window_sec"] == w)]
-            dt = sel["time_sec"].to_numpy(dtype="float64")
-            df_ = sel["frame"].to_numpy(dtype="float64")
-            tp = greedy_match_count(dt, df_, truth, tolerance_sec)
-            rows.append(list(key[:len(keys)]) + [t, w, len(truth), len(sel), tp])
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    per_run = det.groupBy(*keys, "_run").cogroup(tru.groupBy(*keys, "_run")).applyInPandas(run, out_schema)
-    return per_run.groupBy(*keys, "threshold", "window_sec").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("true_events", "detections", "tp")])
+    rows = detections.select(*keys, "threshold", "window_sec", "time_sec", "frame", F.lit(True).alias("open")).unionByName(
+        true_events.select(*keys, F.col("true_event_time").alias("time_sec"), F.lit(False).alias("open")),
+        allowMissingColumns=True).withColumn("partner", F.lit(None).cast("double"))
+
+    def settle(pdf: pd.DataFrame, first: float, last: float) -> pd.DataFrame:
+        pdf = pdf.reset_index(drop=True)
+        truth = np.sort(pdf.loc[pdf["threshold"].isna(), "time_sec"].to_numpy("float64"))
+        for _, own in pdf.sort_values(["time_sec", "frame"]).groupby(["threshold", "window_sec"]):
+            partners, undecided = settle_matching(
+                *(own[c].to_numpy(t) for c, t in (("time_sec", "float64"), ("partner", "float64"), ("open", bool))),
+                truth, tolerance_sec, first, last)
+            pdf.loc[own.index, "partner"], pdf.loc[own.index, "open"] = partners, undecided
+        return pdf
+
+    settled = settle_in_rounds(rows, keys, "time_sec", tolerance_sec, settle)
+    points = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.lit(float(w)).alias("window_sec")) for t, w in grid])
+    counted = (settled.groupBy(*keys, "threshold", "window_sec")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("partner").isNotNull() & ~F.isnan("partner")).alias("tp")))
+    found = F.col("threshold").isNotNull()
+    per_key = counted.where(~found).select(*keys, F.col("n").alias("true_events"), F.lit(0).alias("detections"), F.lit(0).alias("tp"))
+    none = counted.where(found).select(*keys).distinct().select(*keys, *[F.lit(0).alias(c) for c in COUNTS])
+    return (per_key.unionByName(none).select("*", F.inline(points))
+            .unionByName(counted.where(found).select(*keys, "threshold", "window_sec", F.lit(0).alias("true_events"),
+                                                     F.col("n").alias("detections"), "tp"))
+            .groupBy(*keys, "threshold", "window_sec").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS]))
 
 
 def detections_match(detections: DataFrame, true_events: DataFrame, keys: Sequence[str],
