@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +44,16 @@ def one_event_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.one_event_per_frame(stages.aligned(spark, data_dir))
 
 
-def master_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def master_join(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                type_names: Sequence[str] | None = None) -> DataFrame:
     """Master table: one row per frame line of paired matches, with its event.
 
+    ``type_names`` lists the event types to attach (the detectors' seven by
+    default, all if empty); give other types an ``output_dir`` of their own.
     The table and its per-match join summary are stored partitioned by match;
     the stored rows are returned.
     """
-    return master_join_stored(spark, data_dir, output_dir)
+    return master_join_stored(spark, data_dir, output_dir, type_names)
 
 
 def pre_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -195,7 +200,7 @@ def _only(df: DataFrame, match_ids) -> DataFrame:
 
 
 def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, match_ids=None,
-                  with_labels: bool = True) -> str:
+                  with_labels: bool = True, type_names: Sequence[str] | None = None) -> str:
     """Write the master table, its join summary and the pre-training table, partitioned by match.
 
     With ``match_ids`` only those matches are read (the filter reaches the
@@ -222,7 +227,7 @@ def build_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if match_ids is not None:
         paired = align.paired_lines(frames.select("match_id"), events).distinct()
         unpaired = sorted(set(match_ids) - {row.match_id for row in paired.collect()})
-    master = split_periods.master_table(frames, tables.tracking_headers(spark, data_dir), events, large)
+    master = split_periods.master_table(frames, tables.tracking_headers(spark, data_dir), events, large, type_names)
     write(master.drop("match_clock", "whole_second", "rank_in_second"), "master")
     stored = spark.read.schema(MASTER_SCHEMA).parquet(f"{out}/master")
     stored = _only(stored, match_ids)
@@ -245,9 +250,10 @@ def stored_labels(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(LABEL_SCHEMA).parquet(f"{out}/pre_training")
 
 
-def master_join_stored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def master_join_stored(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       type_names: Sequence[str] | None = None) -> DataFrame:
     """Build and store the master table and summary, and return the stored master rows."""
-    out = build_outputs(spark, data_dir, output_dir, with_labels=False)
+    out = build_outputs(spark, data_dir, output_dir, with_labels=False, type_names=type_names)
     matches = tables.match_events(spark, data_dir).select("match_id").distinct()
     return stored_master(spark, out).join(matches, "match_id", "left_semi").select(
         "match_id", "line_no", "period", "frame", "frame_clock", "event_id", "event_seq", "event_type_name",
