@@ -185,12 +185,30 @@ sspl-1.0; sspl; sspl(?: v?1(?: 0)?)?
 elastic-2.0; elastic; elastic v?2(?: 0)?
 """.strip().splitlines()
 LICENSE = r"(?: open source)?(?: licen[cs]e)?"
+ORDINARY_WORDS = ("ruby", "vim", "curl")  # names that may follow the word license by chance
+
+# Sentences by which the licenses' own texts are known: label, a word that every match holds, and the sentence.
+WORDINGS = """
+mit; obtaining; permission is hereby granted free of charge to any person obtaining a copy of this software
+isc; hereby; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+bsd; redistribution; redistribution and use in source and binary forms with or without modification are permitted
+apache-2.0; perpetual; grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+gpl; redistribute; you can redistribute it and or modify it under the terms of the gnu general public license
+lgpl; redistribute; you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
+agpl; redistribute; you can redistribute it and or modify it under the terms of the gnu affero general public license
+mpl-2.0; subject; this source code form is subject to the terms of the mozilla public license v 2 0
+zlib; misrepresented; the origin of this software must not be misrepresented
+unlicense; unencumbered; this is free and unencumbered software released into the public domain
+bsl-1.0; obtaining; permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+""".strip().splitlines()
 
 
 def signature_rules() -> tuple[LicenseRule, ...]:
-    """Rules in order of priority: base phrases, then five forms of each license, the most telling form first."""
+    """Rules in order of priority: base phrases, the licenses' own wording, then five forms of each name, the most telling first."""
     rules = list(BASE)
     known = [tuple(map(str.strip, line.split(";"))) for line in NAMES + SHORT_NAMES]
+    for label, keyword, sentence in (map(str.strip, line.split(";")) for line in WORDINGS):
+        rules.append(LicenseRule(label, keyword, sentence, 1.0, cue=keyword))
     for label, keyword, name in known:
         rules.append(LicenseRule(label, keyword, rf"licen[cs]ed under (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 1.0,
                                  cue="licen"))
@@ -198,13 +216,14 @@ def signature_rules() -> tuple[LicenseRule, ...]:
         tag = label.replace("-", " ").replace(".", " ")
         rules.append(LicenseRule(label, "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 1.0, cue="licen"))
     for label, keyword, name in known:
-        rules.append(LicenseRule(label, keyword, rf"{OFFERED} (?:under|by) (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 0.95,
-                                 cue=f"{OFFERED}{GAP}(?:under|by)"))
+        rules.append(LicenseRule(label, keyword, rf"{OFFERED} under (?:the )?(?:terms of (?:the )?)?{name}{LICENSE}", 0.95,
+                                 cue=f"{OFFERED}{GAP}under"))
     for label, keyword, name in known:
         licensed = name if "licen" in name else rf"{name}(?: open source)? licen[cs]e"
         rules.append(LicenseRule(label, keyword, licensed, 0.8, cue="licen"))
     for label, keyword, name in known:
-        rules.append(LicenseRule(label, keyword, rf"licen[cs]e (?:is )?(?:the )?{name}", 0.7, cue="licen"))
+        stated = "is " if name in ORDINARY_WORDS else "(?:is )?"
+        rules.append(LicenseRule(label, keyword, rf"licen[cs]e {stated}(?:the )?{name}", 0.7, cue="licen"))
     return tuple(rules)
 
 

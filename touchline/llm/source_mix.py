@@ -24,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in code-point order, repeating; null comes last
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
+GROUP_SHARDS = 100_000  # shards that share one draw, together less than a billion slots
 PACK_DOCUMENTS = 5_000  # documents whose positions one task adds up
 
 
@@ -54,18 +55,18 @@ def draw_counts(slots: np.ndarray, shards: int, shard: int, seed: int) -> tuple[
 
     The shards are halved again and again.  Each half draws its slots at
     random from those of both, so any shard can work out its own counts alone
-    and all counts add up to ``slots``.
+    and all counts add up to ``slots``.  The exact draw takes a bounded number
+    of slots, so shards come in groups, and each group gets its even part.
     """
-    counts, before, low, high = slots.copy(), np.zeros_like(slots), 0, shards
+    low = shard // GROUP_SHARDS * GROUP_SHARDS
+    high = min(low + GROUP_SHARDS, shards)
+    before, after = (np.array([int(n) * cut // shards for n in slots], np.int64) for cut in (low, high))
+    counts = after - before
     while high - low > 1:
         middle = (low + high) // 2
         total = int(counts.sum())
         first = total * (middle - low) // (high - low)
-        if total < 1_000_000_000:  # the largest population that the exact draw takes
-            draw = np.random.default_rng([seed, low, high])
-            taken = draw.multivariate_hypergeometric(counts, first, method="marginals")
-        else:  # of so many slots a random half is the proportional half to within one in ten thousand
-            taken = counts * (middle - low) // (high - low)
+        taken = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, first, method="marginals")
         if shard < middle:
             counts, high = taken, middle
         else:
@@ -164,16 +165,19 @@ def mix_sources(docs: DataFrame, with_text: bool = True, block_words: int = BLOC
     Slots: shard, slot, source_no, block.  Pieces: source_no, source, block,
     start (place in the source's stream), doc_id, text_key, words and, if asked
     for, text.  Documents: doc_id, text_key, source, size, source_size, target.
-    A null text has no words and gives no piece; documents that share an id are
-    told apart by a hash of their text; an empty table gives an empty mix.
+    ``text_key`` tells documents with one id apart: by a hash of their text, or
+    without texts by a number of their row, which also parts repeated rows.
+    A null text has no words and gives no piece; an empty table gives an empty
+    mix.
     Only one row per source reaches the driver.
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"),
+    key = F.xxhash64("text") if with_text else F.monotonically_increasing_id()
+    sized = docs.select("doc_id", "source", key.alias("text_key"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         *(["text"] if with_text else []))
     if not with_text:
-        sized = stored(sized, "document-sizes")  # count words once
+        sized = stored(sized, "document-sizes")  # count words and number rows once
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
     sizes = {row.source: row["size"] for row in totals}
     targets = source_targets(sizes, weights, share, most)
@@ -211,12 +215,17 @@ def mixed_blocks(docs: DataFrame, **settings) -> DataFrame:
     return slots.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "words", "text")
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix of the ``documents`` table takes."""
-    slots, pieces, documents = mix_sources(read_table(spark, data_dir, "documents"), with_text=False)
+def taken_words(docs: DataFrame, **settings) -> DataFrame:
+    """How many words of each row of ``docs`` the mix takes: doc_id, size, source_size, target, taken."""
+    slots, pieces, documents = mix_sources(docs, with_text=False, **settings)
     taken = slots.hint("merge").join(pieces, ["source_no", "block"]).groupBy("doc_id", "text_key").agg(F.sum("words").alias("taken"))
     return (documents.alias("d")
             .join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))
                   & (F.col("d.text_key") == F.col("t.text_key")), "left")
             .select("d.doc_id", "d.size", "d.source_size", "d.target",
                     F.coalesce("t.taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of the ``documents`` table takes."""
+    return taken_words(read_table(spark, data_dir, "documents"))
