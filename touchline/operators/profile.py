@@ -251,9 +251,16 @@ def duplicate_events(events: DataFrame, ignore: tuple[str, ...] = ("qualifiers",
 
 
 def frame_field_census(frames: DataFrame, example_chars: int = 220) -> DataFrame:
-    """From the first line of each match, per field: matches where set, type, size and an example."""
+    """From the first line of each match, per field: matches where set, type, size and an example.
+
+    The first lines are found from their numbers alone.  Only files that may
+    hold one are then read with all columns, and only first lines are shuffled.
+    """
     fields = [f for f in frames.schema.fields if f.name not in ("match_id", "line_no")]
-    first = frames.groupBy("match_id").agg(
+    numbers = frames.groupBy("match_id").agg(F.min("line_no").alias("line_no"))
+    latest = numbers.agg(F.max("line_no")).first()[0]
+    first = frames.where(F.col("line_no") <= F.lit(latest)).join(numbers, ["match_id", "line_no"], "left_semi")
+    first = first.groupBy("match_id").agg(
         F.min_by(F.struct(*[F.col(f.name) for f in fields]), F.col("line_no")).alias("_first"))
 
     def size_of(f: T.StructField) -> Column:

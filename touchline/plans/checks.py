@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import checks
-from touchline.plans import features, profiling, stages
+from touchline.plans import alignment, features, stages
 from touchline.sources import tables
 
 
@@ -23,10 +23,14 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                    stages.master(spark, data_dir), events)
 
 
-def check_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    master = stages.master(spark, data_dir)
-    summary = profiling.summarize_join(master, tables.match_events(spark, data_dir))
-    return checks.check_master_table(master, summary)
+def check_master_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the stored master table against the join summary stored with it.
+
+    Both are built first, unless ``output_dir`` names the folder of earlier ones.
+    """
+    out = output_dir or alignment.build_outputs(spark, data_dir, with_labels=False)
+    summary = spark.read.schema(alignment.SUMMARY_SCHEMA).parquet(f"{out}/join_summary")
+    return checks.check_master_table(alignment.stored_master(spark, out), summary)
 
 
 # DuckDB restatements over views named after the stored tables.
