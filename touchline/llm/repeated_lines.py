@@ -117,14 +117,16 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     gone = (runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
             .select("doc", F.array_distinct(F.flatten(
                 F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))).alias("gone")))
-    rows = docs.select(document_key(), F.struct(*docs.columns).alias("row"), F.split("text", "\n").alias("lines"))
+    rows = docs.select(document_key(), F.struct(*docs.columns).alias("row"))
+    changed, lines = F.col("gone").isNotNull(), F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")
-    text = F.when(F.col("gone").isNotNull(), cut).otherwise(F.col("row.text")).alias("text")
-    # The deletions grow with the corpus, so they are never broadcast.
+    text = F.when(changed, cut).otherwise(F.col("row.text")).alias("text")
+    # The deletions grow with the corpus, so they are never broadcast.  Texts are split after they have moved.
     return (rows.join(stored(gone, "deleted-lines").hint("merge"), "doc", "left")
+            .withColumn("lines", F.when(changed, lines))
             .select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_deleted")],
-                    F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted")))
 
 
