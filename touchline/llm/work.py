@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import zstandard
@@ -72,6 +73,35 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             .union(pairs.select("b", "b")).distinct())
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for lambdas inside ``use`` that would otherwise compute ``value`` again for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sum of an array of whole numbers up to each place.
+
+    Spark has no running sum over an array, and adding to a list copies it.  So
+    the array is cut into parts: sums inside each part first, then the parts'
+    totals are carried on.  Parts of the cube root's length copy the least.
+    """
+    def sums(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, n: F.concat(
+            done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + n)))
+
+    def in_parts(all_numbers: Column) -> Column:
+        width = F.greatest(F.ceil(F.cbrt(F.size(all_numbers))).cast("int"), F.lit(1))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), width)
+        return F.transform(starts, lambda start: sums(F.slice(all_numbers, start, width)))
+
+    def carried(parts: Column) -> Column:
+        totals = sums(F.transform(parts, lambda part: F.coalesce(F.try_element_at(part, F.lit(-1)), F.lit(0))))
+        return computed_once(totals, lambda t: F.flatten(F.transform(parts, lambda part, i: F.transform(
+            part, lambda n: n + F.coalesce(F.get(t, i - 1), F.lit(0))))))
+
+    return computed_once(computed_once(numbers, in_parts), carried)
+
+
 def match_places(text: Column, pattern: str | Column, group: int = 0, length=F.length) -> Column:
     """Every match of ``pattern`` from left to right: array of (start, end, part).
 
@@ -83,13 +113,8 @@ def match_places(text: Column, pattern: str | Column, group: int = 0, length=F.l
     gaps = F.transform(F.split(text, pattern, -1), lambda s: length(s))
     hits = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda s: length(s))
     parts = F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), lambda s: length(s)) if group else hits
-    none = F.array().cast("array<struct<start:int,end:int,part:int>>")
-    at = F.struct(F.lit(0).alias("end"), none.alias("found"))
-    return F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), parts.alias("part")), at,
-        lambda a, m: F.when(m["hit"].isNull(), a).otherwise(F.struct(
-            (a["end"] + m["gap"] + m["hit"]).alias("end"),
-            F.concat(a["found"], F.array(F.struct((a["end"] + m["gap"]).alias("start"),
-                                                  (a["end"] + m["gap"] + m["hit"]).alias("end"),
-                                                  m["part"].alias("part")))).alias("found"))),
-        lambda a: a["found"])
+    found = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), parts.alias("part")), lambda m: m["hit"].isNotNull())
+    ended = computed_once(found, lambda matches: F.arrays_zip(
+        matches.alias("match"), running_sums(F.transform(matches, lambda m: m["gap"] + m["hit"])).alias("end")))
+    return F.transform(ended, lambda m: F.struct(
+        (m["end"] - m["match"]["hit"]).alias("start"), m["end"].alias("end"), m["match"]["part"].alias("part")))
