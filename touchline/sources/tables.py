@@ -15,9 +15,10 @@ EVENT_FEEDS = "event_feeds"
 EVENT_TYPES = "event_types"
 MATCH_SPLITS = "match_splits"
 FRAME_SCORES = "frame_scores"
+SCORE_TOTALS = "score_totals"
 
 TABLES = [TRACKING_FRAMES, TRACKING_HEADERS, MATCH_EVENTS, EVENT_FEEDS, EVENT_TYPES,
-          MATCH_SPLITS, FRAME_SCORES]
+          MATCH_SPLITS, FRAME_SCORES, SCORE_TOTALS]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,3 +55,7 @@ def match_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FRAME_SCORES)
+
+
+def score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SCORE_TOTALS)

@@ -98,8 +98,8 @@ def start_pass_detections(spark: SparkSession, landing_dir: str, line_times: Dat
 
     Suppression needs a whole period, so every batch first stores its score
     rows (partitioned by period and batch, so a replayed batch replaces only
-    its own files).  With ``expected_rows`` (``match_id, period, rows``: how
-    many pass scores each period has, as published by the scorer) a period is
+    its own files).  With ``expected_rows`` (``match_id, period, expected_rows``:
+    how many pass scores each period has in the end) a period is
     suppressed and written once, in the batch that completes it.  Without it
     the periods a batch touched are recomputed from all their stored rows and
     their partitions replaced; once a period's scores are complete its
@@ -121,7 +121,7 @@ def start_pass_detections(spark: SparkSession, landing_dir: str, line_times: Dat
         touched = rows.select(*keys).distinct()
         if expected_rows is not None:
             have = stored.join(touched, keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_have"))
-            touched = (have.join(expected_rows.select(*keys, F.col("rows").alias("_want")), keys)
+            touched = (have.join(expected_rows.select(*keys, F.col("expected_rows").alias("_want")), keys)
                        .where(F.col("_have") >= F.col("_want")).select(*keys))
             if _exists(spark, detections):
                 done = spark.read.schema(DETECTION_SCHEMA).parquet(detections).select(*keys).distinct()
