@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from touchline.operators import split_periods
@@ -79,3 +80,12 @@ def test_true_events_and_event_metrics_with_large_periods(spark, monkeypatch):
     d = sf_dir("odd")
     same_rows(evaluation.cluster_true_events(spark, d, min_rows=0), evaluation.cluster_true_events(spark, d))
     same_rows(evaluation.event_metrics(spark, d, min_rows=0), evaluation.event_metrics(spark, d))
+
+
+def test_memory_of_a_task_does_not_grow_with_the_tables(spark):
+    """A period of several hours is cut, and more lines make more tasks instead of larger ones."""
+    match = F.when(F.col("id") < 210_000, "long").otherwise(F.concat(F.lit("m"), (F.col("id") / 30_000).cast("int")))
+    lines = spark.range(2_100_000).select(match.alias("match_id"), F.lit(1).alias("period"))
+    large = split_periods.find_large_periods(lines)
+    assert [tuple(r) for r in large.collect()] == [("long", 1)]
+    assert split_periods.tasks_for(lines) == max(21, spark.sparkContext.defaultParallelism)

@@ -39,7 +39,7 @@ PERIOD_KEYS = ["match_id", "period"]
 
 def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
                  type_names: Sequence[str] | None = KEPT_EVENT_TYPES, passengers: DataFrame | None = None,
-                 paired_only: bool = True, paired_with: DataFrame | None = None) -> DataFrame:
+                 paired_only: bool = True, paired_with: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Frame lines and kept events of paired matches in one table, aligned.
 
     Both sides are unioned and hash-partitioned once by ``(match_id, period)``;
@@ -53,7 +53,8 @@ def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
     detector scores, that travel in the same partitions without taking part;
     with ``paired_only=False`` lines of matches without events stay too and
     ``_paired`` tells them apart.  ``paired_with`` (match ids) decides pairing
-    when ``events`` is only part of the event table.
+    when ``events`` is only part of the event table.  ``tasks`` is the number
+    of partitions; without it Spark chooses one from the size of the shuffled data.
     """
     from touchline.operators.frames import frame_rates
 
@@ -73,7 +74,7 @@ def aligned_rows(lines: DataFrame, headers: DataFrame, events: DataFrame,
     both = line_rows.unionByName(event_rows, allowMissingColumns=True)
     if passengers is not None:
         both = both.unionByName(passengers.withColumn("_side", F.lit(PASSENGER)), allowMissingColumns=True)
-    both = both.repartition(*PERIOD_KEYS)
+    both = both.repartition(tasks, *PERIOD_KEYS) if tasks else both.repartition(*PERIOD_KEYS)
     is_line, is_event = F.col("_side") == LINE, F.col("_side") == EVENT
 
     # Clock: 0-based rank by line_no among lines of one period and whole second.
@@ -181,10 +182,10 @@ def labelled_passengers(aligned: DataFrame, tolerance_sec: float = LABEL_TOLERAN
 
 
 def master_table(lines: DataFrame, headers: DataFrame, events: DataFrame,
-                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES, paired_with: DataFrame | None = None
-                 ) -> DataFrame:
+                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES, paired_with: DataFrame | None = None,
+                 tasks: int | None = None) -> DataFrame:
     """Every frame line of paired matches with at most one kept event and its distance."""
-    return master_rows(aligned_rows(lines, headers, events, type_names, paired_with=paired_with))
+    return master_rows(aligned_rows(lines, headers, events, type_names, paired_with=paired_with, tasks=tasks))
 
 
 def label_frames(master: DataFrame, tolerance_sec: float = LABEL_TOLERANCE_SEC,

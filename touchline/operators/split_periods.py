@@ -30,7 +30,9 @@ from touchline.operators import align, features
 K = ["match_id", "period"]
 SEGMENT_SEC = 600.0
 SEGMENT_FRAMES = 6000
-LARGE_PERIOD_ROWS = 20_000_000
+# An hour of play has 36,000 lines at 10 Hz; a task sorts its rows about eight times, at some 500 bytes each.
+LARGE_PERIOD_ROWS = 200_000
+ROWS_PER_TASK = 100_000
 # Rows of context the motion windows read: the 15-row mean of a step needs
 # 7 rows each side and the step itself one more row before.
 HALO_BEFORE, HALO_AFTER = 8, 7
@@ -150,44 +152,76 @@ def split_motion(rows: DataFrame, segment_frames: int | None = None) -> DataFram
         "_seg", "_pos", "_n", "_halo", "_prefix")
 
 
-def find_large_periods(lines: DataFrame, min_rows: int = LARGE_PERIOD_ROWS) -> DataFrame | None:
-    """The large periods of ``lines``, or None when every period fits one task (one scalar job)."""
-    large = large_periods(lines.select(*K), min_rows)
-    return large if large.limit(1).count() > 0 else None
+def find_large_periods(lines: DataFrame, min_rows: int | None = None) -> DataFrame | None:
+    """The large periods of ``lines``, or None when every period fits one task (one job).
 
+    Each has more than ``min_rows`` lines, so their keys are few and are kept as a local table.
+    """
+    large = large_periods(lines.select(*K), LARGE_PERIOD_ROWS if min_rows is None else min_rows)
+    keys = large.collect()
+    return lines.sparkSession.createDataFrame(keys, large.schema) if keys else None
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Tasks that sort the rows of ``tables`` by period, so that the memory of each stays the same as tables grow."""
+    rows = sum(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
-def _split(df: DataFrame, large: DataFrame, period_col: str = "period") -> tuple[DataFrame, DataFrame]:
+
+def split_rows(df: DataFrame, large: DataFrame, period_col: str = "period") -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary periods and rows of large ones."""
     flags = large.select(F.col("match_id"), F.col("period").alias(period_col), F.lit(True).alias("_large"))
-    marked = df.join(flags, ["match_id", period_col], "left")
+    marked = df.join(F.broadcast(flags), ["match_id", period_col], "left")
     return (marked.where(F.col("_large").isNull()).drop("_large"), marked.where(F.col("_large")).drop("_large"))
 
 
 def master_table(lines: DataFrame, headers: DataFrame, events: DataFrame, large: DataFrame | None,
-                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES) -> DataFrame:
+                 type_names: Sequence[str] | None = KEPT_EVENT_TYPES, tasks: int | None = None) -> DataFrame:
     """``align.master_table``, with large periods processed in segments."""
     if large is None:
-        return align.master_table(lines, headers, events, type_names)
+        return align.master_table(lines, headers, events, type_names, tasks=tasks)
     paired = align.paired_lines(lines, events)
-    small_lines, big_lines = _split(paired, large)
-    small_events, big_events = _split(events, large, "period_id")
-    small = align.master_table(small_lines, headers, small_events, type_names, paired_with=events)
+    small_lines, big_lines = split_rows(paired, large)
+    small_events, big_events = split_rows(events, large, "period_id")
+    small = align.master_table(small_lines, headers, small_events, type_names, paired_with=events, tasks=tasks)
     big = split_master(big_lines, headers, big_events, type_names)
     return small.unionByName(big.select(*small.columns))
 
 
+def labelled_lines(lines: DataFrame, headers: DataFrame, events: DataFrame, large: DataFrame | None,
+                   moving: bool = False, tasks: int | None = None) -> DataFrame:
+    """Master rows of paired lines with their label, and with the motion features if ``moving``.
+
+    Large periods are set apart once, before the first step, so each line is
+    read once for the ordinary periods and never labelled in both ways.
+    """
+    def whole(rows: DataFrame, own_events: DataFrame) -> DataFrame:
+        labelled = align.label_frames(align.master_table(rows, headers, own_events, paired_with=events, tasks=tasks))
+        return motion_features(labelled, None) if moving else labelled
+
+    if large is None:
+        return whole(lines, events)
+    small_lines, big_lines = split_rows(lines, large)
+    small_events, big_events = split_rows(events, large, "period_id")
+    small = whole(small_lines, small_events)
+    big = split_labels(split_master(align.paired_lines(big_lines, events), headers, big_events))
+    return small.unionByName((split_motion(big) if moving else big).select(*small.columns))
+
+
 def label_frames(master: DataFrame, large: DataFrame | None,
                  tolerance_sec: float = LABEL_TOLERANCE_SEC) -> DataFrame:
     """``align.label_frames``, with large periods processed in segments."""
     if large is None:
         return align.label_frames(master, tolerance_sec)
-    small, big = _split(master, large)
+    small, big = split_rows(master, large)
     whole = align.label_frames(small, tolerance_sec)
     return whole.unionByName(split_labels(big, tolerance_sec).select(*whole.columns))
 
 
-def motion_features(rows: DataFrame, large: DataFrame | None) -> DataFrame:
+def motion_features(rows: DataFrame, large: DataFrame | None, tasks: int | None = None) -> DataFrame:
     """Motion and sequence features plus ``position`` (0-based, null for a null period)."""
     def whole(df: DataFrame) -> DataFrame:
+        df = df.repartition(tasks, *K) if tasks else df
         moved = features.sequence_features(features.ball_motion(df))
         order = Window.partitionBy(*K).orderBy("frame", "line_no")
         return moved.withColumn("position", F.when(F.col("period").isNotNull(),
@@ -195,7 +229,7 @@ def motion_features(rows: DataFrame, large: DataFrame | None) -> DataFrame:
 
     if large is None:
         return whole(rows)
-    small, big = _split(rows, large)
+    small, big = split_rows(rows, large)
     done = whole(small)
     return done.unionByName(split_motion(big).select(*done.columns))
 
@@ -217,7 +251,7 @@ def previous_row(df: DataFrame, large: DataFrame | None, order: Sequence[str], c
     if large is None:
         return plain(df)
     width = segment_width or (SEGMENT_FRAMES if order[0] == "frame" else SEGMENT_SEC)
-    small, big = _split(df, large)
+    small, big = split_rows(df, large)
     rows = big.withColumn("_seg", F.floor(F.col(order[0]) / F.lit(float(width))).cast("long"))
     fields = [F.col(c) for c in order] + [F.col(c) for c in columns if c not in order]
     halo = _neighbours(rows, "_seg", F.lit(True), fields, keys).withColumn("_halo", F.lit(True))
@@ -243,7 +277,7 @@ def positions(df: DataFrame, large: DataFrame | None, segment_frames: int | None
     if large is None:
         return plain(df)
     width = segment_frames or SEGMENT_FRAMES
-    small, big = _split(df, large)
+    small, big = split_rows(df, large)
     rows = (big.withColumn("_seg", F.floor(F.col("frame") / F.lit(width)).cast("long")).repartition(*K, "_seg")
             .withColumn("_pos", F.row_number().over(Window.partitionBy(*K, "_seg").orderBy("frame", "line_no"))))
     counts = rows.groupBy(*K, "_seg").agg(F.count(F.lit(1)).alias("_n"))
@@ -277,7 +311,7 @@ def running_last(df: DataFrame, large: DataFrame | None, order: Sequence[str], v
     if large is None:
         return plain(df)
     width = segment_width or (SEGMENT_FRAMES if order[0] == "frame" else SEGMENT_SEC)
-    small, big = _split(df, large)
+    small, big = split_rows(df, large)
     rows = big.withColumn("_seg", F.floor(F.col(order[0]) / F.lit(float(width))).cast("long"))
     fields = [F.col(c) for c in order] + ([F.col(value)] if value not in order else [])
     halo = _neighbours(rows, "_seg", F.col(value).isNotNull(), fields, keys).withColumn("_halo", F.lit(True))

@@ -35,14 +35,20 @@ def large_periods(spark: SparkSession, data_dir: str, min_rows: int | None = Non
     """
     from touchline.operators import split_periods
 
-    rows = split_periods.LARGE_PERIOD_ROWS if min_rows is None else min_rows
-    return split_periods.find_large_periods(tables.tracking_frames(spark, data_dir), rows)
+    return split_periods.find_large_periods(tables.tracking_frames(spark, data_dir), min_rows)
+
+
+def tasks(spark: SparkSession, data_dir: str) -> int:
+    """Number of partitions for the frame lines when they are sorted by period."""
+    from touchline.operators import split_periods
+
+    return split_periods.tasks_for(tables.tracking_frames(spark, data_dir))
 
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame lines and kept events of paired matches, aligned in one partitioned pass."""
     return align.aligned_rows(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                              tables.match_events(spark, data_dir))
+                              tables.match_events(spark, data_dir), tasks=tasks(spark, data_dir))
 
 
 def master(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
@@ -51,7 +57,7 @@ def master(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> D
 
     large = large_periods(spark, data_dir, min_rows)
     return split_periods.master_table(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                                      tables.match_events(spark, data_dir), large)
+                                      tables.match_events(spark, data_dir), large, tasks=tasks(spark, data_dir))
 
 
 def labels(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
@@ -59,9 +65,9 @@ def labels(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> D
     from touchline.operators import split_periods
 
     large = large_periods(spark, data_dir, min_rows)
-    master_rows = split_periods.master_table(lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                                             tables.match_events(spark, data_dir), large)
-    return split_periods.label_frames(master_rows, large).select(
+    return split_periods.labelled_lines(
+        lines(spark, data_dir), tables.tracking_headers(spark, data_dir), tables.match_events(spark, data_dir), large,
+        tasks=tasks(spark, data_dir)).select(
         "match_id", "line_no", "period", "frame", "video_time", "event_label")
 
 
@@ -90,7 +96,7 @@ def featured_lines(spark: SparkSession, data_dir: str, min_rows: int | None = No
     from touchline.operators import split_periods
 
     large = large_periods(spark, data_dir, min_rows)
-    return features.row_flags(split_periods.motion_features(proximity(spark, data_dir), large))
+    return features.row_flags(split_periods.motion_features(proximity(spark, data_dir), large, tasks(spark, data_dir)))
 
 
 def training_rows(spark: SparkSession, data_dir: str, min_rows: int | None = None) -> DataFrame:
@@ -104,12 +110,10 @@ def training_rows(spark: SparkSession, data_dir: str, min_rows: int | None = Non
     from touchline.operators import split_periods
 
     large = large_periods(spark, data_dir, min_rows)
-    master_with_features = split_periods.master_table(
+    moving = split_periods.labelled_lines(
         proximity(spark, data_dir), tables.tracking_headers(spark, data_dir), tables.match_events(spark, data_dir),
-        large)
-    labelled = split_periods.label_frames(master_with_features, large)
-    moving = features.row_flags(split_periods.motion_features(labelled, large))
-    with_split = features.assign_splits(moving, tables.match_splits(spark, data_dir))
+        large, moving=True, tasks=tasks(spark, data_dir))
+    with_split = features.assign_splits(features.row_flags(moving), tables.match_splits(spark, data_dir))
     return features.encode_targets(with_split)
 
 
