@@ -48,26 +48,35 @@ def prediction_frame(spark: SparkSession, data_dir: str, min_rows: int | None =
 
     Score rows travel with the frame lines and events through the single
     (match, period) pass that aligns and labels the lines, so the frame
-    lines are shuffled once.  When some period is too large for one task,
-    scores are placed by joins on the segmented labels instead.
+    lines are shuffled once.  Scores of periods too large for one task are
+    placed by joins on the segmented labels instead.
     """
-    from touchline.operators import align
+    from touchline.operators import align, split_periods
 
     scores = tables.frame_scores(spark, data_dir)
     if model is not None:  # before any shuffle
         scores = scores.where(F.col("model") == model)
+    lines, events = stages.lines(spark, data_dir), tables.match_events(spark, data_dir)
+    headers = tables.tracking_headers(spark, data_dir)
+    tasks = split_periods.tasks_for(lines, scores)
     large = stages.large_periods(spark, data_dir, min_rows)
-    if large is None:
-        aligned = align.aligned_rows(stages.lines(spark, data_dir), tables.tracking_headers(spark, data_dir),
-                                     tables.match_events(spark, data_dir), passengers=scores, paired_only=False)
-        placed = align.labelled_passengers(aligned).select(
-            "match_id", "period", "frame", "model", "class_id", "score",
-            F.col("_first.time").alias("time_sec"), F.col("_first.label").alias("event_label"))
-    else:
-        labels = stages.labels(spark, data_dir, min_rows).select("match_id", "line_no", "event_label")
-        placed = (scores.join(first_lines(spark, data_dir), FRAME_KEYS, "left")
-                  .join(labels, ["match_id", "line_no"], "left")
-                  .select("match_id", "period", "frame", "model", "class_id", "score", "time_sec", "event_label"))
+    apart = [] if large is None else [
+        split_periods.split_rows(df, large, period) for df, period in
+        ((lines, "period"), (events, "period_id"), (scores, "period"))]
+    small_lines, small_events, small_scores = [small for small, _ in apart] or [lines, events, scores]
+    aligned = align.aligned_rows(small_lines, headers, small_events, passengers=small_scores, paired_only=False,
+                                 paired_with=events, tasks=tasks)
+    placed = align.labelled_passengers(aligned).select(
+        "match_id", "period", "frame", "model", "class_id", "score",
+        F.col("_first.time").alias("time_sec"), F.col("_first.label").alias("event_label"))
+    if large is not None:
+        big_lines, big_events, big_scores = [big for _, big in apart]
+        labels = split_periods.split_labels(split_periods.split_master(
+            align.paired_lines(big_lines, events), headers, big_events)).select("match_id", "line_no", "event_label")
+        first = big_lines.groupBy(*FRAME_KEYS).agg(F.min(F.struct("line_no", "video_time")).alias("_first")).select(
+            *FRAME_KEYS, "_first.line_no", F.col("_first.video_time").alias("time_sec"))
+        placed = placed.unionByName(big_scores.join(first, FRAME_KEYS, "left").join(labels, ["match_id", "line_no"], "left")
+                                    .select(*placed.columns))
     label_class = F.coalesce(F.try_element_at(_class_map(), F.col("event_label")), F.lit(0))
     truth = (F.when(F.col("event_label").isNull(), F.lit(0))
              .when(F.col("model") == "pass", (F.col("event_label") == "PASS").cast("int"))
