@@ -88,4 +88,4 @@ def test_memory_of_a_task_does_not_grow_with_the_tables(spark):
     lines = spark.range(2_100_000).select(match.alias("match_id"), F.lit(1).alias("period"))
     large = split_periods.find_large_periods(lines)
     assert [tuple(r) for r in large.collect()] == [("long", 1)]
-    assert split_periods.tasks_for(lines) == max(21, spark.sparkContext.defaultParallelism)
+    assert split_periods.tasks_for(lines) == (21 if spark.sparkContext.defaultParallelism < 21 else None)

@@ -162,10 +162,14 @@ def find_large_periods(lines: DataFrame, min_rows: int | None = None) -> DataFra
     return lines.sparkSession.createDataFrame(keys, large.schema) if keys else None
 
 
-def tasks_for(*tables: DataFrame) -> int:
-    """Tasks that sort the rows of ``tables`` by period, so that the memory of each stays the same as tables grow."""
+def tasks_for(*tables: DataFrame) -> int | None:
+    """Tasks that sort the rows of ``tables`` by period, so that the memory of each stays the same as tables grow.
+
+    None leaves the number to Spark, which spreads tables that small over all cores.
+    """
     rows = sum(table.count() for table in tables)
-    return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return -(-rows // ROWS_PER_TASK) if rows > ROWS_PER_TASK * cores else None
 
 
 def split_rows(df: DataFrame, large: DataFrame, period_col: str = "period") -> tuple[DataFrame, DataFrame]:

@@ -38,8 +38,8 @@ def large_periods(spark: SparkSession, data_dir: str, min_rows: int | None = Non
     return split_periods.find_large_periods(tables.tracking_frames(spark, data_dir), min_rows)
 
 
-def tasks(spark: SparkSession, data_dir: str) -> int:
-    """Number of partitions for the frame lines when they are sorted by period."""
+def tasks(spark: SparkSession, data_dir: str) -> int | None:
+    """Number of partitions for the frame lines when they are sorted by period; None leaves it to Spark."""
     from touchline.operators import split_periods
 
     return split_periods.tasks_for(tables.tracking_frames(spark, data_dir))
