@@ -283,7 +283,9 @@ def wide_master_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export layout: ``t.``-prefixed frame columns, ``e.``-prefixed event columns as text.
 
     Nested values are serialised as JSON text.  Event columns of a line
-    without an event read 'no event'; the distance stays a number.
+    without an event read 'no event'; the distance stays a number.  Events
+    meet the narrow master rows first, so that the wide lines are shuffled once,
+    by line: by event, all lines of a match without one would go to one task.
     """
     from pyspark.sql import types as T
 
@@ -302,8 +304,11 @@ def wide_master_view(spark: SparkSession, data_dir: str) -> DataFrame:
                else F.col(f"f.{f.name}")).alias(f"t.{f.name}") for f in frames.schema.fields]
     e_cols = [F.when(F.col("m.event_seq").isNull(), F.lit("no event")).otherwise(as_text(f, "e", "e"))
               .alias(f"e.{f.name}") for f in events.schema.fields]
-    joined = (master.alias("m").join(frames.alias("f"), ["match_id", "line_no"])
-              .join(events.alias("e"), (F.col("m.match_id") == F.col("e.match_id"))
-                    & (F.col("m.event_seq") == F.col("e.event_seq")), "left"))
-    return joined.select(*t_cols, *e_cols, F.col("m.nearest_timestamp_distance_sec")
-                         .alias("nearest_timestamp_distance_sec"))
+    with_events = master.alias("m").join(events.alias("e"), (F.col("m.match_id") == F.col("e.match_id"))
+                                         & (F.col("m.event_seq") == F.col("e.event_seq")), "left").select(
+        "m.match_id", "m.line_no", "m.nearest_timestamp_distance_sec", *e_cols)
+    tasks = stages.tasks(spark, data_dir)
+    if tasks:
+        with_events, frames = (rows.repartition(tasks, "match_id", "line_no") for rows in (with_events, frames))
+    joined = with_events.join(frames.alias("f"), ["match_id", "line_no"])
+    return joined.select(*t_cols, *[F.col(f"`e.{f.name}`") for f in events.schema.fields], "nearest_timestamp_distance_sec")
