@@ -55,54 +55,44 @@ def closest_players(frame_table_df: DataFrame) -> DataFrame:
             .drop("_first", "_second"))
 
 
-def _nearer(acc: Column, team: Column, p: Column, bx: Column, by: Column) -> Column:
-    """Fold step: count the entry and keep the two nearest visible players seen so far.
-
-    Strict comparisons keep the earlier entry on equal distance.
-    """
-    x = F.when(~F.isnan(p["x"]), p["x"])
-    y = F.when(~F.isnan(p["y"]), p["y"])
-    visible = F.coalesce(p["vis"], F.lit(False))
-    d = F.sqrt((x - bx) * (x - bx) + (y - by) * (y - by))
-    ok = visible & x.isNotNull() & y.isNotNull() & bx.isNotNull() & by.isNotNull()
-    cand = F.struct(d.alias("d"), p["id"].alias("id"), team.alias("team"))
-    first, second = acc["first"], acc["second"]
-    beats_first = ok & (first.isNull() | (d < first["d"]))
-    beats_second = ok & ~beats_first & (second.isNull() | (d < second["d"]))
-    return F.struct(
-        (acc["n"] + 1).alias("n"),
-        (acc["visible"] + visible.cast("int")).alias("visible"),
-        F.when(beats_first, cand).otherwise(first).alias("first"),
-        F.when(beats_first, first).when(beats_second, cand).otherwise(second).alias("second"))
-
-
 def proximity(df: DataFrame, data: str = "data") -> DataFrame:
-    """Player counts and the two nearest visible players to the ball, folded over the raw player map.
+    """Player counts and the two nearest visible players to the ball, read from the raw player map.
 
     Teams are visited in key order as text and players in list order, the
-    same order as the working frame table, in one pass without building the
-    player list.  Results equal ``closest_players`` on the frame table.
+    same order as the working frame table.  Distances are taken once per visible
+    player, and only in lines with a ball.  Results equal ``closest_players`` on
+    the frame table.
     """
     bx, by = F.col("ball_x"), F.col("ball_y")
-    hit = "struct<d:double,id:string,team:string>"
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("visible"), F.lit(None).cast(hit).alias("first"),
-                    F.lit(None).cast(hit).alias("second"))
-    teams = F.sort_array(F.coalesce(F.map_entries(F.col(data)), F.array().cast(
-        "array<struct<key:string,value:array<struct<id:string,x:double,y:double,vis:boolean>>>>")))
-    folded = F.aggregate(teams, zero, lambda acc, e: F.aggregate(
-        F.coalesce(e["value"], F.array().cast("array<struct<id:string,x:double,y:double,vis:boolean>>")), acc,
-        lambda a, p: _nearer(a, e["key"], p, bx, by)))
-    return (df.withColumn("_fold", folded)
-            .withColumn("player_count", F.col("_fold.n"))
-            .withColumn("visible_player_count", F.col("_fold.visible"))
-            .withColumn("closest_player_id", F.col("_fold.first.id"))
-            .withColumn("closest_player_team_id", F.col("_fold.first.team"))
-            .withColumn("closest_player_distance_to_ball", F.col("_fold.first.d"))
-            .withColumn("second_closest_player_distance", F.col("_fold.second.d"))
+    players = "array<struct<id:string,x:double,y:double,vis:boolean>>"
+    teams = F.sort_array(F.transform(
+        F.coalesce(F.map_entries(F.col(data)), F.array().cast(f"array<struct<key:string,value:{players}>>")),
+        lambda e: F.struct(e["key"].alias("team"), F.coalesce(e["value"], F.array().cast(players)).alias("players"))))
+
+    def placed(p: Column) -> Column:
+        return p["vis"] & p["x"].isNotNull() & p["y"].isNotNull() & ~F.isnan(p["x"]) & ~F.isnan(p["y"])
+
+    def distance(p: Column) -> Column:
+        return F.sqrt((p["x"] - bx) * (p["x"] - bx) + (p["y"] - by) * (p["y"] - by))
+
+    near = F.sort_array(F.flatten(F.transform("_teams", lambda team, i: F.transform(
+        F.filter(team["players"], placed), lambda p, j: F.struct(
+            distance(p).alias("d"), i.alias("i"), j.alias("j"), p["id"].alias("id"), team["team"].alias("team"))))))
+    return (df.withColumn("_teams", teams)
+            .withColumn("_near", F.when(bx.isNotNull() & by.isNotNull(), F.slice(near, 1, 2)))
+            .withColumn("player_count", F.aggregate("_teams", F.lit(0), lambda n, team: n + F.size(team["players"])))
+            .withColumn("visible_player_count", F.aggregate(
+                "_teams", F.lit(0), lambda n, team: n + F.size(F.filter(team["players"], lambda p: p["vis"]))))
+            .withColumn("_first", F.get("_near", 0))
+            .withColumn("_second", F.get("_near", 1))
+            .withColumn("closest_player_id", F.col("_first.id"))
+            .withColumn("closest_player_team_id", F.col("_first.team"))
+            .withColumn("closest_player_distance_to_ball", F.col("_first.d"))
+            .withColumn("second_closest_player_distance", F.col("_second.d"))
             .withColumn("second_closest_same_team",
-                        F.when(F.col("_fold.second").isNotNull(),
-                               (F.col("_fold.second.team") == F.col("_fold.first.team")).cast("int")))
-            .drop("_fold"))
+                        F.when(F.col("_second").isNotNull(),
+                               (F.col("_second.team") == F.col("_first.team")).cast("int")))
+            .drop("_teams", "_near", "_first", "_second"))
 
 
 def ball_motion(df: DataFrame, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
