@@ -7,7 +7,7 @@ import re
 from conftest import sf_dir
 from touchline.functions.columns import number_element
 from touchline.operators import features, frames
-from touchline.plans import evaluation, stages
+from touchline.plans import alignment, evaluation, stages
 from touchline.sources import tables
 
 
@@ -57,3 +57,18 @@ def test_proximity_fold_equals_sorted_list(spark):
     listed = features.closest_players(frames.frame_table(tf)).select(*folded.columns)
     assert folded.exceptAll(listed).count() == 0
     assert listed.exceptAll(folded).count() == 0
+
+
+def test_wide_view_shuffles_wide_lines_by_line(spark):
+    plan = alignment.wide_master_view(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join " in line)
+    assert "line_no" in last_join and "event_seq" not in last_join
+
+
+def test_class_scores_are_chosen_before_the_shuffle(spark, monkeypatch):
+    from touchline.sources import store
+
+    monkeypatch.setattr(store, "cut_lineage", lambda df: df)
+    plan = evaluation._class_predictions(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    shuffle = plan.index("RepartitionByExpression")
+    assert "= event)" in plan[shuffle:] and "= event)" not in plan[:shuffle]

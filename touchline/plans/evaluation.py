@@ -281,8 +281,7 @@ def _choose_per_class(grid: DataFrame) -> DataFrame:
 def _class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.sources import store
 
-    events = prediction_frame(spark, data_dir).where(
-        (F.col("model") == "event") & F.col("class_id").between(1, len(EVENT_CLASSES) - 1))
+    events = prediction_frame(spark, data_dir, model="event").where(F.col("class_id").between(1, len(EVENT_CLASSES) - 1))
     return store.cut_lineage(events)
 
 
